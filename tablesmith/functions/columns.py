@@ -103,16 +103,24 @@ def canonical_channel(value: Column | str) -> Column:
     return canonical_choice(value, CHANNELS, "unknown")
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock (zone-free, so no DST jumps)."""
+    return F.timestamp_diff("MICROSECOND", _col(start).cast("timestamp_ntz"), _col(end).cast("timestamp_ntz"))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Wall-clock microseconds since 1970-01-01 00:00:00 (zone-free)."""
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from ``start`` to ``end`` (timestamps), microsecond exact."""
-    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return micros / F.lit(3_600_000_000.0)
+    return micros_between(start, end) / F.lit(3_600_000_000.0)
 
 
 def seconds_between_floor(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
-    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000))
+    return F.floor(micros_between(start, end) / F.lit(1_000_000))
 
 
 def month_start(ts: Column | str) -> Column:
