@@ -126,3 +126,74 @@ def table_schema(name: str) -> StructType:
 def keys_needed(columns: list[str]) -> list[str]:
     """Permutation keys a projection needs, in generation order."""
     return [k for k in PERMUTATION_KEYS if k in columns]
+
+
+def _draw_sql(salt: str, seed: int = 42) -> str:
+    return f"CAST(('0x' || substr(md5(concat_ws('|', '{seed}', '{salt}', CAST(_ordinal AS VARCHAR))), 1, 15)) AS BIGINT)"
+
+
+_ENROLL_SQL = """coalesce(
+      CAST(try_strptime(trim(Date_Enroll), '%Y-%m-%d') AS DATE),
+      CASE WHEN regexp_matches(trim(Date_Enroll), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$') THEN
+        CAST(try_strptime(split_part(trim(Date_Enroll), '/', 1) || '/' || split_part(trim(Date_Enroll), '/', 2)
+                          || '/20' || split_part(trim(Date_Enroll), '/', 3), '%m/%d/%Y') AS DATE) END)"""
+
+
+def _wide_sql() -> str:
+    flags = ",\n    ".join(f"coalesce({f} <> 0, true) AS {f}" for f in FLAG_COLUMNS)
+    perms = ",\n    ".join(
+        f"row_number() OVER (ORDER BY {_draw_sql(k)}, _ordinal) AS {k}" for k in PERMUTATION_KEYS)
+    code = (f"(CASE WHEN Complain = 0 THEN 'N' ELSE ['A', 'P', 'S'][CAST({_draw_sql('Complain_Code')} % 3 AS INTEGER) + 1] END)"
+            " || printf('%04d', _ordinal)")
+    return f"""
+WITH r AS (SELECT *, row_number() OVER () AS _ordinal FROM marketing_raw),
+g AS (
+  SELECT * EXCLUDE (Date_Enroll, Complain, AcceptedCmp1, AcceptedCmp2, AcceptedCmp3, AcceptedCmp4, AcceptedCmp5, Response),
+    {_ENROLL_SQL} AS Date_Enroll,
+    Complain AS Complain_Times,
+    {code} AS Complain_Code,
+    CAST(DATE '2015-01-01' + CAST({_draw_sql('Date_Response')} % 90 AS INTEGER) AS DATE) AS Date_Response,
+    ['Landing Page', 'Website', 'Email', 'Facebook'][CAST({_draw_sql('Channel_Type')} % 4 AS INTEGER) + 1] AS Channel_Type,
+    CAST(DATE '2014-12-15' + CAST({_draw_sql('Date_Click')} % 17 AS INTEGER) AS DATE) AS Date_Click,
+    {flags},
+    {perms}
+  FROM r)
+SELECT {", ".join(c if c != "Complain_Category" else
+                  "CASE substr(Complain_Code, 1, 1) WHEN 'N' THEN 'No Complain' WHEN 'A' THEN 'Employee Attitude' "
+                  "WHEN 'P' THEN 'Payment Problem' WHEN 'S' THEN 'Shipping Issue' ELSE 'Other' END AS Complain_Category"
+                  for c in WIDE_COLUMNS)}
+FROM g
+"""
+
+
+# Reference SQL of the wide table; the stored order is the order DuckDB scans the single extract file.
+WIDE_TABLE_SQL = _wide_sql()
+
+
+def table_sql(name: str) -> str:
+    """Reference SQL of one written table as a projection of the wide table."""
+    return f"SELECT {', '.join(TABLE_COLUMNS[name])} FROM ({WIDE_TABLE_SQL})"
+
+
+def _manifest_sql() -> str:
+    parts = []
+    for name, cols in TABLE_COLUMNS.items():
+        arr = "[" + ", ".join(f"'{c}'" for c in cols) + "]"
+        parts.append(f"SELECT '{name}' AS table_name, {arr} AS column_names, (SELECT count(*) FROM marketing_raw) AS row_count")
+    return "\nUNION ALL\n".join(parts)
+
+
+MANIFEST_SQL = _manifest_sql()
+
+
+def _reload_profile_sql() -> str:
+    parts = []
+    for name, cols in TABLE_COLUMNS.items():
+        for i, c in enumerate(cols):
+            parts.append(
+                f"SELECT '{name}' AS table_name, {i + 1} AS position, '{c}' AS column_name, "
+                f"'{WIDE_TYPES[c].simpleString()}' AS data_type, count({c}) AS non_null_count, count(*) AS row_count FROM w")
+    return f"WITH w AS ({WIDE_TABLE_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+RELOAD_PROFILE_SQL = _reload_profile_sql()
