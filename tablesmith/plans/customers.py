@@ -403,3 +403,61 @@ SELECT c.User_ID, c.Country, c.Income, coalesce(ev.n_purchases, 0) AS n_purchase
 FROM customers c LEFT JOIN ev USING (User_ID) LEFT JOIN vi USING (User_ID)
 LEFT JOIN co USING (User_ID) LEFT JOIN cp USING (User_ID)
 """
+
+
+def _conflicting_sql() -> str:
+    cols = [c for c in RAW_COLUMNS if c != "User_ID"]
+    per_col = ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END" for c in cols)
+    return f"""
+WITH v AS (SELECT *, count(*) AS _cnt FROM marketing_raw GROUP BY ALL)
+SELECT User_ID, CAST(sum(_cnt) AS BIGINT) AS n_rows, count(*) AS n_versions,
+       list_filter([{per_col}], lambda x: x IS NOT NULL) AS differing_columns
+FROM v GROUP BY User_ID HAVING count(*) >= 2
+"""
+
+
+CONFLICTING_CUSTOMER_RECORDS_SQL = _conflicting_sql()
+
+STRATIFIED_CUSTOMER_SAMPLE_SQL = _DEDUPED_CTE + """
+, s AS (SELECT *, coalesce(upper(trim(Country)), 'UNKNOWN') AS stratum,
+               CAST(('0x' || substr(md5(concat_ws('|', '42', 'stratified_sample', CAST(User_ID AS VARCHAR))), 1, 15)) AS BIGINT) AS _d
+        FROM customers),
+r AS (SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY _d, User_ID) AS _r, count(*) OVER (PARTITION BY stratum) AS _n FROM s)
+SELECT * EXCLUDE (_d, _r, _n) FROM r WHERE _r <= greatest(1, CAST(floor((_n + 5) / 10) AS BIGINT))
+"""
+
+# Column names and Spark type names of the landed tables, for the profile's reference SQL.
+LANDED_SCHEMAS: dict[str, list[tuple[str, str]]] = {
+    "marketing_raw": [(f.name, f.dataType.simpleString()) for f in RAW_SCHEMA.fields],
+    "extract_lines": [("file_name", "string"), ("line_no", "bigint"), ("line", "string")],
+    "purchase_events": [("event_id", "bigint"), ("User_ID", "bigint"), ("event_type", "string"), ("channel", "string"),
+                        ("category", "string"), ("quantity", "int"), ("amount", "double"), ("is_deal", "boolean"),
+                        ("event_ts", "timestamp_ntz"), ("ingest_ts", "timestamp_ntz")],
+    "web_visits": [("visit_id", "bigint"), ("User_ID", "bigint"), ("source_channel", "string"), ("campaign_no", "int"),
+                   ("landing_url", "string"), ("duration_s", "int"), ("visit_ts", "timestamp_ntz"), ("ingest_ts", "timestamp_ntz")],
+    "campaign_contacts": [("contact_id", "bigint"), ("User_ID", "bigint"), ("campaign_no", "int"), ("channel", "string"),
+                          ("sent_ts", "timestamp_ntz"), ("responded_ts", "timestamp_ntz"), ("accepted", "boolean")],
+    "complaints": [("complaint_id", "bigint"), ("User_ID", "bigint"), ("opened_ts", "timestamp_ntz"),
+                   ("contact_channel", "string"), ("category_hint", "string"), ("reason_text", "string"),
+                   ("resolved_ts", "timestamp_ntz")],
+    "profile_updates": [("update_id", "bigint"), ("User_ID", "bigint"), ("op", "string"), ("changed_ts", "timestamp_ntz"),
+                        ("Income", "double"), ("Marital_Status", "string"), ("Kidhome", "bigint"), ("Teenhome", "bigint"),
+                        ("Country", "string")],
+    "campaigns": [("campaign_no", "int"), ("campaign_code", "string"), ("campaign_name", "string"), ("start_date", "date"),
+                  ("end_date", "date"), ("offer_channel", "string"), ("cost_per_contact", "double")],
+    "country_codes": [("code", "string"), ("country_name", "string"), ("region_name", "string")],
+}
+
+
+def _quality_sql() -> str:
+    parts = []
+    for table, cols in LANDED_SCHEMAS.items():
+        for i, (c, t) in enumerate(cols):
+            parts.append(f"SELECT '{table}' AS table_name, {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+                         f"count(*) AS row_count, count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count "
+                         f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_QUALITY_PROFILE_SQL = _quality_sql()
