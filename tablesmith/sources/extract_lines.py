@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from tablesmith.operators.joins import join_lookup
+from tablesmith.session import materialize
 
-# A comma followed by an even number of quotes up to the end of the line is outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after a comma: a quoted field (doubled quotes inside) or plain text. The line gets a
+# leading comma so every match consumes one; matching left to right keeps parsing linear.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Tokens that mean "missing" in an extract field.
 NA_TOKENS = ("NA", "")
@@ -25,7 +27,7 @@ NA_TOKENS = ("NA", "")
 
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted: surrounding quotes removed and doubled quotes made single."""
-    raw = F.split(line, FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -85,7 +87,9 @@ def parse_extract_lines(
         .when(wrong_count, F.lit("wrong_field_count"))
         .when(bad_number, F.lit("bad_number"))
     )
-    checked = data.select("file_name", "line_no", "line", *typed, reason.alias("_reason"))
+    # Both outputs come from one computed copy; filtering the lazy projection would let the optimizer
+    # inline the parse into each filter and output again.
+    checked = materialize(data.select("file_name", "line_no", "line", *typed, reason.alias("_reason")))
     parsed = checked.where(F.col("_reason").isNull()).drop("line", "_reason")
     quarantine = checked.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason"))
