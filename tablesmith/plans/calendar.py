@@ -18,14 +18,13 @@ ACTIVITY_END = "2015-06-30"
 def calendar(spark: SparkSession, campaigns: DataFrame, start: str = ACTIVITY_START, end: str = ACTIVITY_END) -> DataFrame:
     """One row per date in [start, end] with keys, parts, ISO week, weekday and the running campaign.
 
-    The campaign is found with a range condition against the campaign windows, a lookup table
-    broadcast after its size is checked; the lowest campaign number wins if windows overlap.
+    Each campaign window is expanded to its dates and equi-joined on the date (a lookup broadcast
+    after its size is checked); the lowest campaign number wins if windows overlap.
     """
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("calendar_date"))
-    windows = campaigns.select("campaign_no", "start_date", "end_date")
-    inside = (F.col("calendar_date") >= F.col("start_date")) & (F.col("calendar_date") <= F.col("end_date"))
-    matched = join_lookup(days, windows, inside, "left")
-    per_day = matched.groupBy("calendar_date").agg(F.min("campaign_no").alias("campaign_no"))
+    running = campaigns.select("campaign_no", F.explode(F.sequence("start_date", "end_date")).alias("calendar_date"))
+    running = running.groupBy("calendar_date").agg(F.min("campaign_no").alias("campaign_no"))
+    per_day = join_lookup(days, running, "calendar_date", "left")
     return per_day.select(
         date_key("calendar_date").alias("date_key"),
         "calendar_date",

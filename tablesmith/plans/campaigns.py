@@ -100,7 +100,7 @@ def campaign_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.coalesce(F.col("accepted"), F.lit(False))).alias("accepted"),
     )
     v = visits(spark, folder).where(F.col("User_ID").isNotNull()).select("User_ID", "visit_ts")
-    p = events(spark, folder).where(F.col("event_type") == "purchase").select("User_ID", "event_ts")
+    p = events(spark, folder, "purchase").select("User_ID", "event_ts")
     flagged = reached_within(pairs, v, "visit_ts", VISIT_WINDOW_DAYS, "visited")
     flagged = reached_within(flagged, p, "event_ts", PURCHASE_WINDOW_DAYS, "purchased")
     return flagged.groupBy(F.col("campaign_no").cast("int").alias("campaign_no")).agg(
@@ -150,7 +150,7 @@ def last_touch(purchases: DataFrame, touches: DataFrame, window_days: int = ATTR
 
 
 def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    purchases = events(spark, folder).where(F.col("event_type") == "purchase")
+    purchases = events(spark, folder, "purchase")
     touches = visits(spark, folder).where(F.col("User_ID").isNotNull()).select(
         "User_ID", "visit_id", "visit_ts", canonical_channel("source_channel").alias("channel"))
     credited = last_touch(purchases, touches)

@@ -42,9 +42,16 @@ def unique_events(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["event_id"])
 
 
-def events(spark: SparkSession, folder: str) -> DataFrame:
-    """Unique events with the category trimmed and lower-cased."""
-    return unique_events(read_table(spark, folder, "purchase_events")).withColumn("category", trim_lower("category"))
+def events(spark: SparkSession, folder: str, event_type: str | None = None) -> DataFrame:
+    """Unique events with the category trimmed and lower-cased, optionally of one event type.
+
+    Redelivered rows are identical, so a type filter is applied before deduplication: it reaches
+    the Parquet scan and shrinks the deduplication shuffle.
+    """
+    raw = read_table(spark, folder, "purchase_events")
+    if event_type is not None:
+        raw = raw.where(F.col("event_type") == event_type)
+    return unique_events(raw).withColumn("category", trim_lower("category"))
 
 
 _EVENTS_CTE = """WITH events AS (
@@ -249,7 +256,7 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     cust = customers(spark, folder).select("User_ID", F.trunc(parse_date("Date_Enroll"), "month").alias("cohort_month"))
     cust = cust.where(F.col("cohort_month").isNotNull())
     sizes = cust.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    e = events(spark, folder).where(F.col("event_type") == "purchase")
+    e = events(spark, folder, "purchase")
     active = e.select("User_ID", month_start("event_ts").alias("activity_month")).distinct()
     counts = active.join(cust, "User_ID").groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("n_active"))
     out = counts.join(F.broadcast(sizes), "cohort_month")
@@ -280,7 +287,7 @@ def purchase_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
     Previous times come from the bucketed ordered scan and the median from a global sort, so a
     customer with a huge history is spread over many tasks.
     """
-    e = events(spark, folder).where(F.col("event_type") == "purchase")
+    e = events(spark, folder, "purchase")
     times = e.select("User_ID", "event_ts").distinct().withColumn("_bucket", time_bucket("event_ts", 86400))
     prev = running_max(times, ["User_ID"], "_bucket", [F.col("event_ts")], F.col("event_ts"), "_prev", inclusive=False)
     gaps = prev.withColumn("gap", hours_between("_prev", "event_ts"))
@@ -332,7 +339,7 @@ FROM a
 
 
 def deal_share_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    e = events(spark, folder).where(F.col("event_type") == "purchase")
+    e = events(spark, folder, "purchase")
     agg = e.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n_purchases"),
         F.sum(F.col("is_deal").cast("long")).alias("n_deal"),
@@ -388,8 +395,10 @@ def write_fact_months(facts: DataFrame, path: str) -> None:
     """Write facts partitioned by event_month, replacing only the months present in ``facts``.
 
     Dynamic partition overwrite leaves other months untouched, so reloading a month is idempotent.
+    A range repartition on (event_month, event_id) keeps each month's rows in few contiguous tasks
+    (few files per month) while still splitting a large month across many writers.
     """
-    (facts.repartition("event_month").write.mode("overwrite")
+    (facts.repartitionByRange("event_month", "event_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_month").parquet(path))
 
 
@@ -410,7 +419,7 @@ FROM events
 
 
 def hourly_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
-    e = events(spark, folder).where(F.col("event_type") == "purchase")
+    e = events(spark, folder, "purchase")
     keyed = e.select(F.date_format("event_ts", "EEEE").alias("weekday"), F.hour("event_ts").cast("int").alias("hour"),
                      "User_ID", "amount")
     per_user = keyed.groupBy("weekday", "hour", "User_ID").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amt"))

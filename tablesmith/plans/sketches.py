@@ -19,7 +19,7 @@ def approx_daily_unique_customers(spark: SparkSession, folder: str, rsd: float =
 
 def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Greenwald-Khanna style quantile summaries of purchase amounts per category (rank error 1/accuracy)."""
-    e = events(spark, folder).where((F.col("event_type") == "purchase") & F.col("amount").isNotNull())
+    e = events(spark, folder, "purchase").where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.25, 0.5, 0.75, 0.99], accuracy)
     agg = e.groupBy("category").agg(F.count(F.lit(1)).alias("n_amounts"), q.alias("_q"))
     return agg.select("category", "n_amounts", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q99"])])
@@ -62,7 +62,7 @@ def association_rules(baskets: DataFrame, min_support: float = 0.01, min_confide
 
 
 def category_association_rules(spark: SparkSession, folder: str) -> DataFrame:
-    e = events(spark, folder).where((F.col("event_type") == "purchase") & F.col("category").isin(*CATEGORIES))
+    e = events(spark, folder, "purchase").where(F.col("category").isin(*CATEGORIES))
     baskets = e.select(F.col("User_ID").alias("_b_user"), F.to_date("event_ts").alias("_b_date"), F.col("category").alias("item"))
     return association_rules(baskets)
 
