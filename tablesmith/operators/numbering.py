@@ -10,7 +10,6 @@ a single task, and it is broadcast under that bound.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,10 +70,7 @@ def dense_keys(df: DataFrame, key: str, name: str) -> DataFrame:
     return global_row_number(distinct, [F.col(key).asc()], name)
 
 
-def bucket_bits(n_rows: int, rows_per_bucket: int, max_bits: int = 16) -> int:
-    if n_rows <= rows_per_bucket:
-        return 0
-    return min(max_bits, math.ceil(math.log2(n_rows / rows_per_bucket)))
+DEFAULT_PERMUTATION_BITS = 12
 
 
 def permutation_keys(
@@ -82,19 +78,20 @@ def permutation_keys(
     ordinal: str,
     salts: Sequence[str],
     seed: int = DEFAULT_SEED,
-    rows_per_bucket: int = 1 << 20,
+    bits: int = DEFAULT_PERMUTATION_BITS,
 ) -> DataFrame:
     """Add one column per salt holding an independent uniform permutation of 1..N.
 
-    Row r gets the rank of ``(draw(salt, r), r)`` among all rows. The top bits of the draw split the
-    rows into 2**bits hash buckets that are already in draw order, so ranks are bucket offsets plus
-    ``row_number()`` inside each bucket: no single task sees more than one bucket. ``ordinal`` must
-    be unique and non-null. The result does not depend on partitioning or on ``rows_per_bucket``.
+    Row r gets the rank of ``(draw(salt, r), r)`` among all rows. The top ``bits`` bits of the draw
+    split the rows into 2**bits hash buckets that are already in draw order, so ranks are bucket
+    offsets plus ``row_number()`` inside each bucket: no single task sees more than one bucket's
+    rows, and only the bucket-count table (at most ``len(salts) * 2**bits`` rows) is broadcast.
+    ``ordinal`` must be unique and non-null. The result depends on neither partitioning nor ``bits``.
     """
     if not salts:
         return df
-    n = df.count()
-    bits = bucket_bits(n, rows_per_bucket)
+    if not 0 <= bits <= 20:
+        raise ValueError("bits must lie in 0..20")
     n_buckets = 1 << bits
 
     def numbered(keys: DataFrame, salt_col: Column) -> DataFrame:

@@ -58,7 +58,7 @@ def enrich(
     seed: int = DEFAULT_SEED,
     keys: list[str] | None = None,
     ordinal: str = ORDINAL,
-    rows_per_bucket: int = 1 << 20,
+    bits: int = 12,
 ) -> DataFrame:
     """Add the generated columns and types to ``raw`` (28 columns plus a unique ordinal).
 
@@ -82,7 +82,7 @@ def enrich(
     }
     generated.update({flag: cast_flag(flag) for flag in FLAG_COLUMNS})
     out = raw.withColumns(generated).withColumnRenamed("Complain", "Complain_Times")
-    return permutation_keys(out, ordinal, keys, seed, rows_per_bucket)
+    return permutation_keys(out, ordinal, keys, seed, bits)
 
 
 def build_table(spark: SparkSession, folder: str, table: str, seed: int = DEFAULT_SEED) -> DataFrame:

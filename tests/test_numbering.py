@@ -17,7 +17,7 @@ def _draw(seed, salt, key):
 @pytest.mark.parametrize("n", [0, 1, 2240, 10001])
 def test_permutation_is_exactly_one_to_n(spark, n):
     df = spark.range(n).select((F.col("id") * 7 + 3).alias("k"))
-    out = permutation_keys(df, "k", ["Purchase_ID", "Response_ID"], rows_per_bucket=500)
+    out = permutation_keys(df, "k", ["Purchase_ID", "Response_ID"], bits=4)
     rows = out.collect()
     assert len(rows) == n
     for key in ["Purchase_ID", "Response_ID"]:
@@ -30,8 +30,8 @@ def test_permutation_equals_rank_of_draw_and_ignores_partitioning(spark):
     keys = list(range(1, 3001))
     expected = {k: i + 1 for i, k in enumerate(sorted(keys, key=lambda k: (_draw(42, "Purchase_ID", k), k)))}
     df = spark.createDataFrame([(k,) for k in keys], "k bigint")
-    for parts, per_bucket in [(1, 1 << 20), (7, 200), (3, 50)]:
-        got = dict(permutation_keys(df.repartition(parts), "k", ["Purchase_ID"], rows_per_bucket=per_bucket)
+    for parts, bits in [(1, 0), (7, 5), (3, 12)]:
+        got = dict(permutation_keys(df.repartition(parts), "k", ["Purchase_ID"], bits=bits)
                    .select("k", "Purchase_ID").collect())
         assert got == expected
 
