@@ -23,30 +23,48 @@ def time_bucket(ts: str | Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
     return F.floor(epoch_micros(t) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def running_max(
+def running_maxima(
     df: DataFrame,
     keys: Sequence[str],
     bucket: str,
     order: Sequence[str | Column],
-    value: Column,
-    name: str,
-    inclusive: bool = True,
+    values: Sequence[tuple[str, Column, bool]],
 ) -> DataFrame:
-    """``name`` = max of ``value`` over the key's rows up to this one in ``order``.
+    """Several running maxima in one pass: for each ``(name, value, inclusive)`` add ``name`` = max of
+    ``value`` over the key's rows up to this one in ``order`` (the row itself only if inclusive).
 
-    ``bucket`` must never decrease along ``order`` inside a key. With ``inclusive=False`` the row
-    itself is left out, which turns a running max of the order column into "the previous value".
+    ``bucket`` must never decrease along ``order`` inside a key. All maxima share one window sort
+    per (key, bucket), one per-bucket summary and one join of the carries from earlier buckets.
     ``value`` may be a struct, so "the latest record so far" is a running max of
     ``struct(order..., payload...)``. Rows whose ``value`` is null contribute nothing.
     """
-    upper = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    with_in = df.withColumn("_in_bucket", F.max(value).over(w_in))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.max(value).alias("_bucket_max"))
+    base = Window.partitionBy(*keys, bucket).orderBy(*order)
+    out = df
+    for i, (_, value, inclusive) in enumerate(values):
+        frame = base.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+        out = out.withColumn(f"_in{i}", F.max(value).over(frame))
+    per_bucket = df.groupBy(*keys, bucket).agg(*[F.max(v).alias(f"_bm{i}") for i, (_, v, _) in enumerate(values)])
     w_b = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.withColumn("_carry", F.max("_bucket_max").over(w_b)).drop("_bucket_max")
-    out = with_in.join(carry, [*keys, bucket], "left")
-    return out.withColumn(name, F.greatest(F.col("_in_bucket"), F.col("_carry"))).drop("_in_bucket", "_carry")
+    carry = per_bucket.select(*keys, bucket, *[F.max(f"_bm{i}").over(w_b).alias(f"_cy{i}") for i in range(len(values))])
+    out = out.join(carry, [*keys, bucket], "left")
+    for i, (name, _, _) in enumerate(values):
+        out = out.withColumn(name, F.greatest(F.col(f"_in{i}"), F.col(f"_cy{i}"))).drop(f"_in{i}", f"_cy{i}")
+    return out
+
+
+def running_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: str,
+    order: Sequence[str | Column],
+    value: Column,
+    name: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """``name`` = max of ``value`` over the key's rows up to this one in ``order`` (see
+    :func:`running_maxima`). With ``inclusive=False`` the row itself is left out, which turns a
+    running max of the order column into "the previous value"."""
+    return running_maxima(df, keys, bucket, order, [(name, value, inclusive)])
 
 
 def sessionize(

@@ -11,9 +11,12 @@ on the map side like any aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.functions.columns import epoch_micros
+from tablesmith.operators.ordered import running_maxima, time_bucket
+from tablesmith.operators.ranking import group_positions
 from tablesmith.plans.customers import customers
 from tablesmith.session import output_path
 from tablesmith.sources.tables import read_table
@@ -111,53 +114,73 @@ def _null_safe_differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def attribute_history(base: DataFrame, updates: DataFrame) -> DataFrame:
+def _after(latest: Column, segment_start: Column) -> Column:
+    """True when the (changed_ts, update_id) of ``latest`` comes after ``segment_start`` (or there is none)."""
+    return segment_start.isNull() | (F.struct(latest.getField("changed_ts"), latest.getField("update_id")) > segment_start)
+
+
+def attribute_history(base: DataFrame, updates: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Dated versions of each customer's attributes (SCD type 2) from the change feed.
 
-    Each event is evaluated against the state just before it: the latest non-null upsert value per
-    attribute since the customer's last delete (or the starting value before any delete). Windows
-    run per customer over its updates, which are few per customer in a change feed.
+    Each event is evaluated against the state just before it: per attribute the latest non-null
+    upsert value since the customer's last delete (or the starting value before any delete). These
+    "latest so far" values come from two-level ordered scans over (customer, day) windows with
+    carries from earlier days, and versions are numbered over a global sort, so a customer with a
+    very long change history is still spread over many tasks.
     """
+    order_key = F.struct("changed_ts", "update_id")
+    is_upsert = F.col("op") == "upsert"
+    u = updates.select("User_ID", "update_id", "op", "changed_ts", *ATTRIBUTES).withColumn(
+        "_bucket", time_bucket("changed_ts", bucket_seconds))
+    specs = [
+        ("_last_delete", F.when(F.col("op") == "delete", order_key), False),
+        ("_last_upsert", F.when(is_upsert, order_key), False),
+    ]
+    for a in ATTRIBUTES:
+        latest = F.when(is_upsert & F.col(a).isNotNull(), F.struct("changed_ts", "update_id", F.col(a).alias("v")))
+        specs += [(f"_upto_{a}", latest, True), (f"_before_{a}", latest, False)]
+    u = running_maxima(u, ["User_ID"], "_bucket", [F.col("changed_ts"), F.col("update_id")], specs)
+
     b = base.select("User_ID", *[F.col(a).alias(f"_b_{a}") for a in ATTRIBUTES], F.lit(True).alias("_in_base"))
-    order = [F.col("changed_ts"), F.col("update_id")]
-    w_user = Window.partitionBy("User_ID").orderBy(*order)
-    u = updates.select("User_ID", "update_id", "op", "changed_ts", *ATTRIBUTES)
-    u = u.withColumn("_seg", F.coalesce(F.sum((F.col("op") == "delete").cast("int")).over(
-        w_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     u = u.join(b, "User_ID", "left").withColumn("_in_base", F.coalesce("_in_base", F.lit(False)))
-    w_seg = Window.partitionBy("User_ID", "_seg").orderBy(*order)
-    upto = w_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w_seg.rowsBetween(Window.unboundedPreceding, -1)
-    is_upsert = F.col("op") == "upsert"
-    first_seg = F.col("_seg") == 0
+    seg = F.col("_last_delete")
     changed = F.lit(False)
     for a in ATTRIBUTES:
-        start = F.when(first_seg, F.col(f"_b_{a}"))
-        after_v = F.coalesce(F.last(F.when(is_upsert, F.col(a)), ignorenulls=True).over(upto), start)
-        before_v = F.coalesce(F.last(F.when(is_upsert, F.col(a)), ignorenulls=True).over(before), start)
-        u = u.withColumn(f"_after_{a}", after_v).withColumn(f"_before_{a}", before_v)
+        for when_, col in (("after", f"_upto_{a}"), ("before", f"_before_{a}")):
+            latest = F.col(col)
+            value = (F.when(latest.isNotNull() & _after(latest, seg), latest.getField("v"))
+                     .when(seg.isNull(), F.col(f"_b_{a}")))
+            u = u.withColumn(f"_{when_}_{a}", value)
         changed = changed | _null_safe_differs(F.col(f"_after_{a}"), F.col(f"_before_{a}"))
-    earlier_upserts = F.count(F.when(is_upsert, F.lit(1))).over(before)
-    u = u.withColumn("_present_before", (first_seg & F.col("_in_base")) | (earlier_upserts > 0))
+    present_before = (seg.isNull() & F.col("_in_base")) | (F.col("_last_upsert").isNotNull() & _after(F.col("_last_upsert"), seg))
+    u = u.withColumn("_present_before", present_before)
     u = u.withColumn("_opens", is_upsert & (~F.col("_present_before") | changed))
     u = u.withColumn("_closes", (F.col("op") == "delete") & F.col("_present_before"))
 
+    # Marks in time order: the starting version, versions opened by upserts, and closing deletes.
+    first_key = F.lit(-(1 << 62))
     opened = u.where("_opens").select(
-        "User_ID", *[F.col(f"_after_{a}").alias(a) for a in ATTRIBUTES],
-        F.col("changed_ts").alias("valid_from"), F.lit(True).alias("_is_version"), "changed_ts", "update_id")
+        "User_ID", *[F.col(f"_after_{a}").alias(a) for a in ATTRIBUTES], F.col("changed_ts").alias("valid_from"),
+        F.lit(True).alias("_is_version"), epoch_micros("changed_ts").alias("_k"), F.col("update_id").alias("_id"),
+        F.col("changed_ts").alias("_ts"))
     initial = base.select("User_ID", *ATTRIBUTES, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-                          F.lit(True).alias("_is_version"), F.lit(None).cast("timestamp_ntz").alias("changed_ts"),
-                          F.lit(None).cast("long").alias("update_id"))
+                          F.lit(True).alias("_is_version"), first_key.alias("_k"), F.lit(-1).cast("long").alias("_id"),
+                          F.lit(None).cast("timestamp_ntz").alias("_ts"))
     closing = u.where("_closes").select(
         "User_ID", *[F.lit(None).alias(a) for a in ATTRIBUTES], F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-        F.lit(False).alias("_is_version"), "changed_ts", "update_id")
-    marks = initial.unionByName(opened, allowMissingColumns=False).unionByName(closing)
-    w_marks = Window.partitionBy("User_ID").orderBy(F.col("changed_ts").asc_nulls_first(), F.col("update_id").asc_nulls_first())
-    marks = marks.withColumn("valid_to", F.lead("changed_ts").over(w_marks))
-    versions = marks.where("_is_version")
-    w_v = Window.partitionBy("User_ID").orderBy(F.col("changed_ts").asc_nulls_first(), F.col("update_id").asc_nulls_first())
-    return versions.select(
-        "User_ID", F.row_number().over(w_v).cast("int").alias("version"), *ATTRIBUTES, "valid_from", "valid_to",
+        F.lit(False).alias("_is_version"), epoch_micros("changed_ts").alias("_k"), F.col("update_id").alias("_id"),
+        F.col("changed_ts").alias("_ts"))
+    marks = initial.unionByName(opened).unionByName(closing)
+    # valid_to is the time of the next mark: a running max over the marks in reverse order of the
+    # negated keys, so the nearest later mark wins.
+    marks = marks.withColumn("_rbucket", -F.floor(F.col("_k") / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+    nxt = F.struct((-F.col("_k")).alias("nk"), (-F.col("_id")).alias("nid"), F.col("_ts").alias("ts"))
+    marks = running_maxima(marks, ["User_ID"], "_rbucket", [F.col("_k").desc(), F.col("_id").desc()],
+                           [("_next", nxt, False)])
+    versions = marks.where("_is_version").withColumn("valid_to", F.col("_next.ts"))
+    numbered = group_positions(versions, ["User_ID"], [F.col("_k").asc(), F.col("_id").asc()])
+    return numbered.select(
+        "User_ID", F.col("_pos").cast("int").alias("version"), *ATTRIBUTES, "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"))
 
 
