@@ -104,15 +104,19 @@ def kmeans_customer_segments(spark: SparkSession, folder: str, k: int = 4, seed:
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
     ])
     model = pipeline.fit(feats)
+    model.write().overwrite().save(output_path(spark, "models", "customer_segments"))
     out = model.transform(feats).select("User_ID", F.col("segment").cast("int"), "n_purchases", "total_spend")
     path = output_path(spark, "scores", "customer_segments")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def income_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill missing incomes with a linear model of spend, purchases and household, fitted on known incomes."""
-    c = customers(spark, folder)
+def impute_incomes(c: DataFrame) -> DataFrame:
+    """User_ID, Income (missing ones predicted) and income_imputed for customers in extract layout.
+
+    A linear model of spend, purchase counts, household and demographics is fitted on the known
+    incomes (outliers above 600,000 left out) and applied to the missing ones.
+    """
     feats = customer_features(c).drop("label")
     inputs = [x for x in NUMERIC_FEATURES if x != "income"]
     imputed = [x for x in IMPUTED if x != "income"]
@@ -126,11 +130,16 @@ def income_imputation(spark: SparkSession, folder: str) -> DataFrame:
     ])
     model = pipeline.fit(feats.where(F.col("income").isNotNull()))
     predicted = model.transform(feats.where(F.col("income").isNull())).select("User_ID", F.col("prediction").alias("_pred"))
-    out = c.select("User_ID", "Income").join(predicted, "User_ID", "left").select(
+    return c.select("User_ID", "Income").join(predicted, "User_ID", "left").select(
         "User_ID",
         F.coalesce(F.col("Income"), F.greatest(F.col("_pred"), F.lit(0.0))).alias("Income"),
         F.col("Income").isNull().alias("income_imputed"),
     )
+
+
+def income_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill missing incomes of the deduplicated customers and write the result."""
+    out = impute_incomes(customers(spark, folder))
     path = output_path(spark, "scores", "income_imputed")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -160,16 +169,25 @@ def _fit_and_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"category": pdf["category"].iloc[0], "forecast_date": horizon.date, "forecast_net_amount": pred})
 
 
+def daily_net_revenue(e: DataFrame) -> DataFrame:
+    """Net revenue per (category, day) of the six categories, with days without events as zero."""
+    e = e.where(F.col("category").isin(*CATEGORIES))
+    daily = e.groupBy("category", F.to_date("event_ts").alias("day")).agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("net"))
+    span = e.agg(F.min(F.to_date("event_ts")).alias("s"), F.max(F.to_date("event_ts")).alias("t"))
+    grid = span.select(F.explode(F.sequence("s", "t")).alias("day")).withColumn(
+        "category", F.explode(F.array(*[F.lit(c) for c in CATEGORIES])))
+    return grid.join(daily, ["category", "day"], "left").fillna(0.0, ["net"])
+
+
+def forecast_daily(daily: DataFrame) -> DataFrame:
+    """Forecast each category's series (category, day, net) for the month after its last day."""
+    return daily.groupBy("category").applyInPandas(_fit_and_forecast, FORECAST_SCHEMA)
+
+
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily net revenue per category for the month after the history ends.
 
     The events are reduced to one row per (category, day) by a distributed aggregate; only that
-    series (one value per day) reaches each forecasting task. Days without events count as zero.
+    series (one value per day) reaches each forecasting task.
     """
-    e = events(spark, folder).where(F.col("category").isin(*CATEGORIES))
-    daily = e.groupBy("category", F.to_date("event_ts").alias("day")).agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("net"))
-    span = e.agg(F.min(F.to_date("event_ts")).alias("s"), F.max(F.to_date("event_ts")).alias("t"))
-    grid = span.select(F.explode(F.sequence("s", "t")).alias("day")).withColumn(
-        "category", F.explode(F.array(*[F.lit(c) for c in CATEGORIES])))
-    full = grid.join(daily, ["category", "day"], "left").fillna(0.0, ["net"])
-    return full.groupBy("category").applyInPandas(_fit_and_forecast, FORECAST_SCHEMA)
+    return forecast_daily(daily_net_revenue(events(spark, folder)))
