@@ -37,6 +37,8 @@ def file_ordinal(df: DataFrame, name: str = "_ordinal") -> DataFrame:
     of the data: per-file row counts become file offsets, broadcast under the input-file count.
     """
     n_files = len(df.inputFiles())
+    if n_files <= 1:
+        return df.withColumn(name, F.col("_metadata.row_index") + 1)
     located = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
     counts = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _running_offsets(counts, ["_file"], "_n")

@@ -56,3 +56,10 @@ def test_file_ordinal_follows_files_then_rows(spark, tmp_path):
     df = spark.read.parquet(base + "/a", base + "/b")
     rows = file_ordinal(df, "ord").select("v", "ord").collect()
     assert sorted((r["ord"], r["v"]) for r in rows) == [(i + 1, i) for i in range(9)]
+
+
+def test_file_ordinal_single_file(spark, tmp_path):
+    base = str(tmp_path / "one")
+    spark.createDataFrame([(i,) for i in range(7)], "v int").coalesce(1).write.parquet(base)
+    rows = file_ordinal(spark.read.parquet(base), "ord").collect()
+    assert sorted((r["ord"], r["v"]) for r in rows) == [(i + 1, i) for i in range(7)]
