@@ -25,7 +25,7 @@ from tablesmith.operators.numbering import global_row_number
 from tablesmith.operators.ordered import running_max, time_bucket
 from tablesmith.operators.ranking import exact_medians, tile_of_position, top_k_per_group
 from tablesmith.plans.customers import customers
-from tablesmith.session import output_path
+from tablesmith.session import materialize, output_path
 from tablesmith.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "User_ID", "event_type", "channel", "category", "quantity", "amount",
@@ -223,7 +223,7 @@ def rfm_segments(spark: SparkSession, folder: str, as_of: str = "2015-07-01") ->
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("monetary"),
     ).where(F.col("frequency") > 0)
     per_user = per_user.withColumn("recency_days", F.datediff(F.lit(as_of).cast("date"), F.to_date("_last")).cast("int"))
-    per_user = per_user.drop("_last")
+    per_user = materialize(per_user.drop("_last"))
     total = per_user.count()
 
     def scored(df: DataFrame, order, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.plans.sales import CATEGORIES, events
+from tablesmith.session import materialize
 
 
 def approx_daily_unique_customers(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -28,8 +29,11 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 def heavy_hitter_customers(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Customers with at least ``share`` of all events (exact counts via map-side partial aggregation)."""
     e = events(spark, folder)
-    counts = e.groupBy("User_ID").agg(F.count(F.lit(1)).alias("approx_events"))
-    total = e.count()
+    # One row per customer, computed once: the total comes from it without a second pass over events.
+    counts = materialize(e.groupBy("User_ID").agg(F.count(F.lit(1)).alias("approx_events")))
+    total = counts.agg(F.sum("approx_events")).first()[0] or 0
+    if total == 0:
+        return counts.select("User_ID", "approx_events", F.lit(0.0).alias("share")).limit(0)
     threshold = share * total
     return counts.where(F.col("approx_events") >= F.lit(threshold)).select(
         "User_ID", "approx_events", (F.col("approx_events") / F.lit(float(total))).alias("share"))
@@ -41,7 +45,7 @@ def association_rules(baskets: DataFrame, min_support: float = 0.01, min_confide
     Item pairs come from a self-join on the basket key; a basket holds at most a handful of
     distinct items, so each basket yields a bounded number of pairs.
     """
-    items = baskets.select("_b_user", "_b_date", "item").distinct()
+    items = materialize(baskets.select("_b_user", "_b_date", "item").distinct())
     n = items.select("_b_user", "_b_date").distinct().count()
     if n == 0:
         return baskets.sparkSession.createDataFrame(
