@@ -9,7 +9,7 @@ from tablesmith.functions.columns import canonical_channel, hours_between
 from tablesmith.operators.ordered import running_max, time_bucket
 from tablesmith.operators.ranking import exact_percentiles
 from tablesmith.plans.sales import events
-from tablesmith.plans.visits import _CHANNEL_SQL, visits
+from tablesmith.plans.visits import CHANNEL_SQL, visits
 from tablesmith.sources.tables import read_table
 
 ATTRIBUTION_WINDOW_DAYS = 7
@@ -159,7 +159,7 @@ def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 LAST_TOUCH_ATTRIBUTION_SQL = f"""
 WITH p AS (SELECT DISTINCT * FROM purchase_events WHERE event_type = 'purchase'),
-v AS (SELECT DISTINCT visit_id, User_ID, visit_ts, {_CHANNEL_SQL} AS channel FROM web_visits WHERE User_ID IS NOT NULL),
+v AS (SELECT DISTINCT visit_id, User_ID, visit_ts, {CHANNEL_SQL} AS channel FROM web_visits WHERE User_ID IS NOT NULL),
 t AS (SELECT p.event_id, p.amount,
              (SELECT v.channel FROM v WHERE v.User_ID = p.User_ID AND v.visit_ts <= p.event_ts
                 AND v.visit_ts >= p.event_ts - INTERVAL 7 DAYS ORDER BY v.visit_ts DESC, v.visit_id DESC LIMIT 1) AS ch

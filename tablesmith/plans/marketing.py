@@ -23,7 +23,6 @@ from tablesmith.plans.marketing_schema import (
     CLICK_DATE_RANGE,
     COMPLAINT_LABELS,
     COMPLAINT_LETTERS,
-    ENTITY_TABLES,
     FLAG_COLUMNS,
     PERMUTATION_KEYS,
     RAW_COLUMNS,
@@ -224,7 +223,3 @@ def entity_rejoin_check(spark: SparkSession, folder: str) -> DataFrame:
     split_export(spark, folder)
     tables = reload_tables(spark, output_path(spark, "warehouse"))
     return multiset_difference_counts(tables[WIDE_TABLE], rejoin_entities(tables))
-
-
-def entity_names() -> list[str]:
-    return list(ENTITY_TABLES)

@@ -47,8 +47,6 @@ RAW_FIELDS: list[tuple[str, DataType]] = [
 RAW_COLUMNS = [name for name, _ in RAW_FIELDS]
 RAW_SCHEMA = StructType([StructField(n, t, True) for n, t in RAW_FIELDS])
 
-TEXT_COLUMNS = ("Education", "Marital_Status", "Date_Enroll", "Country")
-
 # Campaign acceptance flags, turned into booleans in the warehouse.
 FLAG_COLUMNS = ["AcceptedCmp1", "AcceptedCmp2", "AcceptedCmp3", "AcceptedCmp4", "AcceptedCmp5", "Response"]
 

@@ -28,9 +28,6 @@ from tablesmith.plans.customers import customers
 from tablesmith.session import materialize, output_path
 from tablesmith.sources.tables import read_table
 
-EVENT_COLUMNS = ["event_id", "User_ID", "event_type", "channel", "category", "quantity", "amount",
-                 "is_deal", "event_ts", "ingest_ts"]
-
 # The six product categories of the spend columns, as they appear after normalisation.
 CATEGORIES = ["wines", "fruits", "meat", "fish", "sweets", "gold"]
 

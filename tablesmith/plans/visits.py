@@ -26,7 +26,7 @@ def visits(spark: SparkSession, folder: str) -> DataFrame:
 
 _VISITS_CTE = "WITH visits AS (SELECT DISTINCT * FROM web_visits)\n"
 
-_CHANNEL_SQL = """CASE lower(trim(source_channel)) WHEN 'landing page' THEN 'Landing Page' WHEN 'website' THEN 'Website'
+CHANNEL_SQL = """CASE lower(trim(source_channel)) WHEN 'landing page' THEN 'Landing Page' WHEN 'website' THEN 'Website'
   WHEN 'email' THEN 'Email' WHEN 'facebook' THEN 'Facebook' ELSE 'unknown' END"""
 
 
@@ -104,7 +104,7 @@ def anonymous_visit_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ANONYMOUS_VISIT_SHARE_SQL = _VISITS_CTE + f"""
-SELECT CAST(visit_ts AS DATE) AS visit_date, {_CHANNEL_SQL} AS channel, count(*) AS n_visits,
+SELECT CAST(visit_ts AS DATE) AS visit_date, {CHANNEL_SQL} AS channel, count(*) AS n_visits,
        sum(CASE WHEN User_ID IS NULL THEN 1 ELSE 0 END) AS n_anonymous,
        sum(CASE WHEN User_ID IS NULL THEN 1 ELSE 0 END) / count(*) AS anonymous_share
 FROM visits GROUP BY 1, 2
@@ -135,7 +135,7 @@ def sessionize_web_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SESSIONIZE_WEB_VISITS_SQL = _VISITS_CTE + f"""
-, k AS (SELECT User_ID, visit_id, visit_ts, {_CHANNEL_SQL} AS channel FROM visits WHERE User_ID IS NOT NULL),
+, k AS (SELECT User_ID, visit_id, visit_ts, {CHANNEL_SQL} AS channel FROM visits WHERE User_ID IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(visit_ts) OVER w IS NULL
                       OR epoch_us(visit_ts) - epoch_us(lag(visit_ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS is_start
       FROM k WINDOW w AS (PARTITION BY User_ID ORDER BY visit_ts, visit_id)),
