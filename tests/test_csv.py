@@ -11,6 +11,7 @@ SCHEMA = StructType([StructField("id", LongType()), StructField("text", StringTy
 
 
 def test_round_trip_keeps_text(spark, tmp_path):
+    # Made-up rows for the test: commas, quotes, outer spaces, non-ASCII text, empty, null, newline.
     rows = [(1, "a,b"), (2, 'say "hi"'), (3, "  outer  "), (4, "ñandú 東京"), (5, ""), (6, None), (7, "line\nbreak")]
     path = str(tmp_path / "t")
     csv_sink(spark.createDataFrame(rows, SCHEMA), path)
@@ -28,6 +29,7 @@ def test_reload_rejects_other_header(spark, tmp_path):
 
 def test_scan_binds_by_header_name_and_nulls_tokens(spark, tmp_path):
     path = tmp_path / "in.csv"
+    # A made-up input file with a reordered header, an extra column and missing-value tokens.
     path.write_text("text,extra,id\nhello,z,1\nNA,z,2\n,z,3\n")
     rows = sorted(tuple(r) for r in csv_scan(spark, str(path), SCHEMA).collect())
     assert rows == [(1, "hello"), (2, None), (3, None)]

@@ -33,6 +33,7 @@ def test_classify_prefix_is_case_sensitive(spark):
 
 
 def test_parse_date_formats_and_junk(spark):
+    # Made-up enrolment texts, including junk and an impossible date.
     texts = ["2014-06-16", "6/16/14", " 2014-06-16 ", None, "junk", "2014-02-30", "12/31/99"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_date("t")).collect()]

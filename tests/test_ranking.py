@@ -13,6 +13,7 @@ from tablesmith.operators.ranking import exact_medians, exact_percentiles, tile_
 
 
 def _rows():
+    # Made-up groups and values for the test, one group holding two thirds of the rows.
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
@@ -58,6 +59,7 @@ def test_tiles_match_ntile(spark):
 def test_sessionize_matches_brute_force(spark):
     import datetime as dt
 
+    # Made-up visits: one visitor holds half of them, gaps straddle the 30-minute limit.
     rnd = random.Random(3)
     base = dt.datetime(2015, 1, 1)
     rows = []
