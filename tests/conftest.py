@@ -19,6 +19,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the repository root, wherever pytest was started.
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [repo, os.environ.get("PYTHONPATH", "")] if p)
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = local_session("tablesmith-tests", cores=4, shuffle_partitions=8, checkpoint_dir=scratch + "/checkpoints")
     session.conf.set("tablesmith.output.dir", scratch + "/output")
@@ -39,8 +42,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-import sys as _sys
-
-_sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
