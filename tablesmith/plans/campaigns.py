@@ -39,7 +39,7 @@ def campaign_contact_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 CAMPAIGN_CONTACT_OUTCOMES_SQL = """
 WITH p AS (SELECT campaign_no, count(*) AS n_contacts, count(DISTINCT User_ID) AS n_customers,
-                  count(responded_ts) AS n_responded, sum(CASE WHEN accepted THEN 1 ELSE 0 END) AS n_accepted
+                  count(responded_ts) AS n_responded, CAST(sum(CASE WHEN accepted THEN 1 ELSE 0 END) AS BIGINT) AS n_accepted
            FROM campaign_contacts GROUP BY 1)
 SELECT c.campaign_no, coalesce(p.n_contacts, 0) AS n_contacts, coalesce(p.n_customers, 0) AS n_customers,
        coalesce(p.n_responded, 0) AS n_responded, coalesce(p.n_accepted, 0) AS n_accepted,
@@ -117,12 +117,12 @@ WITH pairs AS (SELECT User_ID, campaign_no, min(sent_ts) AS first_sent, bool_or(
 v AS (SELECT DISTINCT * FROM web_visits),
 e AS (SELECT DISTINCT * FROM purchase_events)
 SELECT campaign_no, count(*) AS n_contacted,
-  sum(CASE WHEN EXISTS (SELECT 1 FROM v WHERE v.User_ID = pairs.User_ID AND v.visit_ts >= pairs.first_sent
-                        AND v.visit_ts <= pairs.first_sent + INTERVAL 7 DAYS) THEN 1 ELSE 0 END) AS n_visited,
-  sum(CASE WHEN EXISTS (SELECT 1 FROM e WHERE e.User_ID = pairs.User_ID AND e.event_type = 'purchase'
+  CAST(sum(CASE WHEN EXISTS (SELECT 1 FROM v WHERE v.User_ID = pairs.User_ID AND v.visit_ts >= pairs.first_sent
+                        AND v.visit_ts <= pairs.first_sent + INTERVAL 7 DAYS) THEN 1 ELSE 0 END) AS BIGINT) AS n_visited,
+  CAST(sum(CASE WHEN EXISTS (SELECT 1 FROM e WHERE e.User_ID = pairs.User_ID AND e.event_type = 'purchase'
                         AND e.event_ts >= pairs.first_sent AND e.event_ts <= pairs.first_sent + INTERVAL 14 DAYS)
-      THEN 1 ELSE 0 END) AS n_purchased,
-  sum(CASE WHEN accepted THEN 1 ELSE 0 END) AS n_accepted
+      THEN 1 ELSE 0 END) AS BIGINT) AS n_purchased,
+  CAST(sum(CASE WHEN accepted THEN 1 ELSE 0 END) AS BIGINT) AS n_accepted
 FROM pairs GROUP BY campaign_no
 """
 

@@ -59,8 +59,8 @@ def complaint_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
 
 COMPLAINT_RESOLUTION_TIMES_SQL = f"""
 WITH c AS (SELECT *, {_CATEGORY_SQL} AS complaint_category FROM complaints),
-k AS (SELECT complaint_category, count(*) AS n_complaints, sum(CASE WHEN resolved_ts IS NULL THEN 1 ELSE 0 END) AS n_open,
-             sum(CASE WHEN resolved_ts < opened_ts THEN 1 ELSE 0 END) AS n_invalid FROM c GROUP BY 1),
+k AS (SELECT complaint_category, count(*) AS n_complaints, CAST(sum(CASE WHEN resolved_ts IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_open,
+             CAST(sum(CASE WHEN resolved_ts < opened_ts THEN 1 ELSE 0 END) AS BIGINT) AS n_invalid FROM c GROUP BY 1),
 v AS (SELECT complaint_category, (epoch_us(resolved_ts) - epoch_us(opened_ts)) / 3600000000.0 AS h
       FROM c WHERE resolved_ts IS NOT NULL AND resolved_ts >= opened_ts),
 r AS (SELECT *, row_number() OVER (PARTITION BY complaint_category ORDER BY h) AS _r,
@@ -94,7 +94,7 @@ def _customers_cte() -> str:
 COMPLAINT_RATE_BY_COUNTRY_SQL = _customers_cte() + """
 , t AS (SELECT User_ID, count(*) AS n FROM complaints GROUP BY 1)
 SELECT coalesce(upper(trim(c.Country)), 'UNKNOWN') AS country, count(*) AS n_customers, count(t.n) AS n_complaining,
-       coalesce(sum(t.n), 0) AS n_tickets, count(t.n) / count(*) AS complaint_rate
+       CAST(coalesce(sum(t.n), 0) AS BIGINT) AS n_tickets, count(t.n) / count(*) AS complaint_rate
 FROM customers c LEFT JOIN t USING (User_ID) GROUP BY 1
 """
 

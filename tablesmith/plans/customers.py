@@ -250,8 +250,8 @@ def response_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 RESPONSE_BY_SEGMENT_SQL = _DEDUPED_CTE + """
 SELECT lower(trim(Education)) AS education, lower(trim(Marital_Status)) AS marital_status,
-       count(*) AS n_customers, sum(CASE WHEN Response = 1 THEN 1 ELSE 0 END) AS n_responded,
-       sum(CASE WHEN Response = 1 THEN 1 ELSE 0 END) / count(*) AS response_rate
+       count(*) AS n_customers, CAST(sum(CASE WHEN Response = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_responded,
+       CAST(sum(CASE WHEN Response = 1 THEN 1 ELSE 0 END) AS BIGINT) / count(*) AS response_rate
 FROM customers GROUP BY 1, 2
 """
 
@@ -290,8 +290,8 @@ CAMPAIGN_ACCEPTANCE_RATES_SQL = _DEDUPED_CTE + """
   UNION ALL SELECT 'AcceptedCmp4', AcceptedCmp4 FROM customers
   UNION ALL SELECT 'AcceptedCmp5', AcceptedCmp5 FROM customers
   UNION ALL SELECT 'Response', Response FROM customers),
-agg AS (SELECT campaign_code, count(*) AS n_customers, sum(CASE WHEN v = 1 THEN 1 ELSE 0 END) AS n_accepted,
-               sum(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS n_unknown FROM flags GROUP BY 1)
+agg AS (SELECT campaign_code, count(*) AS n_customers, CAST(sum(CASE WHEN v = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_accepted,
+               CAST(sum(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_unknown FROM flags GROUP BY 1)
 SELECT c.campaign_no, c.campaign_name, coalesce(a.n_customers, 0) AS n_customers,
        coalesce(a.n_accepted, 0) AS n_accepted, coalesce(a.n_unknown, 0) AS n_unknown,
        CASE WHEN a.n_customers - a.n_unknown > 0 THEN a.n_accepted / (a.n_customers - a.n_unknown) END AS acceptance_rate
@@ -389,11 +389,11 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CUSTOMER_360_SQL = _DEDUPED_CTE + """
-, ev AS (SELECT User_ID, sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS n_purchases,
+, ev AS (SELECT User_ID, CAST(sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS BIGINT) AS n_purchases,
                 sum(amount) AS net_amount, max(event_ts) AS last_event_ts
          FROM (SELECT DISTINCT * FROM purchase_events) GROUP BY User_ID),
 vi AS (SELECT User_ID, count(*) AS n_visits FROM (SELECT DISTINCT * FROM web_visits) GROUP BY User_ID),
-co AS (SELECT User_ID, count(*) AS n_contacts, sum(CASE WHEN accepted THEN 1 ELSE 0 END) AS n_accepted
+co AS (SELECT User_ID, count(*) AS n_contacts, CAST(sum(CASE WHEN accepted THEN 1 ELSE 0 END) AS BIGINT) AS n_accepted
        FROM campaign_contacts GROUP BY User_ID),
 cp AS (SELECT User_ID, count(*) AS n_complaints FROM complaints GROUP BY User_ID)
 SELECT c.User_ID, c.Country, c.Income, coalesce(ev.n_purchases, 0) AS n_purchases,

@@ -99,11 +99,11 @@ def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 CUSTOMER_PURCHASE_SUMMARY_SQL = _EVENTS_CTE + """
 SELECT User_ID,
-  sum(CASE WHEN event_type = 'purchase' AND channel = 'web' THEN 1 ELSE 0 END) AS num_web,
-  sum(CASE WHEN event_type = 'purchase' AND channel = 'catalog' THEN 1 ELSE 0 END) AS num_catalog,
-  sum(CASE WHEN event_type = 'purchase' AND channel = 'store' THEN 1 ELSE 0 END) AS num_store,
-  sum(CASE WHEN event_type = 'purchase' AND is_deal THEN 1 ELSE 0 END) AS num_deals,
-  sum(CASE WHEN event_type = 'return' THEN 1 ELSE 0 END) AS num_returns,
+  CAST(sum(CASE WHEN event_type = 'purchase' AND channel = 'web' THEN 1 ELSE 0 END) AS BIGINT) AS num_web,
+  CAST(sum(CASE WHEN event_type = 'purchase' AND channel = 'catalog' THEN 1 ELSE 0 END) AS BIGINT) AS num_catalog,
+  CAST(sum(CASE WHEN event_type = 'purchase' AND channel = 'store' THEN 1 ELSE 0 END) AS BIGINT) AS num_store,
+  CAST(sum(CASE WHEN event_type = 'purchase' AND is_deal THEN 1 ELSE 0 END) AS BIGINT) AS num_deals,
+  CAST(sum(CASE WHEN event_type = 'return' THEN 1 ELSE 0 END) AS BIGINT) AS num_returns,
   coalesce(sum(CASE WHEN category = 'wines' THEN amount END), 0.0) AS mnt_wines,
   coalesce(sum(CASE WHEN category = 'fruits' THEN amount END), 0.0) AS mnt_fruits,
   coalesce(sum(CASE WHEN category = 'meat' THEN amount END), 0.0) AS mnt_meat,
@@ -128,8 +128,8 @@ def daily_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 DAILY_SALES_BY_CATEGORY_SQL = _EVENTS_CTE + """
 SELECT CAST(event_ts AS DATE) AS sale_date, category,
-  sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS n_purchases,
-  sum(CASE WHEN event_type = 'return' THEN 1 ELSE 0 END) AS n_returns,
+  CAST(sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS BIGINT) AS n_purchases,
+  CAST(sum(CASE WHEN event_type = 'return' THEN 1 ELSE 0 END) AS BIGINT) AS n_returns,
   coalesce(sum(CASE WHEN event_type = 'purchase' THEN amount END), 0.0) AS gross_amount,
   coalesce(sum(CASE WHEN event_type = 'return' THEN amount END), 0.0) AS returned_amount,
   coalesce(sum(CASE WHEN event_type = 'purchase' THEN amount END), 0.0)
@@ -238,9 +238,9 @@ def rfm_segments(spark: SparkSession, folder: str, as_of: str = "2015-07-01") ->
 RFM_SEGMENTS_SQL = _EVENTS_CTE + """
 , u AS (SELECT User_ID, CAST(date_diff('day', CAST(max(CASE WHEN event_type = 'purchase' THEN event_ts END) AS DATE),
                                    DATE '2015-07-01') AS INTEGER) AS recency_days,
-               sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS frequency,
+               CAST(sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS BIGINT) AS frequency,
                coalesce(sum(amount), 0.0) AS monetary
-        FROM events GROUP BY User_ID HAVING sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) > 0),
+        FROM events GROUP BY User_ID HAVING CAST(sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS BIGINT) > 0),
 s AS (SELECT *, CAST(6 - ntile(5) OVER (ORDER BY recency_days, User_ID) AS INTEGER) AS r_score,
              CAST(6 - ntile(5) OVER (ORDER BY frequency DESC, User_ID) AS INTEGER) AS f_score,
              CAST(6 - ntile(5) OVER (ORDER BY monetary DESC, User_ID) AS INTEGER) AS m_score FROM u)
@@ -323,8 +323,8 @@ def returns_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RETURNS_RATE_BY_CATEGORY_SQL = _EVENTS_CTE + """
-, a AS (SELECT category, sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS n_purchases,
-               sum(CASE WHEN event_type = 'return' THEN 1 ELSE 0 END) AS n_returns,
+, a AS (SELECT category, CAST(sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS BIGINT) AS n_purchases,
+               CAST(sum(CASE WHEN event_type = 'return' THEN 1 ELSE 0 END) AS BIGINT) AS n_returns,
                coalesce(sum(CASE WHEN event_type = 'purchase' THEN amount END), 0.0) AS g,
                coalesce(sum(CASE WHEN event_type = 'return' THEN amount END), 0.0) AS r
         FROM events GROUP BY category)
@@ -348,10 +348,10 @@ def deal_share_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DEAL_SHARE_BY_CHANNEL_SQL = _EVENTS_CTE + """
-SELECT channel, count(*) AS n_purchases, sum(CASE WHEN is_deal THEN 1 ELSE 0 END) AS n_deal,
-       sum(CASE WHEN NOT is_deal THEN 1 ELSE 0 END) AS n_no_deal, sum(CASE WHEN is_deal IS NULL THEN 1 ELSE 0 END) AS n_unknown,
-       CASE WHEN sum(CASE WHEN is_deal IS NOT NULL THEN 1 ELSE 0 END) > 0
-            THEN sum(CASE WHEN is_deal THEN 1 ELSE 0 END) / sum(CASE WHEN is_deal IS NOT NULL THEN 1 ELSE 0 END) END AS deal_share
+SELECT channel, count(*) AS n_purchases, CAST(sum(CASE WHEN is_deal THEN 1 ELSE 0 END) AS BIGINT) AS n_deal,
+       CAST(sum(CASE WHEN NOT is_deal THEN 1 ELSE 0 END) AS BIGINT) AS n_no_deal, CAST(sum(CASE WHEN is_deal IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_unknown,
+       CASE WHEN CAST(sum(CASE WHEN is_deal IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) > 0
+            THEN CAST(sum(CASE WHEN is_deal THEN 1 ELSE 0 END) AS BIGINT) / CAST(sum(CASE WHEN is_deal IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) END AS deal_share
 FROM events WHERE event_type = 'purchase' GROUP BY channel
 """
 
@@ -372,8 +372,8 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 LATE_ARRIVAL_REPORT_SQL = """
 WITH c AS (SELECT event_id, event_ts, ingest_ts, count(*) AS copies FROM purchase_events GROUP BY 1, 2, 3)
 SELECT CAST(ingest_ts AS DATE) AS ingest_date, count(*) AS n_events,
-       sum(CASE WHEN floor((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000000) > 3600 THEN 1 ELSE 0 END) AS n_late,
-       sum(copies - 1) AS n_redelivered,
+       CAST(sum(CASE WHEN floor((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000000) > 3600 THEN 1 ELSE 0 END) AS BIGINT) AS n_late,
+       CAST(sum(copies - 1) AS BIGINT) AS n_redelivered,
        CAST(max(floor((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000000)) AS BIGINT) AS max_lag_seconds
 FROM c GROUP BY 1
 """

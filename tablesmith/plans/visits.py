@@ -105,8 +105,8 @@ def anonymous_visit_share(spark: SparkSession, folder: str) -> DataFrame:
 
 ANONYMOUS_VISIT_SHARE_SQL = _VISITS_CTE + f"""
 SELECT CAST(visit_ts AS DATE) AS visit_date, {CHANNEL_SQL} AS channel, count(*) AS n_visits,
-       sum(CASE WHEN User_ID IS NULL THEN 1 ELSE 0 END) AS n_anonymous,
-       sum(CASE WHEN User_ID IS NULL THEN 1 ELSE 0 END) / count(*) AS anonymous_share
+       CAST(sum(CASE WHEN User_ID IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_anonymous,
+       CAST(sum(CASE WHEN User_ID IS NULL THEN 1 ELSE 0 END) AS BIGINT) / count(*) AS anonymous_share
 FROM visits GROUP BY 1, 2
 """
 

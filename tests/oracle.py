@@ -11,17 +11,32 @@ from collections import Counter
 import duckdb
 
 
-def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result types and the Spark simple type names they correspond to.
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "DATE": "date",
+    "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>",
+}
+
+
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
+    return con
+
+
+def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(folder).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
+def duck_types(sql: str, folder: str) -> list[str]:
+    return [DUCK_TO_SPARK.get(r[1], r[1]) for r in _connect(folder).execute(f"DESCRIBE {sql}").fetchall()]
+
+
 def _norm(v, digits: int):
     if v is None:
         return None
@@ -52,6 +67,8 @@ def assert_same_rows(df, sql: str, folder: str, digits: int = 9) -> None:
     """Same columns in the same order and the same multiset of rows (floats to ``digits`` digits)."""
     cols, expected = duck_rows(sql, folder)
     assert df.columns == cols, (df.columns, cols)
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert spark_types == duck_types(sql, folder), (spark_types, duck_types(sql, folder))
     got = [tuple(r) for r in df.collect()]
     g, e = normalized(got, digits), normalized(expected, digits)
     missing = e - g
