@@ -41,7 +41,7 @@ def calendar(spark: SparkSession, campaigns: DataFrame, start: str = ACTIVITY_ST
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Write the calendar dimension for the activity period, replacing old output."""
     out = calendar(spark, read_table(spark, folder, "campaigns"))
-    path = output_path(spark, "warehouse", "date_dimension")
+    path = output_path(spark, folder, "warehouse", "date_dimension")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -114,10 +114,10 @@ def validate_marketing_raw(spark: SparkSession, folder: str) -> DataFrame:
     checked = rule_violations(raw)
     clean = checked.where(F.size("_reasons") == 0).select(*RAW_COLUMNS)
     quarantine = checked.where(F.size("_reasons") > 0).select("row_ordinal", *RAW_COLUMNS, "_reasons")
-    clean.write.mode("overwrite").parquet(output_path(spark, "validated", "marketing_clean"))
+    clean.write.mode("overwrite").parquet(output_path(spark, folder, "validated", "marketing_clean"))
     quarantine.withColumnRenamed("_reasons", "reasons").write.mode("overwrite").parquet(
-        output_path(spark, "validated", "marketing_quarantine"))
-    q = spark.read.parquet(output_path(spark, "validated", "marketing_quarantine"))
+        output_path(spark, folder, "validated", "marketing_quarantine"))
+    q = spark.read.parquet(output_path(spark, folder, "validated", "marketing_quarantine"))
     return q.select("row_ordinal", "User_ID", F.explode("reasons").alias("reason"))
 
 
@@ -176,7 +176,7 @@ LEFT JOIN country_codes c ON c.code = m.code
 def customer_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dense warehouse keys 1..N for the distinct User_IDs in ascending order; written as a table."""
     keys = dense_keys(read_table(spark, folder, "marketing_raw"), "User_ID", "customer_key")
-    path = output_path(spark, "warehouse", "customer_keys")
+    path = output_path(spark, folder, "warehouse", "customer_keys")
     keys.select("User_ID", "customer_key").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -25,14 +25,14 @@ def ingest_extract_lines(spark: SparkSession, lines: DataFrame, out_dir: str) ->
 
 def csv_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed 28-column customer rows from the raw extract lines, malformed lines quarantined."""
-    return ingest_extract_lines(spark, read_table(spark, folder, "extract_lines"), output_path(spark, "ingest"))
+    return ingest_extract_lines(spark, read_table(spark, folder, "extract_lines"), output_path(spark, folder, "ingest"))
 
 
 def extract_files_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the raw extract files, enrich the rows in file and line order and write all eight tables."""
-    rows = ingest_extract_lines(spark, read_table(spark, folder, "extract_lines"), output_path(spark, "ingest"))
+    rows = ingest_extract_lines(spark, read_table(spark, folder, "extract_lines"), output_path(spark, folder, "ingest"))
     ordered = global_row_number(rows, [F.col("file_name"), F.col("line_no")], ORDINAL)
-    return export_tables(spark, ordered.select(*RAW_COLUMNS, ORDINAL), output_path(spark, "warehouse_from_files"))
+    return export_tables(spark, ordered.select(*RAW_COLUMNS, ORDINAL), output_path(spark, folder, "warehouse_from_files"))
 
 
 def _household_size(row: dict, base: int = 1) -> int:

@@ -91,43 +91,43 @@ def build_table(spark: SparkSession, folder: str, table: str, seed: int = DEFAUL
     return enrich(raw, seed, keys_needed(cols)).select(*cols)
 
 
-def _write_and_reload(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    path = output_path(spark, "warehouse", table)
+def _write_and_reload(spark: SparkSession, folder: str, df: DataFrame, table: str) -> DataFrame:
+    path = output_path(spark, folder, "warehouse", table)
     csv_sink(df, path)
     return reload_csv(spark, path, table_schema(table))
 
 
 def marketing_full(spark: SparkSession, folder: str) -> DataFrame:
     """Write the 38-column enriched wide table and return it as written."""
-    return _write_and_reload(spark, build_table(spark, folder, WIDE_TABLE), WIDE_TABLE)
+    return _write_and_reload(spark, folder, build_table(spark, folder, WIDE_TABLE), WIDE_TABLE)
 
 
 def customer_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_and_reload(spark, build_table(spark, folder, "Customer"), "Customer")
+    return _write_and_reload(spark, folder, build_table(spark, folder, "Customer"), "Customer")
 
 
 def complain_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_and_reload(spark, build_table(spark, folder, "Complain"), "Complain")
+    return _write_and_reload(spark, folder, build_table(spark, folder, "Complain"), "Complain")
 
 
 def purchases_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_and_reload(spark, build_table(spark, folder, "Purchases"), "Purchases")
+    return _write_and_reload(spark, folder, build_table(spark, folder, "Purchases"), "Purchases")
 
 
 def product_consumption_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_and_reload(spark, build_table(spark, folder, "Product_Consumption"), "Product_Consumption")
+    return _write_and_reload(spark, folder, build_table(spark, folder, "Product_Consumption"), "Product_Consumption")
 
 
 def campaign_response_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_and_reload(spark, build_table(spark, folder, "Campaign_Response"), "Campaign_Response")
+    return _write_and_reload(spark, folder, build_table(spark, folder, "Campaign_Response"), "Campaign_Response")
 
 
 def survey_approach_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_and_reload(spark, build_table(spark, folder, "Survey_Approach"), "Survey_Approach")
+    return _write_and_reload(spark, folder, build_table(spark, folder, "Survey_Approach"), "Survey_Approach")
 
 
 def deals_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_and_reload(spark, build_table(spark, folder, "Deals"), "Deals")
+    return _write_and_reload(spark, folder, build_table(spark, folder, "Deals"), "Deals")
 
 
 def export_tables(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -156,7 +156,7 @@ def reload_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
 def split_export(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole extract job on the landed extract and return the manifest of written tables."""
     raw = read_extract(spark, table_path(folder, "marketing_raw"))
-    return export_tables(spark, raw, output_path(spark, "warehouse"))
+    return export_tables(spark, raw, output_path(spark, folder, "warehouse"))
 
 
 def reload_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +164,7 @@ def reload_profile(spark: SparkSession, folder: str) -> DataFrame:
     from tablesmith.operators.profile import profile_columns
 
     split_export(spark, folder)
-    tables = reload_tables(spark, output_path(spark, "warehouse"))
+    tables = reload_tables(spark, output_path(spark, folder, "warehouse"))
     profiles = [profile_columns(df, name) for name, df in tables.items()]
     out = profiles[0]
     for p in profiles[1:]:
@@ -221,5 +221,5 @@ def multiset_difference_counts(left: DataFrame, right: DataFrame) -> DataFrame:
 def entity_rejoin_check(spark: SparkSession, folder: str) -> DataFrame:
     """Export, reload, rejoin the seven entity tables and compare with the wide table."""
     split_export(spark, folder)
-    tables = reload_tables(spark, output_path(spark, "warehouse"))
+    tables = reload_tables(spark, output_path(spark, folder, "warehouse"))
     return multiset_difference_counts(tables[WIDE_TABLE], rejoin_entities(tables))

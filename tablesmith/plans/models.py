@@ -78,9 +78,9 @@ def response_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on customers not held out, save the model, score every customer and write the scores."""
     feats = customer_features(customers(spark, folder)).cache()
     model = propensity_pipeline().fit(feats.where(~held_out()))
-    model.write().overwrite().save(output_path(spark, "models", "response_propensity"))
+    model.write().overwrite().save(output_path(spark, folder, "models", "response_propensity"))
     scored = model.transform(feats).select("User_ID", vector_to_array("probability")[1].alias("score"))
-    path = output_path(spark, "scores", "response_propensity")
+    path = output_path(spark, folder, "scores", "response_propensity")
     scored.write.mode("overwrite").parquet(path)
     feats.unpersist()
     return spark.read.parquet(path)
@@ -104,9 +104,9 @@ def kmeans_customer_segments(spark: SparkSession, folder: str, k: int = 4, seed:
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
     ])
     model = pipeline.fit(feats)
-    model.write().overwrite().save(output_path(spark, "models", "customer_segments"))
+    model.write().overwrite().save(output_path(spark, folder, "models", "customer_segments"))
     out = model.transform(feats).select("User_ID", F.col("segment").cast("int"), "n_purchases", "total_spend")
-    path = output_path(spark, "scores", "customer_segments")
+    path = output_path(spark, folder, "scores", "customer_segments")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -140,7 +140,7 @@ def impute_incomes(c: DataFrame) -> DataFrame:
 def income_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missing incomes of the deduplicated customers and write the result."""
     out = impute_incomes(customers(spark, folder))
-    path = output_path(spark, "scores", "income_imputed")
+    path = output_path(spark, folder, "scores", "income_imputed")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -103,7 +103,7 @@ def customer_attributes(spark: SparkSession, folder: str) -> DataFrame:
 def apply_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole change feed into the customer attributes and write the customer table."""
     out = apply_updates(customer_attributes(spark, folder), read_table(spark, folder, "profile_updates"))
-    path = output_path(spark, "warehouse", "customer_current")
+    path = output_path(spark, folder, "warehouse", "customer_current")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -187,6 +187,6 @@ def attribute_history(base: DataFrame, updates: DataFrame, bucket_seconds: int =
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Write the attribute history table: one row per customer version."""
     out = attribute_history(customer_attributes(spark, folder), read_table(spark, folder, "profile_updates"))
-    path = output_path(spark, "warehouse", "customer_history")
+    path = output_path(spark, folder, "warehouse", "customer_history")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -65,7 +65,7 @@ def _is(c: str, v: str):
 def dedupe_purchase_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the purchase log without redeliveries, one row per event_id, all columns unchanged."""
     out = unique_events(read_table(spark, folder, "purchase_events"))
-    path = output_path(spark, "clean", "purchase_events")
+    path = output_path(spark, folder, "clean", "purchase_events")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -400,7 +400,7 @@ def write_fact_months(facts: DataFrame, path: str) -> None:
 
 
 def purchase_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    path = output_path(spark, "warehouse", "purchase_fact")
+    path = output_path(spark, folder, "warehouse", "purchase_fact")
     write_fact_months(fact_rows(events(spark, folder)), path)
     facts = spark.read.parquet(path)
     return facts.select("event_id", "User_ID", "date_key", "event_month", "event_type", "channel", "category",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -36,8 +37,20 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_root(spark).rstrip("/") + "/tablesmith-output"
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([output_root(spark), *parts])
+def landing_id(folder: str) -> str:
+    """A folder name for the outputs of one landing folder: its base name and a short path hash."""
+    clean = folder.rstrip("/")
+    base = clean.rsplit("/", 1)[-1] or "landing"
+    return f"{base}-{hashlib.sha1(clean.encode()).hexdigest()[:8]}"
+
+
+def output_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Output location of a job run over the landed tables in ``folder``.
+
+    Outputs are kept apart per landing folder, so runs over different extracts never overwrite or
+    read each other's tables.
+    """
+    return "/".join([output_root(spark), landing_id(folder), *parts])
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -46,7 +46,7 @@ def test_segments_are_nearest_centres(spark, sf001):
     from tablesmith.session import output_path
 
     seg = {r["User_ID"]: r["segment"] for r in models.kmeans_customer_segments(spark, sf001).collect()}
-    model = PipelineModel.load(output_path(spark, "models", "customer_segments"))
+    model = PipelineModel.load(output_path(spark, sf001, "models", "customer_segments"))
     centres = np.array(model.stages[-1].clusterCenters())
     c = customers(spark, sf001).select("User_ID", "Recency")
     summary = models.customer_purchase_summary(spark, sf001)
