@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import parse_date, trim_lower, trim_upper
 from tablesmith.functions.draws import DEFAULT_SEED, draw
-from tablesmith.operators.joins import join_lookup
+from tablesmith.operators.joins import broadcast_if_bounded, join_lookup
 from tablesmith.operators.numbering import dense_keys, file_ordinal
 from tablesmith.operators.profile import profile_columns
 from tablesmith.operators.ranking import group_positions
@@ -270,7 +270,7 @@ def campaign_acceptance_rates(spark: SparkSession, folder: str) -> DataFrame:
     per_flag = one.select(F.col("_n").alias("n_customers"), F.explode(entries).alias("e")).select(
         "n_customers", "e.campaign_code", F.col("e.a").alias("n_accepted"), F.col("e.u").alias("n_unknown"))
     campaigns = read_table(spark, folder, "campaigns").select("campaign_no", "campaign_name", "campaign_code")
-    out = campaigns.join(F.broadcast(per_flag), "campaign_code", "left")
+    out = campaigns.join(broadcast_if_bounded(per_flag, len(FLAG_COLUMNS)), "campaign_code", "left")
     known = F.col("n_customers") - F.col("n_unknown")
     return out.select(
         F.col("campaign_no").cast("int"),

@@ -256,7 +256,7 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     e = events(spark, folder, "purchase")
     active = e.select("User_ID", month_start("event_ts").alias("activity_month")).distinct()
     counts = active.join(cust, "User_ID").groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("n_active"))
-    out = counts.join(F.broadcast(sizes), "cohort_month")
+    out = join_lookup(counts, sizes, "cohort_month", "inner")
     return out.select("cohort_month", "activity_month", "cohort_size", "n_active",
                       (F.col("n_active") / F.col("cohort_size")).alias("retention"))
 

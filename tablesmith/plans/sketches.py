@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.operators.joins import join_lookup
 from tablesmith.plans.sales import CATEGORIES, events
 from tablesmith.session import materialize
 
@@ -57,7 +58,7 @@ def association_rules(baskets: DataFrame, min_support: float = 0.01, min_confide
     pair_counts = pairs.groupBy("antecedent", "consequent").agg(F.count(F.lit(1)).alias("_n_pair"))
     x = per_item.select(F.col("item").alias("antecedent"), F.col("_n_item").alias("_n_x"))
     y = per_item.select(F.col("item").alias("consequent"), F.col("_n_item").alias("_n_y"))
-    rules = pair_counts.join(F.broadcast(x), "antecedent").join(F.broadcast(y), "consequent")
+    rules = join_lookup(join_lookup(pair_counts, x, "antecedent", "inner"), y, "consequent", "inner")
     support = F.col("_n_pair") / F.lit(float(n))
     confidence = F.col("_n_pair") / F.col("_n_x")
     lift = confidence / (F.col("_n_y") / F.lit(float(n)))
