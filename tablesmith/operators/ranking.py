@@ -13,13 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesmith.operators.joins import broadcast_if_bounded
 from tablesmith.operators.numbering import global_row_number
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` treating null keys as equal; keeps one copy of the key columns."""
+    """Join on ``cols`` (at least one) treating null keys as equal; keeps one copy of the key columns."""
     if not cols:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("null_safe_join needs at least one key column")
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = None
     for c in cols:
@@ -35,7 +36,12 @@ def group_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[st
     range partitions; group starts and sizes come from a partial-then-final aggregate.
     """
     numbered = global_row_number(df, [*[F.col(c).asc_nulls_first() for c in group_cols], *order], "_grn")
+    if not group_cols:
+        return numbered.withColumnRenamed("_grn", "_pos").withColumn("_gsize", F.lit(numbered.count()))
     stats = numbered.groupBy(*group_cols).agg(F.min("_grn").alias("_gstart"), F.count(F.lit(1)).alias("_gsize"))
+    # The per-group table is broadcast when its size is within the limit, so the sorted rows are not
+    # shuffled again by group (which would put a large group back into one task).
+    stats = broadcast_if_bounded(stats, stats.count())
     out = null_safe_join(numbered, stats, list(group_cols))
     return out.withColumn("_pos", F.col("_grn") - F.col("_gstart") + 1).drop("_grn", "_gstart")
 

@@ -79,3 +79,11 @@ def test_sessionize_matches_brute_force(spark):
             expected[(u, vid)] = start
             prev = ts
     assert got == expected
+
+
+def test_positions_without_groups(spark):
+    from tablesmith.operators.ranking import group_positions
+
+    df = spark.createDataFrame([(v,) for v in [5, 3, 9, 1]], "v bigint")
+    rows = sorted((r["v"], r["_pos"], r["_gsize"]) for r in group_positions(df, [], [F.col("v")]).collect())
+    assert rows == [(1, 1, 4), (3, 2, 4), (5, 3, 4), (9, 4, 4)]
