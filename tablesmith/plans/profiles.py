@@ -23,6 +23,9 @@ from tablesmith.sources.tables import read_table
 
 ATTRIBUTES = ["Income", "Marital_Status", "Kidhome", "Teenhome", "Country"]
 
+# Time of the starting attributes in the history scan: before any real update.
+START_OF_TIME = "0001-01-01 00:00:00"
+
 
 def update_summary(updates: DataFrame) -> DataFrame:
     """Per User_ID: latest event, latest delete and latest non-null upsert value of each attribute."""
@@ -129,9 +132,14 @@ def attribute_history(base: DataFrame, updates: DataFrame, bucket_seconds: int =
     very long change history is still spread over many tasks.
     """
     order_key = F.struct("changed_ts", "update_id")
+    # The starting attributes enter the scan as upserts at a time before every update, so the scan
+    # alone carries them forward (a later delete hides them like any upsert); no join by customer.
+    start_rows = base.select(
+        "User_ID", F.lit(-1).cast("long").alias("update_id"), F.lit("upsert").alias("op"),
+        F.lit(START_OF_TIME).cast("timestamp_ntz").alias("changed_ts"), *ATTRIBUTES, F.lit(True).alias("_start"))
+    events = updates.select("User_ID", "update_id", "op", "changed_ts", *ATTRIBUTES, F.lit(False).alias("_start"))
+    u = start_rows.unionByName(events).withColumn("_bucket", time_bucket("changed_ts", bucket_seconds))
     is_upsert = F.col("op") == "upsert"
-    u = updates.select("User_ID", "update_id", "op", "changed_ts", *ATTRIBUTES).withColumn(
-        "_bucket", time_bucket("changed_ts", bucket_seconds))
     specs = [
         ("_last_delete", F.when(F.col("op") == "delete", order_key), False),
         ("_last_upsert", F.when(is_upsert, order_key), False),
@@ -140,19 +148,16 @@ def attribute_history(base: DataFrame, updates: DataFrame, bucket_seconds: int =
         latest = F.when(is_upsert & F.col(a).isNotNull(), F.struct("changed_ts", "update_id", F.col(a).alias("v")))
         specs += [(f"_upto_{a}", latest, True), (f"_before_{a}", latest, False)]
     u = running_maxima(u, ["User_ID"], "_bucket", [F.col("changed_ts"), F.col("update_id")], specs)
+    u = u.where(~F.col("_start"))
 
-    b = base.select("User_ID", *[F.col(a).alias(f"_b_{a}") for a in ATTRIBUTES], F.lit(True).alias("_in_base"))
-    u = u.join(b, "User_ID", "left").withColumn("_in_base", F.coalesce("_in_base", F.lit(False)))
     seg = F.col("_last_delete")
     changed = F.lit(False)
     for a in ATTRIBUTES:
         for when_, col in (("after", f"_upto_{a}"), ("before", f"_before_{a}")):
             latest = F.col(col)
-            value = (F.when(latest.isNotNull() & _after(latest, seg), latest.getField("v"))
-                     .when(seg.isNull(), F.col(f"_b_{a}")))
-            u = u.withColumn(f"_{when_}_{a}", value)
+            u = u.withColumn(f"_{when_}_{a}", F.when(latest.isNotNull() & _after(latest, seg), latest.getField("v")))
         changed = changed | _null_safe_differs(F.col(f"_after_{a}"), F.col(f"_before_{a}"))
-    present_before = (seg.isNull() & F.col("_in_base")) | (F.col("_last_upsert").isNotNull() & _after(F.col("_last_upsert"), seg))
+    present_before = F.col("_last_upsert").isNotNull() & _after(F.col("_last_upsert"), seg)
     u = u.withColumn("_present_before", present_before)
     u = u.withColumn("_opens", is_upsert & (~F.col("_present_before") | changed))
     u = u.withColumn("_closes", (F.col("op") == "delete") & F.col("_present_before"))
