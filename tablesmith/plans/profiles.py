@@ -129,8 +129,14 @@ def attribute_history(base: DataFrame, updates: DataFrame, bucket_seconds: int =
     upsert value since the customer's last delete (or the starting value before any delete). These
     "latest so far" values come from two-level ordered scans over (customer, day) windows with
     carries from earlier days, and versions are numbered over a global sort, so a customer with a
-    very long change history is still spread over many tasks.
+    very long change history is still spread over many tasks. Customers without updates skip the
+    scan and keep their single open version.
     """
+    changed_ids = updates.select("User_ID").distinct()
+    quiet = base.join(changed_ids, "User_ID", "left_anti").select(
+        "User_ID", F.lit(1).cast("int").alias("version"), *ATTRIBUTES, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current"))
+    base = base.join(changed_ids, "User_ID", "left_semi")
     order_key = F.struct("changed_ts", "update_id")
     # The starting attributes enter the scan as upserts at a time before every update, so the scan
     # alone carries them forward (a later delete hides them like any upsert); no join by customer.
@@ -184,9 +190,10 @@ def attribute_history(base: DataFrame, updates: DataFrame, bucket_seconds: int =
                            [("_next", nxt, False)])
     versions = marks.where("_is_version").withColumn("valid_to", F.col("_next.ts"))
     numbered = group_positions(versions, ["User_ID"], [F.col("_k").asc(), F.col("_id").asc()])
-    return numbered.select(
+    changed = numbered.select(
         "User_ID", F.col("_pos").cast("int").alias("version"), *ATTRIBUTES, "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"))
+    return quiet.select(*changed.columns).unionByName(changed)
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
