@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tablesmith.functions.columns import canonical_channel, micros_between, seconds_between_floor, trim_lower
 from tablesmith.plans.profiles import merge_summary, update_summary
+from tablesmith.session import materialize
 
 LATE_AFTER_SECONDS = 3600
 # A visit exactly 30 minutes after the previous one still belongs to the session; session windows
@@ -120,6 +121,8 @@ def profile_upserts(updates: DataFrame, base: DataFrame, table: str, checkpoint:
     non-null value per attribute), so an update arriving after a later one never overwrites it.
     """
     summary = update_summary(updates)
+    # The starting customers are computed once, not again for every micro-batch.
+    base = materialize(base)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_summary(base, batch).write.mode("overwrite").parquet(table)
