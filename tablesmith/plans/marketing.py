@@ -34,7 +34,7 @@ from tablesmith.plans.marketing_schema import (
     keys_needed,
     table_schema,
 )
-from tablesmith.session import materialize, output_path
+from tablesmith.session import output_path, stage_table
 from tablesmith.sources.csv import csv_sink, reload_csv
 from tablesmith.sources.tables import read_declared, require_columns, table_path
 
@@ -133,10 +133,12 @@ def deals_table(spark: SparkSession, folder: str) -> DataFrame:
 def export_tables(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Build the wide table once from ``raw`` (28 columns plus ``_ordinal``) and write all eight tables.
 
-    The wide table is checkpointed so all eight outputs read one computed copy; every projection is
-    resolved before the first write. Returns the manifest: table, written columns, row count.
+    The wide table is computed once and staged as a columnar table in the shared checkpoint folder,
+    so all eight outputs share one copy of the generated values and each entity table reads only
+    its columns; every projection is resolved before the first write. Returns the manifest: table,
+    written columns, row count.
     """
-    wide = materialize(enrich(raw, seed).select(*WIDE_COLUMNS))
+    wide = stage_table(enrich(raw, seed).select(*WIDE_COLUMNS), "wide-table")
     outputs = {name: wide.select(*cols) for name, cols in TABLE_COLUMNS.items()}
     for name, df in outputs.items():
         if df.columns != TABLE_COLUMNS[name]:
