@@ -195,13 +195,7 @@ def _is_one(c: str):
 
 def age_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
     c = customers(spark, folder)
-    age = F.lit(2015) - F.col("Year_Birth")
-    band = (
-        F.when(F.col("Year_Birth").isNull() | (age > 100) | (age < 18), "invalid")
-        .when(age < 30, "18-29").when(age < 40, "30-39").when(age < 50, "40-49")
-        .when(age < 60, "50-59").when(age < 70, "60-69").otherwise("70+")
-    )
-    return c.groupBy(band.alias("age_band")).agg(
+    return c.groupBy(age_band(F.col("Year_Birth")).alias("age_band")).agg(
         F.count(F.lit(1)).alias("n_customers"),
         F.avg("Income").alias("avg_income"),
         F.avg(_is_one("Response")).alias("response_rate"),
@@ -461,3 +455,48 @@ def _quality_sql() -> str:
 
 
 TABLE_QUALITY_PROFILE_SQL = _quality_sql()
+
+
+# --- conformed customer dimension -----------------------------------------------------------------
+
+def age_band(year_birth, as_of_year: int = 2015):
+    """Age band of a birth year in ``as_of_year``; implausible or missing years are ``invalid``."""
+    age = F.lit(as_of_year) - year_birth
+    return (
+        F.when(year_birth.isNull() | (age > 100) | (age < 18), "invalid")
+        .when(age < 30, "18-29").when(age < 40, "30-39").when(age < 50, "40-49")
+        .when(age < 60, "50-59").when(age < 70, "60-69").otherwise("70+")
+    )
+
+
+def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse customer dimension: one row per customer with its dense surrogate key, the
+    latest extract attributes, the parsed enrolment date, the clean country with name and region
+    from the lookup (null when unknown) and the age band."""
+    c = customers(spark, folder)
+    keys = dense_keys(c, "User_ID", "customer_key")
+    lookup = read_table(spark, folder, "country_codes").select(
+        F.col("code").alias("country_code"), "country_name", "region_name")
+    dim = c.join(keys, "User_ID").withColumn("_code", trim_upper("Country"))
+    dim = join_lookup(dim, lookup, F.col("_code") == F.col("country_code"), "left")
+    return dim.select(
+        "customer_key", "User_ID", "Year_Birth", "Education", "Marital_Status", "Income", "Kidhome", "Teenhome",
+        parse_date("Date_Enroll").alias("enroll_date"), "country_code", "country_name", "region_name",
+        age_band(F.col("Year_Birth")).alias("age_band"),
+    )
+
+
+CUSTOMER_DIMENSION_SQL = _DEDUPED_CTE + """
+SELECT row_number() OVER (ORDER BY c.User_ID) AS customer_key, c.User_ID, c.Year_Birth, c.Education, c.Marital_Status,
+       c.Income, c.Kidhome, c.Teenhome,
+       coalesce(CAST(try_strptime(trim(c.Date_Enroll), '%Y-%m-%d') AS DATE),
+                CASE WHEN regexp_matches(trim(c.Date_Enroll), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$') THEN
+                  CAST(try_strptime(split_part(trim(c.Date_Enroll), '/', 1) || '/' || split_part(trim(c.Date_Enroll), '/', 2)
+                                    || '/20' || split_part(trim(c.Date_Enroll), '/', 3), '%m/%d/%Y') AS DATE) END) AS enroll_date,
+       k.code AS country_code, k.country_name, k.region_name,
+       CASE WHEN c.Year_Birth IS NULL OR 2015 - c.Year_Birth > 100 OR 2015 - c.Year_Birth < 18 THEN 'invalid'
+            WHEN 2015 - c.Year_Birth < 30 THEN '18-29' WHEN 2015 - c.Year_Birth < 40 THEN '30-39'
+            WHEN 2015 - c.Year_Birth < 50 THEN '40-49' WHEN 2015 - c.Year_Birth < 60 THEN '50-59'
+            WHEN 2015 - c.Year_Birth < 70 THEN '60-69' ELSE '70+' END AS age_band
+FROM customers c LEFT JOIN country_codes k ON k.code = upper(trim(c.Country))
+"""

@@ -26,6 +26,7 @@ CASES = {
     "referential_orphans": (customers.referential_orphans, customers.REFERENTIAL_ORPHANS_SQL),
     "table_quality_profile": (customers.table_quality_profile, customers.TABLE_QUALITY_PROFILE_SQL),
     "customer_360": (customers.customer_360, customers.CUSTOMER_360_SQL),
+    "customer_dimension": (customers.customer_dimension, customers.CUSTOMER_DIMENSION_SQL),
     "preview_rows": (sales.preview_rows, sales.PREVIEW_ROWS_SQL),
     "customer_purchase_summary": (sales.customer_purchase_summary, sales.CUSTOMER_PURCHASE_SUMMARY_SQL),
     "daily_sales_by_category": (sales.daily_sales_by_category, sales.DAILY_SALES_BY_CATEGORY_SQL),
