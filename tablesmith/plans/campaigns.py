@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.functions.columns import canonical_channel, hours_between
+from tablesmith.functions.columns import canonical_channel, date_key, hours_between
+from tablesmith.operators.numbering import dense_keys
 from tablesmith.operators.ordered import running_max, time_bucket
 from tablesmith.operators.ranking import exact_percentiles
 from tablesmith.plans.sales import events
 from tablesmith.plans.visits import CHANNEL_SQL, visits
+from tablesmith.session import output_path
 from tablesmith.sources.tables import read_table
 
 ATTRIBUTION_WINDOW_DAYS = 7
@@ -166,3 +168,43 @@ t AS (SELECT p.event_id, p.amount,
       FROM p)
 SELECT coalesce(ch, 'direct') AS channel, count(*) AS n_purchases, sum(amount) AS amount FROM t GROUP BY 1
 """
+
+
+def contact_facts(contacts: DataFrame, customer_keys: DataFrame) -> DataFrame:
+    """One fact row per campaign contact with date keys, the customer's surrogate key (null for ids
+    without a customer), response latency and whether it re-sends an earlier offer of the same
+    campaign to the same customer. The first contact of each pair comes from an aggregate, not a
+    window over the pair."""
+    first = contacts.groupBy("User_ID", "campaign_no").agg(F.min(F.struct("sent_ts", "contact_id")).alias("_first"))
+    tagged = contacts.join(first, ["User_ID", "campaign_no"]).join(customer_keys, "User_ID", "left")
+    return tagged.select(
+        "contact_id", "customer_key", "User_ID", F.col("campaign_no").cast("int"),
+        date_key("sent_ts").alias("sent_date_key"),
+        F.when(F.col("responded_ts").isNotNull(), date_key("responded_ts")).alias("responded_date_key"),
+        "channel", "accepted",
+        F.when(F.col("responded_ts").isNotNull(), hours_between("sent_ts", "responded_ts")).alias("response_hours"),
+        (F.col("contact_id") != F.col("_first.contact_id")).alias("is_resend"),
+    )
+
+
+def campaign_contact_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the campaign contact fact table of the warehouse and return it."""
+    keys = dense_keys(read_table(spark, folder, "marketing_raw"), "User_ID", "customer_key")
+    out = contact_facts(read_table(spark, folder, "campaign_contacts"), keys)
+    path = output_path(spark, folder, "warehouse", "campaign_contact_fact")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+CAMPAIGN_CONTACT_FACT_SQL = """
+WITH k AS (SELECT User_ID, row_number() OVER (ORDER BY User_ID) AS customer_key
+           FROM (SELECT DISTINCT User_ID FROM marketing_raw WHERE User_ID IS NOT NULL)),
+f AS (SELECT User_ID, campaign_no, arg_min(contact_id, (sent_ts, contact_id)) AS first_id FROM campaign_contacts GROUP BY 1, 2)
+SELECT c.contact_id, k.customer_key, c.User_ID, c.campaign_no,
+       CAST(strftime(c.sent_ts, '%Y%m%d') AS INTEGER) AS sent_date_key,
+       CAST(strftime(c.responded_ts, '%Y%m%d') AS INTEGER) AS responded_date_key,
+       c.channel, c.accepted,
+       (epoch_us(c.responded_ts) - epoch_us(c.sent_ts)) / 3600000000.0 AS response_hours,
+       c.contact_id <> f.first_id AS is_resend
+FROM campaign_contacts c JOIN f USING (User_ID, campaign_no) LEFT JOIN k USING (User_ID)
+"""
