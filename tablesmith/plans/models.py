@@ -101,7 +101,7 @@ def kmeans_customer_segments(spark: SparkSession, folder: str, k: int = 4, seed:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=counts + spend, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
+        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20, tol=1e-4),
     ])
     model = pipeline.fit(feats)
     model.write().overwrite().save(output_path(spark, folder, "models", "customer_segments"))
