@@ -94,7 +94,7 @@ def build_table(spark: SparkSession, folder: str, table: str, seed: int = DEFAUL
 def _write_and_reload(spark: SparkSession, folder: str, df: DataFrame, table: str) -> DataFrame:
     path = output_path(spark, folder, "warehouse", table)
     csv_sink(df, path)
-    return reload_csv(spark, path, table_schema(table))
+    return reload_csv(spark, path, table_schema(table), multi_line=True)
 
 
 def marketing_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,8 +151,13 @@ def export_tables(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int =
 
 
 def reload_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """Read the eight written tables back with their declared schemas."""
-    return {name: reload_csv(spark, f"{out_dir.rstrip('/')}/{name}", table_schema(name)) for name in TABLE_COLUMNS}
+    """Read the eight written tables back with their declared schemas.
+
+    Files are read whole (``multiLine``) so quoted line breaks inside text survive; each written
+    part file is still its own task.
+    """
+    return {name: reload_csv(spark, f"{out_dir.rstrip('/')}/{name}", table_schema(name), multi_line=True)
+            for name in TABLE_COLUMNS}
 
 
 def split_export(spark: SparkSession, folder: str) -> DataFrame:

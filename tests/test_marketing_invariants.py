@@ -69,3 +69,16 @@ def test_declared_read_rejects_missing_columns(spark, sf001, tmp_path):
     spark.read.parquet(table_path(sf001, "marketing_raw")).drop("Complain").write.parquet(path)
     with pytest.raises(ValueError):
         marketing.read_extract(spark, path)
+
+
+def test_export_round_trip_keeps_odd_text(spark, sf001, tmp_path):
+    raw = marketing.read_extract(spark, table_path(sf001, "marketing_raw"))
+    # Made-up odd text for the test: a line break, quotes, a comma, outer spaces and an empty string.
+    odd_text = F.when(F.col("_ordinal") == 1, F.lit('line\nbreak "q", x')).when(F.col("_ordinal") == 2, F.lit("  pad  ")) \
+        .when(F.col("_ordinal") == 3, F.lit("")).otherwise(F.col("Education"))
+    raw = raw.withColumn("Education", odd_text)
+    out = str(tmp_path / "wh")
+    marketing.export_tables(spark, raw, out)
+    back = marketing.reload_tables(spark, out)
+    expected = sorted(tuple(r) for r in marketing.enrich(raw).select(*WIDE_COLUMNS).collect())
+    assert sorted(tuple(r) for r in back["Marketing_Dataset_Full"].collect()) == expected
