@@ -4,8 +4,11 @@ Every job reads a stream (any micro-batch size), keeps its progress and state in
 folder, and writes its table so that a stop and restart neither loses nor repeats rows:
 
 * append tables use the file sink, which commits each batch exactly once through its log;
-* stateful tables use complete-mode aggregates written from ``foreachBatch`` by overwriting, so a
-  replayed batch rewrites the same content;
+* keyed running aggregates (hourly sales, customer spend) use update mode: each batch appends only
+  the keys it changed into its own ``_batch`` partition, and :func:`read_latest` takes the newest
+  row per key, so a batch writes what changed rather than the whole state;
+* results whose keys can disappear (merged sessions, the profile merge, campaign counts) use
+  complete-mode aggregates written from ``foreachBatch`` by overwriting;
 * the late-event diversion writes each batch into its own ``batch_id`` partition with dynamic
   partition overwrite, so a replay replaces that batch's files instead of adding to them.
 
@@ -51,6 +54,22 @@ def _overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _append_changes(path: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
+
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current rows of a table written by an update-mode job: the newest batch's row per key."""
+    t = spark.read.parquet(path)
+    values = [c for c in t.columns if c not in keys and c != "_batch"]
+    latest = t.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
 def land_purchase_events(events: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each new event_id once to the event table, all columns unchanged."""
     unique = events.dropDuplicates(["event_id"])
@@ -63,7 +82,7 @@ def hourly_sales(events: DataFrame, table: str, checkpoint: str, available_now:
     agg = unique.groupBy(F.window("event_ts", "1 hour"), "channel").agg(
         F.count(F.lit(1)).alias("n_events"), F.sum("amount").alias("net_amount"))
     out = agg.select(F.col("window.start").alias("window_start"), "channel", "n_events", "net_amount")
-    return _start(out.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table)), checkpoint, available_now)
+    return _start(out.writeStream.outputMode("update").foreachBatch(_append_changes(table)), checkpoint, available_now)
 
 
 def divert_late_events(events: DataFrame, main_table: str, late_table: str, checkpoint: str,
@@ -91,7 +110,7 @@ def customer_spend_state(events: DataFrame, table: str, checkpoint: str, availab
     unique = events.dropDuplicates(["event_id"])
     agg = unique.groupBy("User_ID").agg(
         F.count(F.lit(1)).alias("n_events"), F.sum("amount").alias("net_amount"), F.max("event_ts").alias("last_event_ts"))
-    return _start(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table)), checkpoint, available_now)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(_append_changes(table)), checkpoint, available_now)
 
 
 def visit_sessions(visits: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
