@@ -60,3 +60,9 @@ def test_segments_are_nearest_centres(spark, sf001):
     for r in scaled.collect():
         d = ((centres - np.array(r["f"])) ** 2).sum(axis=1)
         assert seg[r["User_ID"]] == int(np.argmin(d))
+
+
+def test_propensity_scores_are_reproducible(spark, sf001):
+    first = sorted(tuple(r) for r in models.response_propensity_model(spark, sf001).collect())
+    second = sorted(tuple(r) for r in models.response_propensity_model(spark, sf001).collect())
+    assert first == second

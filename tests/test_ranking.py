@@ -87,3 +87,19 @@ def test_positions_without_groups(spark):
     df = spark.createDataFrame([(v,) for v in [5, 3, 9, 1]], "v bigint")
     rows = sorted((r["v"], r["_pos"], r["_gsize"]) for r in group_positions(df, [], [F.col("v")]).collect())
     assert rows == [(1, 1, 4), (3, 2, 4), (5, 3, 4), (9, 4, 4)]
+
+
+def test_stratified_sample_sizes_and_seeds(spark):
+    from tablesmith.plans.customers import stratified_sample
+
+    # Made-up strata: one holding most rows, one tiny, one with a size that rounds half up.
+    rows = [("big", i) for i in range(1, 501)] + [("tiny", 1000 + i) for i in range(3)] + [("half", 2000 + i) for i in range(15)]
+    df = spark.createDataFrame(rows, "stratum string, User_ID bigint")
+    a = stratified_sample(df, "stratum", "User_ID", seed=42).collect()
+    b = stratified_sample(df, "stratum", "User_ID", seed=42).collect()
+    c = stratified_sample(df, "stratum", "User_ID", seed=7).collect()
+    sizes = {s: sum(1 for r in a if r["stratum"] == s) for s in ("big", "tiny", "half")}
+    assert sizes == {"big": 50, "tiny": 1, "half": 2}
+    assert sorted(r["User_ID"] for r in a) == sorted(r["User_ID"] for r in b)
+    assert sorted(r["User_ID"] for r in a) != sorted(r["User_ID"] for r in c)
+    assert len({r["User_ID"] for r in a}) == len(a)
