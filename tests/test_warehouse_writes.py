@@ -21,3 +21,16 @@ def test_fact_months_replace_only_loaded_months(spark, sf001, tmp_path):
     table = spark.read.parquet(path)
     assert table.count() == total
     assert table.select("event_id").distinct().count() == total
+
+
+def test_validation_splits_every_row(spark, odd):
+    from tablesmith.plans import customers
+    from tablesmith.session import output_path
+
+    reasons = customers.validate_marketing_raw(spark, odd)
+    clean = spark.read.parquet(output_path(spark, odd, "validated", "marketing_clean"))
+    quarantine = spark.read.parquet(output_path(spark, odd, "validated", "marketing_quarantine"))
+    total = spark.read.parquet(f"{odd}/marketing_raw.parquet").count()
+    assert clean.count() + quarantine.count() == total
+    assert quarantine.where(F.size("reasons") == 0).count() == 0
+    assert reasons.select("row_ordinal").distinct().count() == quarantine.count()
