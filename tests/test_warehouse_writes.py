@@ -34,3 +34,17 @@ def test_validation_splits_every_row(spark, odd):
     assert clean.count() + quarantine.count() == total
     assert quarantine.where(F.size("reasons") == 0).count() == 0
     assert reasons.select("row_ordinal").distinct().count() == quarantine.count()
+
+
+def test_ingest_accounts_for_every_data_line(spark, odd):
+    from tablesmith.plans import ingest
+    from tablesmith.session import output_path
+
+    parsed = ingest.csv_extract_ingest(spark, odd).count()
+    quarantine = spark.read.parquet(output_path(spark, odd, "ingest", "extract_quarantine"))
+    lines = spark.read.parquet(f"{odd}/extract_lines.parquet")
+    data_lines = lines.where((F.col("line_no") > 1) & (F.trim("line") != "")).count()
+    assert parsed + quarantine.count() == data_lines
+    assert quarantine.where(F.col("reason").isNull()).count() == 0
+    assert set(r[0] for r in quarantine.select("reason").distinct().collect()) <= {
+        "missing_column", "wrong_field_count", "bad_number"}
