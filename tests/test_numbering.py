@@ -63,3 +63,12 @@ def test_file_ordinal_single_file(spark, tmp_path):
     spark.createDataFrame([(i,) for i in range(7)], "v int").coalesce(1).write.parquet(base)
     rows = file_ordinal(spark.read.parquet(base), "ord").collect()
     assert sorted((r["ord"], r["v"]) for r in rows) == [(i + 1, i) for i in range(7)]
+
+
+def test_dense_keys_ignore_partitioning(spark):
+    # Made-up sparse ids with repeats and a null.
+    ids = [(i * 37 % 1009,) for i in range(3000)] + [(None,)]
+    df = spark.createDataFrame(ids, "User_ID bigint")
+    runs = [sorted(tuple(r) for r in dense_keys(df.repartition(p), "User_ID", "k").collect()) for p in (1, 4, 9)]
+    assert runs[0] == runs[1] == runs[2]
+    assert [k for _, k in runs[0]] == list(range(1, len(runs[0]) + 1))
