@@ -31,7 +31,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 OPEN_WINDOWS = 256
 MERGED_PARTITIONS = 16
 _CACHED_CHUNKS = 1_000_000
-_CHARACTERS_AT_ONCE = 4_000_000
+_ENCODED_AT_ONCE = 20_000
+_CHARACTERS_AT_ONCE = 2_000_000
 _PIECE = "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.list_(pa.int32())), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
@@ -65,9 +66,11 @@ class ChunkEncoder(dict):
         return at
 
     def _learn(self) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
+        encoded = []
+        for at in range(0, len(self.new), _ENCODED_AT_ONCE):
+            encoded += [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(self.new[at : at + _ENCODED_AT_ONCE], add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(lengths.sum()))
+        flat = np.concatenate(encoded)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.ids, self.lengths, self.new = np.concatenate([self.ids, flat]), np.concatenate([self.lengths, lengths]), []
 
