@@ -1,14 +1,16 @@
 """Near-duplicate documents by MinHash signatures and a multi-index Hamming join.
 
-A document's set holds its distinct five-word shingles. Its signature keeps one 32-bit minimum for
-each of 64 hash functions; two signatures differ in a slot with the probability that the sets differ.
-The first slots are split into chunks. If two signatures differ in few of them, some chunk differs in
-at most one slot, so every chunk is indexed under each way of leaving one slot out: all pairs within
-the distance share a key. Links are confirmed on the full sets.
+A document's set holds its distinct five-word shingles. Its signature keeps a 32-bit minimum for each of
+24 hash functions; two signatures differ in a slot about as often as the sets differ. The slots are split
+into chunks. If two signatures differ in few of them, some chunk differs in at most one slot, so every
+chunk is indexed under each way of leaving one slot out: all pairs within the distance share a key.
+Links are confirmed on the full sets.
 
 Keys may be shared by very many documents, so pairs are not listed for a key. First all documents of
-a key are compared with the least one; where the confirmed links leave several groups in a key, only
-pairs across groups whose whole signatures are close remain to be compared.
+a key are compared with the least one. Where the confirmed links leave several groups in a key, each
+document outside the largest is compared with the most similar one of another group. Only then are all
+pairs compared that still lie in different groups and may be similar enough. Similarity within a
+key is bounded from above by sets of 16-bit hashes, so no link is lost there.
 """
 
 from __future__ import annotations
@@ -30,11 +32,8 @@ from tablesmith.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-SLOTS = 64
 # Eight chunks of three slots: signatures that differ in up to 15 of these 24 share a key.
 CHUNKS, CHUNK_SLOTS = 8, 3
-# Least equal slots of 64 for a pair at the similarity limit: 48 expected, less 4.6 standard deviations.
-LEAST_EQUAL = 32
 # Members of a key that are compared with each other in one task at most.
 _COMPARED_AT_ONCE = 2_000
 _BYTES_AT_ONCE = 4_000_000
@@ -75,7 +74,7 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> list[np.ndarr
     return sets
 
 
-def signatures(sets: list[np.ndarray], slots: int = SLOTS, seed: int = 1) -> np.ndarray:
+def signatures(sets: list[np.ndarray], slots: int = CHUNKS * CHUNK_SLOTS, seed: int = 1) -> np.ndarray:
     """One row of ``slots`` 32-bit minima for each set; none of the sets may be empty."""
     flat = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
@@ -154,25 +153,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set").mapInArrow(confirm, "a long, b long")
 
 
-def _across_groups(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups within a (key, part) whose signatures are close.
+def _bounds(one: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Upper bounds of the similarity of one set with others, all given by 16-bit hashes."""
+    held = np.zeros(1 << 16, np.uint8)
+    held[one] = 1
+    both = np.minimum(np.minimum(np.add.reduceat(held[flat], starts, dtype=np.int64), len(one)), sizes)
+    return both / (len(one) + sizes - both)
 
-    ``members`` has key, part, side, doc, component and signature; in a part with two sides only pairs
-    across the sides count, as every side also meets itself.
+
+def _across_groups(members: DataFrame, nearest: bool, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups within a (key, part) that may be similar enough: all of them, or
+    for each document outside the largest group only the ``nearest``.
+
+    ``members`` has key, part, side, doc, component and low (16-bit hashes of the set); in a part with two
+    sides only pairs across the sides count, as every side also meets itself.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def pairs(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
         docs, components, sides = (np.array([r[i] for r in rows]) for i in (1, 2, 3))
-        signature = np.frombuffer(b"".join(r[4] for r in rows), np.uint32).reshape(len(rows), -1)
-        a, b = [], []
-        for i in range(len(rows) - 1):
-            other = np.flatnonzero((components[i + 1 :] != components[i]) & ((sides[i + 1 :] != sides[i]) | (sides.min() == sides.max()))) + i + 1
-            if len(other):
-                other = other[(signature[other] == signature[i]).sum(axis=1) >= LEAST_EQUAL]
-                a.append(np.maximum(docs[other], docs[i]))
-                b.append(np.minimum(docs[other], docs[i]))
-        return (np.concatenate(a), np.concatenate(b)) if a else (np.empty(0, np.int64),) * 2
+        sets = [np.frombuffer(r[4], np.uint16) for r in rows]
+        sizes, flat = np.array([len(x) for x in sets]), np.concatenate(sets)
+        starts, one_side = np.cumsum(sizes) - sizes, sides.min() == sides.max()
+        groups, counts = np.unique(components, return_counts=True)
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i in np.flatnonzero(components != groups[counts.argmax()]):
+            bound = _bounds(sets[i], flat, starts, sizes)
+            bound[components == components[i]] = 0
+            if not one_side:
+                bound[sides == sides[i]] = 0
+            other = np.flatnonzero(bound >= percent / 100 - 1e-9)
+            if nearest and len(other):
+                other = other[[bound[other].argmax()]]
+            a.append(np.maximum(docs[other], docs[i]))
+            b.append(np.minimum(docs[other], docs[i]))
+        return np.concatenate(a), np.concatenate(b)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[tuple] = []
@@ -188,7 +203,7 @@ def _across_groups(members: DataFrame) -> DataFrame:
         if group:
             yield record_batch(schema, list(pairs(group)))
 
-    dealt = members.select(F.struct("key", "part").alias("at"), "doc", "component", "side", "signature").select(F.xxhash64("at").alias("at"), "doc", "component", "side", "signature")
+    dealt = members.select(F.struct("key", "part").alias("at"), "doc", "component", "side", "low").select(F.xxhash64("at").alias("at"), "doc", "component", "side", "low")
     return dealt.repartition("at").sortWithinPartitions("at").mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -210,28 +225,30 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     members = stage_table(keys.join(shared, "key"), "shared-keys")
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc", pa.int64()), ("shingles", pa.binary())])
+        schema = pa.schema([("doc", pa.int64()), ("shingles", pa.binary()), ("low", pa.binary())])
         for batch in batches:
             texts = utf8(batch.column("text"))
             for a, b in chunks_by_bytes(texts, _BYTES_AT_ONCE):
-                yield record_batch(schema, [batch.column("doc_id").slice(a, b - a), [s.tobytes() for s in shingle_sets(texts[a:b])]])
+                found = shingle_sets(texts[a:b])
+                yield record_batch(schema, [batch.column("doc_id").slice(a, b - a), [s.tobytes() for s in found], [s.astype(np.uint16).tobytes() for s in found]])
 
     involved = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = stage_table(join_lookup(rows, involved, "doc_id", "inner").select("doc_id", "text").mapInArrow(spelled, "doc long, shingles binary"), "shingle-sets")
+    sets = stage_table(join_lookup(rows, involved, "doc_id", "inner").select("doc_id", "text").mapInArrow(spelled, "doc long, shingles binary, low binary"), "shingle-sets")
 
     to_least = members.where("doc != least").select(F.col("doc").alias("a"), F.col("least").alias("b")).distinct()
     links = stage_table(_confirmed(to_least, sets, percent), "links")
-    first = connected_components(links).withColumnRenamed("node", "doc")
-    grouped = members.select("key", "doc", "n").join(first, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    open_keys = grouped.join(split, "key").join(nodes.select("doc", "signature"), "doc")
-    # Keys with many members are compared side by side in parts of bounded size.
-    n_sides = F.ceil(F.col("n") / _COMPARED_AT_ONCE).cast("int")
-    sided = open_keys.withColumn("side", F.pmod(F.xxhash64("doc"), n_sides).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), n_sides - 1)))
-    parts = sided.withColumn("part", F.least("side", "other") * 1_000_000 + F.greatest("side", "other"))
-    more = _confirmed(_across_groups(parts), sets, percent)
-
-    found = connected_components(links.unionAll(more)).select(F.col("node").alias("doc"), "component")
+    for nearest in (True, False):
+        groups = connected_components(links).withColumnRenamed("node", "doc")
+        grouped = members.select("key", "doc", "n").join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+        open_keys = grouped.join(split, "key").join(sets.select("doc", "low"), "doc")
+        # Keys with many members are compared side by side in parts of bounded size.
+        n_sides = F.ceil(F.col("n") / _COMPARED_AT_ONCE).cast("int")
+        sided = open_keys.withColumn("side", F.pmod(F.xxhash64("doc"), n_sides).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), n_sides - 1)))
+        parts = sided.withColumn("part", F.least("side", "other") * 1_000_000 + F.greatest("side", "other"))
+        links = links.unionAll(stage_table(_confirmed(_across_groups(parts, nearest, percent), sets, percent), "links"))
+
+    found = connected_components(links).select(F.col("node").alias("doc"), "component")
     final = nodes.select("digest", "doc").join(found, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component"))
     out = described.select("doc_id", "n_shingles", "digest").join(final, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
