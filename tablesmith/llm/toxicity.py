@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.common import crc_remainder, record_batch
+from tablesmith.llm.common import crc_remainder
 from tablesmith.sources.tables import read_table
 
 # Training rows of each classifier, confirmed toxic and unlabelled, and the number of classifiers.
@@ -118,32 +118,29 @@ def train(documents: DataFrame, labels: DataFrame, held_out_of: int = HELD_OUT_O
     return [(dict(zip(m["words"], m["weights"], strict=True)), m["bias"]) for m in models]
 
 
-def score_documents(documents: DataFrame, models: list[tuple[dict[str, float], float]], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, score`` for every row: the probability (0 to 1) that its whole text is toxic.
+def scorer(models: list[tuple[dict[str, float], float]]):
+    """A function of a text column: the probability (0 to 1) that the whole text is toxic.
 
-    The score depends on the text alone. Null and empty texts get the score of a text without known
-    words; without models every score is 0.
+    Null and empty texts get the score of a text without known words; without models every score is 0.
     """
     weights: dict[str, float] = {}
     for words, _ in models:
         for w, x in words.items():
             weights[w] = weights.get(w, 0.0) + x / len(models)
-    bias = sum(b for _, b in models) / len(models) if models else -math.inf
-    schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
+    bias = sum(b for _, b in models) / len(models) if models else 0.0
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
         known = weights.keys()
-        for batch in batches:
-            sums = [bias + math.fsum(weights[w] for w in text_words(t or "") & known) for t in batch.column("text").to_pylist()]
-            yield record_batch(schema, [batch.column("doc_id"), _sigmoid(np.array(sums)) if models else np.zeros(len(sums))])
+        sums = [bias + math.fsum(weights[w] for w in text_words(t or "") & known) for t in texts]
+        return pd.Series(_sigmoid(np.array(sums, dtype=float)) if models else np.zeros(len(sums)))
 
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(score, "doc_id long, score double")
+    return score
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with the fold that training never saw marked as held out."""
     documents = read_table(spark, folder, "documents")
     models = train(documents, read_table(spark, folder, "labels"))
-    scored = score_documents(documents, models)
+    scored = documents.select("doc_id", scorer(models)("text").alias("score"))
     return scored.select("doc_id", (crc_remainder("doc_id", HELD_OUT_OF) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
