@@ -1,7 +1,8 @@
 """Apply a caller's Python function to each row or to each value of a column.
 
 Built-in expressions are always preferred; these wrappers exist for logic a caller only has in
-Python. Both run as Arrow-batched pandas UDFs, so rows cross into Python in columnar batches.
+Python. Values cross in Arrow batches and reach the function as they are: large integers, arrays and
+nulls included.
 """
 
 from __future__ import annotations
@@ -9,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -25,19 +25,11 @@ def apply_rows(
     """Column of ``fn(row, **kwargs)`` for each row, where ``row`` maps column names to values."""
     cols = list(columns) if columns else list(df.columns)
 
-    def run(batch: pd.DataFrame) -> pd.Series:
-        records = batch.astype(object).where(batch.notna(), None).to_dict("records")
-        return pd.Series([fn(r, **kwargs) for r in records], dtype=object)
-
-    udf = F.pandas_udf(run, return_type)
+    udf = F.udf(lambda row: fn(dict(zip(cols, row, strict=True)), **kwargs), return_type, useArrow=True)
     return udf(F.struct(*[F.col(f"`{c}`") for c in cols]))
 
 
 def apply_values(column: str | Column, fn: Callable[[Any], Any], return_type: DataType | str) -> Column:
     """Column of ``fn(value)`` for each value of ``column`` (nulls are passed as None)."""
-
-    def run(values: pd.Series) -> pd.Series:
-        return pd.Series([fn(None if pd.isna(v) else v) for v in values.astype(object)], dtype=object)
-
-    udf = F.pandas_udf(run, return_type)
+    udf = F.udf(lambda value: fn(value), return_type, useArrow=True)
     return udf(F.col(column) if isinstance(column, str) else column)

@@ -16,7 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import parse_date, trim_lower
@@ -29,6 +29,11 @@ COUNT_COLUMNS = ["NumWebPurchases", "NumCatalogPurchases", "NumStorePurchases",
 FLAGS = ["AcceptedCmp1", "AcceptedCmp2", "AcceptedCmp3", "AcceptedCmp4", "AcceptedCmp5"]
 
 
+def signed_log(amount: Column) -> Column:
+    """Logarithmic scale for amounts of either sign."""
+    return F.signum(amount.cast("double")) * F.log1p(F.abs(amount.cast("double")))
+
+
 def customer_features(c: DataFrame) -> DataFrame:
     """Numeric and categorical model inputs from extract attributes (nulls left for the imputer)."""
     enrolled = parse_date("Date_Enroll")
@@ -36,13 +41,13 @@ def customer_features(c: DataFrame) -> DataFrame:
         "User_ID",
         F.when(F.col("Response") == 1, 1.0).otherwise(0.0).alias("label"),
         F.col("Year_Birth").cast("double").alias("year_birth"),
-        F.when(F.col("Income") <= 600000, F.col("Income")).alias("income"),
+        F.log1p(F.greatest(F.col("Income"), F.lit(0.0))).alias("income"),
         F.datediff(enrolled, F.lit("2012-01-01").cast("date")).cast("double").alias("enrolled_days"),
         F.col("Kidhome").cast("double").alias("kidhome"),
         F.col("Teenhome").cast("double").alias("teenhome"),
         F.col("Recency").cast("double").alias("recency"),
         F.coalesce(F.col("Complain"), F.lit(0)).cast("double").alias("complain"),
-        *[F.log1p(F.greatest(F.col(c), F.lit(0))).alias(c.lower()) for c in SPEND_COLUMNS],
+        *[signed_log(F.col(c)).alias(c.lower()) for c in SPEND_COLUMNS],
         *[F.col(c).cast("double").alias(c.lower()) for c in COUNT_COLUMNS],
         *[F.when(F.col(c) == 1, 1.0).otherwise(0.0).alias(c.lower()) for c in FLAGS],
         F.coalesce(F.nullif(trim_lower("Education"), F.lit("")), F.lit("unknown")).alias("education"),
@@ -94,7 +99,7 @@ def kmeans_customer_segments(spark: SparkSession, folder: str, k: int = 4, seed:
     spend = [f"mnt_{cat}" for cat in CATEGORIES]
     joined = c.join(summary, "User_ID", "left").fillna(0, counts).fillna(0.0, spend)
     feats = joined.select("User_ID", *[F.log1p(F.col(x).cast("double")).alias(x) for x in counts],
-                          *[F.log1p(F.greatest(F.col(x), F.lit(0.0))).alias(x) for x in spend],
+                          *[signed_log(F.col(x)).alias(x) for x in spend],
                           (F.col(spend[0]) + F.col(spend[1]) + F.col(spend[2]) + F.col(spend[3]) + F.col(spend[4])
                            + F.col(spend[5])).alias("total_spend"),
                           (F.col("num_web") + F.col("num_catalog") + F.col("num_store")).alias("n_purchases"))
@@ -170,12 +175,14 @@ def _fit_and_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def daily_net_revenue(e: DataFrame) -> DataFrame:
-    """Net revenue per (category, day) of the six categories, with days without events as zero."""
-    e = e.where(F.col("category").isin(*CATEGORIES))
+    """Net revenue per (category, day) of every category, with days without events as zero."""
+    e = e.where(F.col("category").isNotNull())
     daily = e.groupBy("category", F.to_date("event_ts").alias("day")).agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("net"))
-    span = e.agg(F.min(F.to_date("event_ts")).alias("s"), F.max(F.to_date("event_ts")).alias("t"))
-    grid = span.select(F.explode(F.sequence("s", "t")).alias("day")).withColumn(
-        "category", F.explode(F.array(*[F.lit(c) for c in CATEGORIES])))
+    # One row per category; the whole period is that of all categories together.
+    spans = daily.groupBy("category").agg(F.min("day").alias("s"), F.max("day").alias("t"))
+    period = Window.partitionBy(F.lit(0))
+    spans = spans.select("category", F.min("s").over(period).alias("s"), F.max("t").over(period).alias("t"))
+    grid = spans.select("category", F.explode(F.sequence("s", "t")).alias("day"))
     return grid.join(daily, ["category", "day"], "left").fillna(0.0, ["net"])
 
 

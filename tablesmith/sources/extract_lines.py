@@ -17,24 +17,22 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 from tablesmith.operators.joins import join_lookup
 from tablesmith.session import materialize
 
-# One field after a comma: a quoted field (doubled quotes inside) or plain text. The line gets a
-# leading comma so every match consumes one; matching left to right keeps parsing linear.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after a comma: plain text and quoted parts (with doubled quotes inside) in any order; an
+# unclosed quote runs to the end of the line. The line gets a leading comma so every match consumes one.
+# Nothing is matched twice, so fields of any length parse in linear time.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:""[^"]*+)*+(?:"|$))*+)'
+QUOTED_PART = r'"([^"]*+(?:""[^"]*+)*+)(?:"|$)'
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Tokens that mean "missing" in an extract field.
 NA_TOKENS = ("NA", "")
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, unquoted: surrounding quotes removed and doubled quotes made single."""
+    """The line's fields, with the quotes of quoted parts removed and doubled quotes made single."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
-
-    return F.transform(raw, unquote)
+    return F.transform(raw, lambda f: F.replace(F.regexp_replace(f, QUOTED_PART, "$1"), F.lit('""'), F.lit('"')))
 
 
 def parse_extract_lines(
@@ -49,7 +47,7 @@ def parse_extract_lines(
     bad_number). Blank lines are dropped without quarantine; header lines are not data.
     """
     headers = lines.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("line")).alias("_header"))
-    data = lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
+    data = lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"\S"))
     data = join_lookup(data, headers, "file_name", "left")
     data = data.withColumn("_fields", split_fields(F.col("line")))
 
@@ -77,7 +75,7 @@ def parse_extract_lines(
         if isinstance(dtype, LongType):
             cast = F.when(value.rlike(r"^\s*[+-]?[0-9]+\s*$"), cast)
         elif isinstance(dtype, DoubleType):
-            cast = F.when(~value.rlike(r"(?i)^\s*[+-]?(nan|inf|infinity)\s*$"), cast)
+            cast = F.when(value.rlike(DECIMAL_NUMBER), cast)
         bad_number = bad_number | (value.isNotNull() & cast.isNull())
         typed.append(cast.alias(name))
 
