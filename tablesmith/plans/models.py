@@ -120,7 +120,7 @@ def impute_incomes(c: DataFrame) -> DataFrame:
     """User_ID, Income (missing ones predicted) and income_imputed for customers in extract layout.
 
     A linear model of spend, purchase counts, household and demographics is fitted on the known
-    incomes (outliers above 600,000 left out) and applied to the missing ones.
+    incomes (on a logarithmic scale, so that outliers weigh little) and applied to the missing ones.
     """
     feats = customer_features(c).drop("label")
     inputs = [x for x in NUMERIC_FEATURES if x != "income"]
@@ -131,13 +131,13 @@ def impute_incomes(c: DataFrame) -> DataFrame:
         OneHotEncoder(inputCols=["education_i", "marital_i"], outputCols=["education_v", "marital_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{x}_f" if x in imputed else x for x in inputs] + ["education_v", "marital_v"],
                         outputCol="features", handleInvalid="keep"),
-        LinearRegression(featuresCol="features", labelCol="income", regParam=0.1),
+        LinearRegression(featuresCol="features", labelCol="income", regParam=0.001),
     ])
     model = pipeline.fit(feats.where(F.col("income").isNotNull()))
     predicted = model.transform(feats.where(F.col("income").isNull())).select("User_ID", F.col("prediction").alias("_pred"))
     return c.select("User_ID", "Income").join(predicted, "User_ID", "left").select(
         "User_ID",
-        F.coalesce(F.col("Income"), F.greatest(F.col("_pred"), F.lit(0.0))).alias("Income"),
+        F.coalesce(F.col("Income"), F.greatest(F.expm1("_pred"), F.lit(0.0))).alias("Income"),
         F.col("Income").isNull().alias("income_imputed"),
     )
 
