@@ -41,7 +41,7 @@ def customer_features(c: DataFrame) -> DataFrame:
         "User_ID",
         F.when(F.col("Response") == 1, 1.0).otherwise(0.0).alias("label"),
         F.col("Year_Birth").cast("double").alias("year_birth"),
-        F.log1p(F.greatest(F.col("Income"), F.lit(0.0))).alias("income"),
+        signed_log(F.col("Income")).alias("income"),
         F.datediff(enrolled, F.lit("2012-01-01").cast("date")).cast("double").alias("enrolled_days"),
         F.col("Kidhome").cast("double").alias("kidhome"),
         F.col("Teenhome").cast("double").alias("teenhome"),
