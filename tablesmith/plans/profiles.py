@@ -39,10 +39,13 @@ def update_summary(updates: DataFrame) -> DataFrame:
     return updates.groupBy("User_ID").agg(*aggs)
 
 
-def merge_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
-    """Current customers from the starting attributes and an :func:`update_summary`."""
+def merged_customers(base: DataFrame, summary: DataFrame, how: str = "full_outer") -> DataFrame:
+    """Starting attributes merged with an :func:`update_summary`; ``present`` is false for deleted customers.
+
+    With ``how="right"`` only customers of the summary are returned.
+    """
     b = base.select("User_ID", *[F.col(a).alias(f"_b_{a}") for a in ATTRIBUTES], F.lit(True).alias("_in_base"))
-    j = b.join(summary, "User_ID", "full_outer")
+    j = b.join(summary, "User_ID", how)
     present = F.when(F.col("_last").isNull(), F.coalesce(F.col("_in_base"), F.lit(False))).otherwise(F.col("_last.op") == "upsert")
     cols = []
     for a in ATTRIBUTES:
@@ -53,11 +56,11 @@ def merge_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
         value = F.when(v.isNotNull() & after_delete, v.getField("v")).when(F.col("_last_delete").isNotNull(), F.lit(None)).otherwise(
             F.col(f"_b_{a}"))
         cols.append(value.alias(a))
-    return j.where(present).select("User_ID", *cols, F.col("_last.update_id").alias("last_update_id"))
+    return j.select("User_ID", *cols, F.col("_last.update_id").alias("last_update_id"), present.alias("present"))
 
 
 def apply_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
-    return merge_summary(base, update_summary(updates))
+    return merged_customers(base, update_summary(updates)).where("present").drop("present")
 
 
 APPLY_PROFILE_UPDATES_SQL_TAIL = """

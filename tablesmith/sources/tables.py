@@ -19,6 +19,18 @@ LANDED_TABLES = (
     "country_codes",
 )
 
+# Declared schemas of the tables that are also read as streams.
+STREAM_SCHEMAS = {
+    "purchase_events": "event_id long, User_ID long, event_type string, channel string, category string, quantity int, "
+                       "amount double, is_deal boolean, event_ts timestamp_ntz, ingest_ts timestamp_ntz",
+    "web_visits": "visit_id long, User_ID long, source_channel string, campaign_no int, landing_url string, duration_s int, "
+                  "visit_ts timestamp_ntz, ingest_ts timestamp_ntz",
+    "campaign_contacts": "contact_id long, User_ID long, campaign_no int, channel string, sent_ts timestamp_ntz, "
+                         "responded_ts timestamp_ntz, accepted boolean",
+    "profile_updates": "update_id long, User_ID long, op string, changed_ts timestamp_ntz, Income double, Marital_Status string, "
+                       "Kidhome long, Teenhome long, Country string",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -4,11 +4,8 @@ Every job reads a stream (any micro-batch size), keeps its progress and state in
 folder, and writes its table so that a stop and restart neither loses nor repeats rows:
 
 * append tables use the file sink, which commits each batch exactly once through its log;
-* keyed running aggregates (hourly sales, customer spend) use update mode: each batch appends only
-  the keys it changed into its own ``_batch`` partition, and :func:`read_latest` takes the newest
-  row per key, so a batch writes what changed rather than the whole state;
-* results whose keys can disappear (merged sessions, the profile merge, campaign counts) use
-  complete-mode aggregates written from ``foreachBatch`` by overwriting;
+* keyed tables (hourly sales, customer spend, campaign counts, sessions, customers) are updated in
+  place: a batch rewrites only the hash buckets that hold keys it changed;
 * the late-event diversion writes each batch into its own ``batch_id`` partition with dynamic
   partition overwrite, so a replay replaces that batch's files instead of adding to them.
 
@@ -18,24 +15,31 @@ late; on large feeds use the RocksDB state store provider.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablesmith.functions.columns import canonical_channel, micros_between, seconds_between_floor, trim_lower
-from tablesmith.plans.profiles import merge_summary, update_summary
-from tablesmith.session import materialize
+from tablesmith.functions.columns import micros_between, seconds_between_floor
+from tablesmith.plans import visits as visit_plans
+from tablesmith.plans.profiles import merged_customers, update_summary
+from tablesmith.session import stage_table
+from tablesmith.streaming.keyed_tables import read_rows, replace_rows
 
 LATE_AFTER_SECONDS = 3600
-# A visit exactly 30 minutes after the previous one still belongs to the session; session windows
-# end exclusively, so the gap is 30 minutes plus one microsecond.
-SESSION_GAP = "1800000001 microseconds"
 
+# Columns of the tables that the jobs write.
+LATE_EVENTS = "event_id long, User_ID long, event_ts timestamp_ntz, ingest_ts timestamp_ntz, lag_seconds long, batch_id long"
+HOURLY_SALES = "window_start timestamp_ntz, channel string, n_events long, net_amount double"
+CUSTOMER_SPEND = "User_ID long, n_events long, net_amount double, last_event_ts timestamp_ntz"
+CAMPAIGN_COUNTS = "campaign_no int, n_contacts long, n_responded long, n_accepted long"
+SESSIONS = "User_ID long, session_start timestamp_ntz, session_end timestamp_ntz, n_visits long, first_channel string"
+CUSTOMERS = "User_ID long, Income double, Marital_Status string, Kidhome long, Teenhome long, Country string, last_update_id long"
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
+
+def read_stream(spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A Parquet folder as a stream with a declared schema, oldest files first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", "false").parquet(path))
@@ -47,27 +51,8 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def _append_changes(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
-
-    return write
-
-
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current rows of a table written by an update-mode job: the newest batch's row per key."""
-    t = spark.read.parquet(path)
-    values = [c for c in t.columns if c not in keys and c != "_batch"]
-    latest = t.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+def _update(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: replace_rows(batch, path, keys, batch_id)
 
 
 def land_purchase_events(events: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -78,11 +63,11 @@ def land_purchase_events(events: DataFrame, table: str, checkpoint: str, availab
 
 def hourly_sales(events: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Net sales per (event-time hour, channel); late events update their hour whenever they land."""
-    unique = events.dropDuplicates(["event_id"]).withColumn("category", trim_lower("category"))
+    unique = events.dropDuplicates(["event_id"])
     agg = unique.groupBy(F.window("event_ts", "1 hour"), "channel").agg(
         F.count(F.lit(1)).alias("n_events"), F.sum("amount").alias("net_amount"))
     out = agg.select(F.col("window.start").alias("window_start"), "channel", "n_events", "net_amount")
-    return _start(out.writeStream.outputMode("update").foreachBatch(_append_changes(table)), checkpoint, available_now)
+    return _start(out.writeStream.outputMode("update").foreachBatch(_update(table, ["window_start", "channel"])), checkpoint, available_now)
 
 
 def divert_late_events(events: DataFrame, main_table: str, late_table: str, checkpoint: str,
@@ -110,26 +95,33 @@ def customer_spend_state(events: DataFrame, table: str, checkpoint: str, availab
     unique = events.dropDuplicates(["event_id"])
     agg = unique.groupBy("User_ID").agg(
         F.count(F.lit(1)).alias("n_events"), F.sum("amount").alias("net_amount"), F.max("event_ts").alias("last_event_ts"))
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_append_changes(table)), checkpoint, available_now)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(_update(table, ["User_ID"])), checkpoint, available_now)
+
 
+def visit_sessions(visits: DataFrame, table: str, seen_table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Browsing sessions of identified visitors; late visits merge or extend sessions as they land.
+
+    The visits seen so far are kept in ``seen_table``. A batch builds the sessions of its own visitors
+    again, from all their visits, and leaves those of others alone.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = visit_plans.unique_visits(batch.where(F.col("User_ID").isNotNull())).select(
+            "User_ID", "visit_id", "visit_ts", "source_channel").persist()
+        replace_rows(known, seen_table, ["User_ID", "visit_id"], batch_id, bucket_by=["User_ID"])
+        seen = read_rows(known.sparkSession, seen_table, known.schema)
+        visitors = known.select("User_ID").distinct()
+        replace_rows(visit_plans.visit_sessions(seen.join(visitors, "User_ID", "left_semi")), table, ["User_ID"], batch_id)
+        known.unpersist()
 
-def visit_sessions(visits: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Browsing sessions of identified visitors; out-of-order visits merge or split sessions as they land."""
-    known = visits.dropDuplicates(["visit_id"]).where(F.col("User_ID").isNotNull()).withColumn(
-        "_channel", canonical_channel("source_channel"))
-    agg = known.groupBy("User_ID", F.session_window("visit_ts", SESSION_GAP)).agg(
-        F.min("visit_ts").alias("session_start"), F.max("visit_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_visits"), F.min(F.struct("visit_ts", "visit_id", "_channel")).alias("_first"))
-    out = agg.select("User_ID", "session_start", "session_end", "n_visits", F.col("_first._channel").alias("first_channel"))
-    return _start(out.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table)), checkpoint, available_now)
+    return _start(visits.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def campaign_response_counts(contacts: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running contacts, responses and acceptances per campaign."""
-    agg = contacts.groupBy("campaign_no").agg(
+    agg = contacts.groupBy(F.col("campaign_no").cast("int").alias("campaign_no")).agg(
         F.count(F.lit(1)).alias("n_contacts"), F.count("responded_ts").alias("n_responded"),
         F.sum(F.when(F.col("accepted"), 1).otherwise(0)).cast("long").alias("n_accepted"))
-    return _start(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table)), checkpoint, available_now)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(_update(table, ["campaign_no"])), checkpoint, available_now)
 
 
 def profile_upserts(updates: DataFrame, base: DataFrame, table: str, checkpoint: str,
@@ -141,9 +133,10 @@ def profile_upserts(updates: DataFrame, base: DataFrame, table: str, checkpoint:
     """
     summary = update_summary(updates)
     # The starting customers are computed once, not again for every micro-batch.
-    base = materialize(base)
+    base = stage_table(base, "starting-customers")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_summary(base, batch).write.mode("overwrite").parquet(table)
+        merged = merged_customers(base, batch, "right" if batch_id else "full_outer")
+        replace_rows(merged, table, ["User_ID"], batch_id, live="present")
 
-    return _start(summary.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+    return _start(summary.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)

@@ -1,0 +1,65 @@
+"""Tables that streaming jobs update in place, a few hash buckets at a time.
+
+Rows lie in folders by a hash of their key. A batch rewrites only the buckets that hold keys it
+changed; the old files of a bucket are replaced when the new ones are complete. Writing a batch twice
+leaves the table as writing it once does, so a batch repeated after a failure does no harm.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+
+BUCKETS = 64
+_MARKS = [StructField("_live", BooleanType()), StructField("_bucket", IntegerType())]
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields, *_MARKS])).parquet(path)
+
+
+def read_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Current rows of a table written by :func:`replace_rows`."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return _stored(spark, path, schema).where("_live").select(*schema.fieldNames())
+
+
+def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys that may be null."""
+    right = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    condition = F.lit(True)
+    for k in keys:
+        condition = condition & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    return left.join(right, condition, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def replace_rows(
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    batch_id: int,
+    bucket_by: Sequence[str] | None = None,
+    live: str | None = None,
+) -> None:
+    """Put ``rows`` in the place of all stored rows with the same ``keys``; batch 0 starts the table anew.
+
+    ``bucket_by`` (the keys by default) must be among ``keys``. The boolean column ``live`` is false for
+    keys without a row from now on: they stay as marked rows, so that their bucket is rewritten even when
+    nothing else is left in it.
+    """
+    out = rows.withColumnRenamed(live, "_live") if live else rows.withColumn("_live", F.lit(True))
+    schema = StructType([f for f in out.schema.fields if f.name != "_live"])
+    out = out.withColumn("_bucket", F.pmod(F.xxhash64(*(bucket_by or keys)), F.lit(BUCKETS)).cast("int")).persist()
+    kept = out
+    if batch_id:
+        touched = [r[0] for r in out.select("_bucket").distinct().collect()]  # at most BUCKETS numbers
+        stored = _stored(rows.sparkSession, path, schema).where(F.col("_bucket").isin(touched))
+        kept = _match(stored, out.select(*keys).distinct(), keys, "left_anti").unionByName(out)
+    # Rebalancing gives a bucket few files, and a very large bucket several tasks.
+    (kept.hint("rebalance", "_bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if batch_id else "static").partitionBy("_bucket").parquet(path))
+    out.unpersist()
