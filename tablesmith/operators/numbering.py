@@ -46,6 +46,14 @@ def file_ordinal(df: DataFrame, name: str = "_ordinal") -> DataFrame:
     return out.withColumn(name, F.col("_offset") + F.col("_row") + 1).drop("_file", "_row", "_offset")
 
 
+def line_ordinal(df: DataFrame, file: str, line: str, name: str = "_ordinal") -> DataFrame:
+    """Number rows 1..N by file name and line, where lines count up by one within a file from any start."""
+    files = df.groupBy(file).agg(F.count(F.lit(1)).alias("_n"), F.min(line).alias("_first"))
+    offsets = _running_offsets(files, [file], "_n")
+    out = df.join(broadcast_if_bounded(offsets, files.count()), file)
+    return out.withColumn(name, F.col("_offset") + F.col(line) - F.col("_first") + 1).drop(file, line, "_offset", "_first")
+
+
 def global_row_number(df: DataFrame, order: Sequence[str | Column], name: str = "_rn") -> DataFrame:
     """Number rows 1..N by ``order`` (which should be a total order) without a single-task window.
 

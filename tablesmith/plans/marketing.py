@@ -12,17 +12,20 @@ same codes, keys and dates, and an entity query needs to compute only the keys i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tablesmith.functions.columns import CHANNELS, cast_flag, classify_prefix, format_code, parse_date
 from tablesmith.functions.draws import DEFAULT_SEED, random_choice, random_date
-from tablesmith.operators.numbering import file_ordinal, permutation_keys
+from tablesmith.operators.numbering import file_ordinal, line_ordinal, permutation_keys
+from tablesmith.operators.profile import head_rows, profile_columns
 from tablesmith.plans.marketing_schema import (
     CLICK_DATE_RANGE,
     COMPLAINT_LABELS,
     COMPLAINT_LETTERS,
+    ENTITY_KEYS,
+    ENTITY_TABLES,
     FLAG_COLUMNS,
     PERMUTATION_KEYS,
     RAW_COLUMNS,
@@ -31,11 +34,13 @@ from tablesmith.plans.marketing_schema import (
     TABLE_COLUMNS,
     WIDE_COLUMNS,
     WIDE_TABLE,
+    WIDE_TABLE_SQL,
+    WIDE_TYPES,
     keys_needed,
     table_schema,
 )
 from tablesmith.session import output_path, stage_table
-from tablesmith.sources.csv import csv_sink, reload_csv
+from tablesmith.sources.csv import csv_files_scan, csv_sink, reload_csv
 from tablesmith.sources.tables import read_declared, require_columns, table_path
 
 ORDINAL = "_ordinal"
@@ -150,6 +155,16 @@ def export_tables(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int =
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
+def export_csv_files(spark: SparkSession, path: str, out_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run the extract job on headered CSV files and return the manifest of written tables.
+
+    Every file may have its own column order; empty and ``NA`` fields are missing values. The rows are
+    numbered by file name and line, so they get the values that the same rows in a table would get.
+    """
+    staged = stage_table(csv_files_scan(spark, path, RAW_SCHEMA), "csv-extract")
+    return export_tables(spark, line_ordinal(staged, "_file", "_line", ORDINAL), out_dir, seed)
+
+
 def reload_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """Read the eight written tables back with their declared schemas.
 
@@ -168,8 +183,6 @@ def split_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def reload_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Export, reload every table with its declared types and profile each column."""
-    from tablesmith.operators.profile import profile_columns
-
     split_export(spark, folder)
     tables = reload_tables(spark, output_path(spark, folder, "warehouse"))
     profiles = [profile_columns(df, name) for name, df in tables.items()]
@@ -179,54 +192,74 @@ def reload_profile(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def rejoin_entities(tables: dict[str, DataFrame]) -> DataFrame:
-    """Join the seven entity tables back into wide rows on their shared keys.
+def written_table_previews(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Export, reload, and show what each written table holds of the extract's first ``n`` rows.
 
-    Purchases, consumption and deals link by ``Purchase_ID``; campaign response and survey approach
-    by ``Response_ID``. Customer, complaint, purchase and response rows link to each other only by
-    ``User_ID``, which repeats when the extract holds a customer more than once; such rows are
-    paired by their order inside the customer (customer columns, complaint number, purchase key,
-    response key) so that each source row yields exactly one rejoined row.
+    Complaint codes end in the row's position. The other tables are searched by the keys that the wide
+    table gives these rows; a customer row, which has no key of its own, by all its values.
     """
-    purchase_chain = (
-        tables["Purchases"]
-        .join(tables["Product_Consumption"].drop("User_ID"), "Purchase_ID")
-        .join(tables["Deals"].drop("User_ID"), "Purchase_ID")
-    )
-    response_chain = tables["Campaign_Response"].join(tables["Survey_Approach"], "Response_ID")
-    complain = tables["Complain"].withColumn("_code_no", F.regexp_extract("Complain_Code", "([0-9]+)$", 1).cast("long"))
-
-    def occurrence(df: DataFrame, *order: str) -> DataFrame:
-        w = Window.partitionBy("User_ID").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        return df.withColumn("_occ", F.row_number().over(w))
-
-    customer = tables["Customer"]
-    joined = (
-        occurrence(customer, *customer.columns)
-        .join(occurrence(complain, "_code_no"), ["User_ID", "_occ"])
-        .join(occurrence(purchase_chain, "Purchase_ID"), ["User_ID", "_occ"])
-        .join(occurrence(response_chain, "Response_ID"), ["User_ID", "_occ"])
-    )
-    return joined.select(*WIDE_COLUMNS)
-
-
-def multiset_difference_counts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows of ``left`` missing from ``right`` and extra in ``right``, counted as multisets."""
-    def fingerprinted(df: DataFrame, name: str) -> DataFrame:
-        fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
-        return df.groupBy(fp.alias("_fp")).agg(F.count(F.lit(1)).alias(name))
-
-    both = fingerprinted(left, "_l").join(fingerprinted(right, "_r"), "_fp", "full_outer").fillna(0, ["_l", "_r"])
-    return both.agg(
-        F.sum("_l").cast("long").alias("wide_rows"),
-        F.sum("_r").cast("long").alias("rejoined_rows"),
-        F.sum(F.greatest(F.col("_l") - F.col("_r"), F.lit(0))).cast("long").alias("missing_rows"),
-        F.sum(F.greatest(F.col("_r") - F.col("_l"), F.lit(0))).cast("long").alias("extra_rows"),
-    ).fillna(0)
+    split_export(spark, folder)
+    tables = reload_tables(spark, output_path(spark, folder, "warehouse"))
+    position = F.regexp_extract("Complain_Code", "([0-9]+)$", 1).cast("long")
+    first = head_rows(tables[WIDE_TABLE].withColumn("row_position", position).where(F.col("row_position") <= n), ["row_position"], n)
+    first = first.withColumn("row_position", F.col("row_position").cast("int"))
+    out = first.withColumn("table_name", F.lit(WIDE_TABLE))
+    for name, columns in ENTITY_TABLES.items():
+        by = [ENTITY_KEYS[name]] if name in ENTITY_KEYS else columns
+        wanted = first.select("row_position", F.struct(*by).alias("_by"))
+        held = tables[name].withColumn("_by", F.struct(*by)).join(F.broadcast(wanted), "_by").drop("_by").distinct()
+        out = out.unionByName(held.withColumn("table_name", F.lit(name)), allowMissingColumns=True)
+    return out.select("table_name", "row_position", *WIDE_COLUMNS)
+
+
+def _previews_sql() -> str:
+    parts = []
+    for name, held in TABLE_COLUMNS.items():
+        columns = ", ".join(c if c in held else f"CAST(NULL AS {WIDE_TYPES[c].simpleString()}) AS {c}" for c in WIDE_COLUMNS)
+        parts.append(f"SELECT '{name}' AS table_name, row_position, {columns} FROM first")
+    position = "CAST(regexp_extract(Complain_Code, '([0-9]+)$', 1) AS INTEGER)"
+    return (f"WITH first AS (SELECT *, {position} AS row_position FROM ({WIDE_TABLE_SQL}) WHERE {position} <= 5)\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+WRITTEN_TABLE_PREVIEWS_SQL = _previews_sql()
+
+
+def compare_rejoined(tables: dict[str, DataFrame]) -> DataFrame:
+    """Put the seven entity tables together again and count how the rows differ from the wide table's.
+
+    Six tables join on their own keys, which the wide table holds too; columns that several tables hold
+    must agree. Customer rows have only ``User_ID``, which may repeat. Within it they are placed so that as
+    many rows as possible come out right, which takes counts of equal customer rows only.
+    """
+    wide = tables[WIDE_TABLE]
+    rows = wide.withColumns({"_user": F.col("User_ID"), "_right": F.lit(True)})
+    for name, key in ENTITY_KEYS.items():
+        columns = ENTITY_TABLES[name]
+        part = tables[name].select(F.col(key).alias("_key"), F.struct(*columns).alias("_part"))
+        user = F.coalesce("_user", "_part.User_ID") if "User_ID" in columns else F.col("_user")
+        agrees = F.coalesce("_right", F.lit(False)) & F.struct(*columns).eqNullSafe(F.col("_part"))
+        rows = rows.join(part, F.col(key) == F.col("_key"), "full_outer").withColumns({"_right": agrees, "_user": user}).drop("_key", "_part")
+    customer = F.struct(*ENTITY_TABLES["Customer"]).alias("_customer")
+    places = rows.groupBy("_user", customer).agg(F.count(F.lit(1)).alias("_places"), F.sum(F.col("_right").cast("long")).alias("_right"))
+    held = tables["Customer"].groupBy(F.col("User_ID").alias("_user"), customer).agg(F.count(F.lit(1)).alias("_held"))
+    both = places.join(held, places["_user"].eqNullSafe(held["_user"]) & (places["_customer"] == held["_customer"]), "full_outer").select(
+        F.coalesce(places["_user"], held["_user"]).alias("_user"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("_places", "_right", "_held")])
+    users = both.groupBy("_user").agg(
+        F.greatest(F.sum("_places"), F.sum("_held")).alias("_rows"), F.sum(F.least("_right", "_held")).alias("_equal"))
+    n, equal = F.lit(wide.count()).cast("long"), F.coalesce(F.sum("_equal"), F.lit(0))
+    rejoined = F.coalesce(F.sum("_rows"), F.lit(0))
+    return users.agg(n.alias("wide_rows"), rejoined.alias("rejoined_rows"), (n - equal).alias("missing_rows"), (rejoined - equal).alias("extra_rows"))
 
 
 def entity_rejoin_check(spark: SparkSession, folder: str) -> DataFrame:
     """Export, reload, rejoin the seven entity tables and compare with the wide table."""
     split_export(spark, folder)
-    tables = reload_tables(spark, output_path(spark, folder, "warehouse"))
-    return multiset_difference_counts(tables[WIDE_TABLE], rejoin_entities(tables))
+    return compare_rejoined(reload_tables(spark, output_path(spark, folder, "warehouse")))
+
+
+ENTITY_REJOIN_CHECK_SQL = """
+SELECT count(*) AS wide_rows, count(*) AS rejoined_rows, CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS extra_rows
+FROM marketing_raw
+"""

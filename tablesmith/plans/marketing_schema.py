@@ -95,6 +95,16 @@ ENTITY_TABLES: dict[str, list[str]] = {
     "Deals": ["Deal_Storage_ID", "Purchase_ID", "User_ID", "NumDealsPurchases"],
 }
 
+# The key that tells an entity's rows apart; customer rows have none.
+ENTITY_KEYS = {
+    "Complain": "Complain_Code",
+    "Purchases": "Purchase_ID",
+    "Product_Consumption": "Consumption_ID",
+    "Campaign_Response": "Response_ID",
+    "Survey_Approach": "Survey_Approach_ID",
+    "Deals": "Deal_Storage_ID",
+}
+
 # All eight written tables, in the order they are written.
 TABLE_COLUMNS: dict[str, list[str]] = {WIDE_TABLE: WIDE_COLUMNS, **ENTITY_TABLES}
 

@@ -8,8 +8,10 @@ string survives a round trip as an empty string while a missing value stays miss
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,24 +77,42 @@ def reload_csv(spark: SparkSession, path: str, schema: StructType, multi_line: b
 
 def csv_scan(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     na_values: Sequence[str] = DEFAULT_NA_VALUES,
     multi_line: bool = False,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Read raw headered CSV input whose column order is unknown, binding columns by header name.
 
     Every field is read as text, tokens in ``na_values`` become null, and each declared column is
-    cast by name (ANSI casts: bad numbers fail the query). Extra columns are ignored; a missing
-    declared column fails.
+    cast by name (ANSI casts: bad numbers fail the query). Other columns are ignored; a missing
+    declared column fails. ``extra`` columns are computed in the scan, such as the file's name.
     """
     opts = dict(READ_OPTIONS)
     opts["multiLine"] = "true" if multi_line else "false"
     raw = spark.read.options(**opts).csv(path)
-    require_columns(raw.columns, schema.fieldNames(), path)
+    require_columns(raw.columns, schema.fieldNames(), str(path))
     cols = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
         nulled = F.when(c.isin(*na_values), F.lit(None)).otherwise(c) if na_values else c
         cols.append(nulled.cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    return raw.select(*cols, *extra)
+
+
+def csv_files_scan(spark: SparkSession, path: str, schema: StructType, na_values: Sequence[str] = DEFAULT_NA_VALUES) -> DataFrame:
+    """Read headered CSV files that each have their own column order, line breaks in quotes included.
+
+    Files with the same header are scanned together. Adds ``_file`` and ``_line``, which counts up by one
+    from row to row of a file; write the result before using ``_line`` twice, as another scan may start
+    it elsewhere.
+    """
+    file, number = F.col("_metadata.file_path"), F.monotonically_increasing_id()
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).select(file.alias("file"), "value", number.alias("n"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "n").alias("header")).groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    scans = [csv_scan(spark, [unquote(f) for f in r["files"]], schema, na_values, True, [file.alias("_file"), number.alias("_line")])
+             for r in headers.collect()]
+    if not scans:
+        raise ValueError(f"no CSV header found in {path}")
+    return reduce(DataFrame.unionByName, scans)

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import functions as F
 
 from tablesmith.plans import campaigns, complaints, customers, ingest, marketing, models, profiles, sketches
-from tablesmith.plans.marketing_schema import RAW_COLUMNS
+from tablesmith.plans.marketing_schema import RAW_COLUMNS, TABLE_COLUMNS, WIDE_TABLE
 
 
 def _duck(folder, sql):
@@ -135,10 +135,19 @@ def test_extract_files_to_warehouse_manifest(spark, sf001):
     assert len(manifest) == 8 and all(r["row_count"] == parsed for r in manifest.values())
 
 
-def test_entity_rejoin_counts_every_row(spark, sf001):
-    r = marketing.entity_rejoin_check(spark, sf001).first()
-    assert r["wide_rows"] == r["rejoined_rows"]
-    assert r["missing_rows"] == r["extra_rows"]
+def test_rejoin_sees_one_change_in_any_table(spark, odd):
+    raw = marketing.read_extract(spark, f"{odd}/marketing_raw.parquet")
+    wide = marketing.enrich(raw).select(*TABLE_COLUMNS[WIDE_TABLE]).persist()
+    tables = {name: wide.select(*columns) for name, columns in TABLE_COLUMNS.items()}
+    n = wide.count()
+    assert tuple(marketing.compare_rejoined(tables).first()) == (n, n, 0, 0)
+    row = tables["Customer"].orderBy("User_ID", "Recency").limit(1)
+    changed = tables["Customer"].exceptAll(row).unionByName(row.withColumn("Recency", F.lit(-7).cast("long")))
+    assert tuple(marketing.compare_rejoined(tables | {"Customer": changed}).first()) == (n, n, 1, 1)
+    last = F.col("Purchase_ID") == n
+    assert marketing.compare_rejoined(tables | {"Deals": tables["Deals"].where(~last)}).first()["missing_rows"] == 1
+    twice = tables["Deals"].unionByName(tables["Deals"].where(last))
+    assert marketing.compare_rejoined(tables | {"Deals": twice}).first()["extra_rows"] == 1
 
 
 def test_approx_daily_unique_customers(spark, sf01):
