@@ -142,7 +142,7 @@ def last_touch(purchases: DataFrame, touches: DataFrame, window_days: int = ATTR
                        F.lit(None).cast("double").alias("amount"),
                        F.struct(F.col("visit_ts").cast("timestamp_ntz").alias("visit_ts"), F.col("visit_id").alias("visit_id"),
                                 F.col("channel").alias("channel")).alias("_touch"))
-    merged = p.unionByName(t).withColumn("_bucket", time_bucket("_ts", 86400))
+    merged = p.unionByName(t).withColumn("_bucket", time_bucket("_ts"))
     scanned = running_max(merged, ["User_ID"], "_bucket", [F.col("_ts"), F.col("_kind"), F.col("_id")],
                           F.col("_touch"), "_last", inclusive=True)
     bought = scanned.where(F.col("_kind") == 1)

@@ -285,7 +285,7 @@ def purchase_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
     customer with a huge history is spread over many tasks.
     """
     e = events(spark, folder, "purchase")
-    times = e.select("User_ID", "event_ts").distinct().withColumn("_bucket", time_bucket("event_ts", 86400))
+    times = e.select("User_ID", "event_ts").distinct().withColumn("_bucket", time_bucket("event_ts"))
     prev = running_max(times, ["User_ID"], "_bucket", [F.col("event_ts")], F.col("event_ts"), "_prev", inclusive=False)
     gaps = prev.withColumn("gap", hours_between("_prev", "event_ts"))
     stats = gaps.groupBy("User_ID").agg(
