@@ -98,6 +98,14 @@ def test_language_model_base_counts(docs):
     assert {r["train_tokens"] for r in rows} == {sum(r["n_tokens"] for r in rows if not r["held_out"])}
 
 
+def test_text_probabilities_add_up():
+    log_p = np.log10([0.5, 0.3, 0.2])
+    texts = [np.array([a, b, c, d]) for a in range(3) for b in range(3) for c in range(3) for d in range(3)]
+    assert abs(sum(10 ** language_model.text_log10(t, log_p) for t in texts) - 1) < 1e-9
+    rare = language_model.text_log10(np.full(300, 2), log_p)
+    assert rare > 300 * log_p[2] / 2
+
+
 def test_neighbours_equal_brute_force(spark):
     v = np.random.default_rng(0).standard_normal((300, 16))
     rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(900, None), (901, [0.0] * 16), (902, [None] * 16), (903, [float("nan")] * 16)]
