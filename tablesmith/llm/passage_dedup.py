@@ -5,7 +5,9 @@ which may match each other. The shard of a suffix is told by the least hash of t
 its first 200 bytes: equal strings have the same. Neighbouring starts with the same least hash form a
 segment. Segments whose least hash occurs once hold no repeated string, and segments with an exact copy
 are repeated throughout; neither has to be sorted. The others are sorted by their suffixes, shard by
-shard, and starts that share 200 bytes with a neighbour in the suffix array are repeated.
+shard, and starts that share 200 bytes with a neighbour in the suffix array are repeated. A passage that
+very many texts hold would fill a shard by itself, and equal strings cannot be parted by sorting them in
+ranges. The strings around such a passage are counted by their content over all tasks instead.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ from tablesmith.session import stage_table
 from tablesmith.sources.tables import read_table
 
 LENGTH = 200
-# Bytes of the strings whose least hash tells the shard, and of those used for very common ones.
-GRAM, LONG_GRAM = 64, 128
+# Bytes of the strings whose least hash tells the shard.
+GRAM = 64
+# Different segments with one least hash that are still sorted; strings of more are counted.
 COMMON = 5_000
 _SEGMENTS_PER_SHARD = 8_000
+_STRINGS_AT_ONCE = 200_000
 _BASE = 0x9E3779B97F4A7C15
 _POSITION = np.uint64((1 << 20) - 1)
 
@@ -89,11 +93,8 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
                 array = np.frombuffer(text, np.uint8)
                 hashes, first, n, places = segments(array, GRAM, length)
                 if len(first):
-                    running, _ = prefix_hashes(array)
-                    at, end = first.astype(np.int64), first.astype(np.int64) + n + length - 1
-                    # Contents are compared across texts, so the power must not depend on this one's length.
-                    content = (running[end] - running[at]) * _inverse_powers(len(array))[at]
-                    found.append((hashes, (content ^ (content >> np.uint64(31))).view(np.int64), np.full(len(first), doc), first, n, places))
+                    at = first.astype(np.int64)
+                    found.append((hashes, _contents(array, at, at + n + length - 1), np.full(len(first), doc), first, n, places))
             if found:
                 yield record_batch(schema, [np.concatenate(x) for x in zip(*found, strict=True)])
 
@@ -105,8 +106,9 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     # Only hashes with different segments, or with several places in one, need sorting.
     open_hashes = kinds.groupBy("hash").agg(F.count(F.lit(1)).alias("kinds"), F.max("places").alias("most")).where("kinds > 1 or most > 1")
     work = kinds.join(open_hashes, "hash").select("hash", "n", "copies", "at.doc", "at.first", (F.col("kinds") > COMMON).alias("common"))
-    n_shards = max(1, work.count() // _SEGMENTS_PER_SHARD)
-    wanted = work.groupBy("doc").agg(F.collect_list(F.struct("hash", "first", "n", "copies", "common")).alias("wanted"))
+    n_shards = max(1, work.where("not common").count() // _SEGMENTS_PER_SHARD)
+    wanted = work.groupBy("doc").agg(F.collect_list(F.struct("hash", "first", "n", "copies", "common")).alias("wanted"), F.max("common").alias("any_common"))
+    texts = rows.join(wanted, "doc")
     piece = pa.schema([("shard", pa.int64()), ("doc", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("copies", pa.int64()), ("bytes", pa.binary())])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,17 +116,12 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
             out: list[tuple] = []
             for doc, text, wanted in zip(batch.column("doc").to_pylist(), utf8(batch.column("text")), batch.column("wanted").to_pylist(), strict=True):
                 for w in wanted:
-                    part = text[w["first"] : w["first"] + w["n"] + length - 1]
-                    if w["common"]:
-                        # Many different segments share this hash: longer strings deal them out further.
-                        for h, a, n, _ in zip(*segments(np.frombuffer(part, np.uint8), LONG_GRAM, length), strict=True):
-                            out.append(((w["hash"] ^ int(h)) % n_shards, doc, w["first"] + int(a), int(n), w["copies"], part[a : a + n + length - 1]))
-                    else:
-                        out.append((w["hash"] % n_shards, doc, w["first"], w["n"], w["copies"], part))
+                    if not w["common"]:
+                        out.append((w["hash"] % n_shards, doc, w["first"], w["n"], w["copies"], text[w["first"] : w["first"] + w["n"] + length - 1]))
             if out:
                 yield record_batch(piece, zip(*out, strict=True))
 
-    pieces = rows.join(wanted, "doc").mapInArrow(fetch, "shard long, doc long, first int, n int, copies long, bytes binary")
+    pieces = texts.mapInArrow(fetch, "shard long, doc long, first int, n int, copies long, bytes binary")
     span = pa.schema([("doc", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
 
     def sort(table: pa.Table) -> pa.Table:
@@ -136,7 +133,29 @@ def repeated_spans(rows: DataFrame, length: int = LENGTH) -> DataFrame:
                 found += [(doc, first + int(a), first + int(b) + length - 1) for a, b in edges.reshape(-1, 2)]
         return pa.Table.from_batches([record_batch(span, zip(*found, strict=True) if found else [[], [], []])])
 
-    return whole.unionAll(pieces.groupBy("shard").applyInArrow(sort, "doc long, first int, end int"))
+    string = pa.schema([("hash", pa.int64()), ("content", pa.int64()), ("doc", pa.int64()), ("first", pa.int32()), ("copies", pa.int64())])
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple] = []
+        size = 0
+        for batch in batches:
+            for doc, text, wanted in zip(batch.column("doc").to_pylist(), utf8(batch.column("text")), batch.column("wanted").to_pylist(), strict=True):
+                common = [w for w in wanted if w["common"]]
+                n = [w["n"] for w in common]
+                at = np.concatenate([np.arange(w["first"], w["first"] + w["n"]) for w in common])
+                content = _contents(np.frombuffer(text, np.uint8), at, at + length)
+                out.append((np.repeat([w["hash"] for w in common], n), content, np.full(len(at), doc), at, np.repeat([w["copies"] for w in common], n)))
+                size += len(at)
+                if size >= _STRINGS_AT_ONCE:
+                    yield record_batch(string, [np.concatenate(x) for x in zip(*out, strict=True)])
+                    out, size = [], 0
+        if out:
+            yield record_batch(string, [np.concatenate(x) for x in zip(*out, strict=True)])
+
+    strings = texts.where("any_common").mapInArrow(spell_out, "hash long, content long, doc long, first int, copies long")
+    repeated = strings.groupBy("hash", "content").agg(F.sum("copies").alias("total")).where("total > 1")
+    counted = strings.where("copies = 1").join(repeated, ["hash", "content"], "left_semi").select("doc", "first", (F.col("first") + F.lit(length)).alias("end"))
+    return whole.unionAll(pieces.groupBy("shard").applyInArrow(sort, "doc long, first int, end int")).unionAll(counted)
 
 
 _INVERSES = np.ones(1, np.uint64)
@@ -152,6 +171,13 @@ def _inverse_powers(n: int) -> np.ndarray:
     return _INVERSES
 
 
+def _contents(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of text[start:end] that can be compared across texts, so no power depends on this one's length."""
+    running, _ = prefix_hashes(text)
+    content = (running[end] - running[start]) * _inverse_powers(len(text))[start]
+    return (content ^ (content >> np.uint64(31))).view(np.int64)
+
+
 def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``doc_id, kept`` (remaining bytes), ``n_bytes, n_removed, n_spans`` for every row.
 

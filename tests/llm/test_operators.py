@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tablesmith.llm import chat, decontamination, language_model, line_dedup, near_duplicates, packing, passage_dedup, sharding, suffix_arrays, toxicity, vector_search
@@ -52,6 +53,29 @@ def test_suffix_array_and_repeated_passages(docs):
         assert bytes(r["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_a_passage_in_very_many_texts_fills_no_task(spark, monkeypatch):
+    apply = GroupedData.applyInArrow
+
+    def apply_to_small_groups(self, function, schema):
+        def checked(table):
+            assert table.num_rows <= 100
+            return function(table)
+
+        return apply(self, checked, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_to_small_groups)
+    monkeypatch.setattr(passage_dedup, "COMMON", 50)
+    rng = random.Random(4)
+    short, long = words(rng, 60)[:150], words(rng, 90)[:230]
+    texts = [words(rng, 80) + f" {i} " + (long if i % 3 == 0 else short) + f" {i} " + words(rng, 80) for i in range(400)]
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for r in passage_dedup.remove_repeated_passages(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)).collect():
+        text = texts[r["doc_id"]]
+        gone = {i + k for i in range(len(text) - 199) if seen[text[i : i + 200]] > 1 for k in range(200)}
+        assert bytes(r["kept"]).decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+        assert bool(gone) == (r["doc_id"] % 3 == 0)
+
+
 def test_later_line_runs_go(spark):
     run = "a b c d e\nf g h i j\nk l m n o\np q r s t u"
     rows = [(1, "x\n" + run + "\ny", 0), (2, run, 0), (3, "z\n" + run, 0), (4, "a b c d e", 0), (5, None, 0), (6, "", 0)]
