@@ -122,6 +122,17 @@ def test_language_model_base_counts(docs):
     assert {r["train_tokens"] for r in rows} == {sum(r["n_tokens"] for r in rows if not r["held_out"])}
 
 
+def test_every_spelling_context_keeps_its_own_counts():
+    rng = random.Random(7)
+    spelled = list({"".join(rng.choices("abcdefghijklmnop", k=9)).encode() for _ in range(60_000)})
+    keys, counts = language_model.count_successors(spelled, np.ones(len(spelled)))
+    exact = Counter((k, (b"\0" * k + w + b" ")[i : i + k + 1]) for w in spelled for k in language_model.ORDERS for i in range(len(w) + 1))
+    assert len(set(keys.tolist())) == len(exact) > 400_000
+    assert sorted(counts) == sorted(exact.values())
+    mixer = language_model.Mixer([b"ab"], *language_model.count_successors([b"ab", b"ac"], np.array([3, 1])))
+    assert np.isclose(mixer.counted.max(), np.log(4.05 / 0.05)) and np.isclose(mixer.counted, np.log(3.05 / 1.05)).any()
+
+
 def test_text_probabilities_add_up():
     log_p = np.log10([0.5, 0.3, 0.2])
     texts = [np.array([a, b, c, d]) for a in range(3) for b in range(3) for c in range(3) for d in range(3)]
