@@ -1,4 +1,4 @@
-"""Suffix arrays by induced sorting, and permuted common prefixes, on numpy arrays."""
+"""Suffix arrays by induced sorting, and common prefixes of neighbours by comparing hashes, on numpy arrays."""
 
 from __future__ import annotations
 
