@@ -58,7 +58,21 @@ def fingerprint(text: str | Column) -> Column:
 def clause_hashes(fingerprint: str | Column) -> Column:
     """The distinct short hashes of a fingerprint's clauses."""
     per_paragraph = F.regexp_extract_all(_column(fingerprint), F.lit("=([0-9a-f]+)"), F.lit(1))
-    return F.array_distinct(F.regexp_extract_all(F.concat_ws("", per_paragraph), F.lit(f"({_HASH})"), F.lit(1)))
+    return F.array_distinct(_cut(F.concat_ws("", per_paragraph)))
+
+
+def _cut(hashes: Column) -> Column:
+    return F.regexp_extract_all(hashes, F.lit(f"({_HASH})"), F.lit(1))
+
+
+def pack_hashes(hashes: str | Column) -> Column:
+    """A list of short hashes as bytes, a quarter of its size, to be sent or stored."""
+    return F.unhex(F.concat_ws("", _column(hashes)))
+
+
+def unpack_hashes(packed: str | Column) -> Column:
+    """The list that ``pack_hashes`` packed."""
+    return _cut(F.lower(F.hex(_column(packed))))
 
 
 def shared_share(a: str | Column, b: str | Column) -> Column:

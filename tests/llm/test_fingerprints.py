@@ -50,6 +50,8 @@ def test_likeness_and_changed_paragraphs(spark, texts):
     rows = df.select(fingerprints.likeness("a", "b").alias("near"), fingerprints.changed_paragraphs("a", "b").alias("changed"), F.col("a") == F.col("b")).collect()
     near = [r["near"] for r in rows]
     assert near[0] == near[5] == 1 and near[3] == 0.5 and near[2] < 0.5 and 0.9 < near[1] == near[4] < 1
+    clauses = fingerprints.clause_hashes("a")
+    assert df.where(fingerprints.unpack_hashes(fingerprints.pack_hashes(clauses)) != clauses).count() == 0
     assert [r["changed"] for r in rows] == [[], [11], [1], [1], [], [], [2, 4]]
 
 
