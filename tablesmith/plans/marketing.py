@@ -143,7 +143,12 @@ def export_tables(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int =
     its columns; every projection is resolved before the first write. Returns the manifest: table,
     written columns, row count.
     """
-    wide = stage_table(enrich(raw, seed).select(*WIDE_COLUMNS), "wide-table")
+    return write_tables(spark, enrich(raw, seed), out_dir)
+
+
+def write_tables(spark: SparkSession, enriched: DataFrame, out_dir: str) -> DataFrame:
+    """Write the rows of :func:`enrich` as the eight warehouse tables and return their manifest."""
+    wide = stage_table(enriched.select(*WIDE_COLUMNS), "wide-table")
     outputs = {name: wide.select(*cols) for name, cols in TABLE_COLUMNS.items()}
     for name, df in outputs.items():
         if df.columns != TABLE_COLUMNS[name]:

@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.functions.columns import epoch_micros
+from tablesmith.functions.columns import epoch_micros, month_start
 from tablesmith.operators.ordered import running_maxima, time_bucket
 from tablesmith.operators.ranking import group_positions
 from tablesmith.plans.customers import customers
-from tablesmith.session import output_path
-from tablesmith.sources.tables import read_table
+from tablesmith.session import output_path, stage_table
+from tablesmith.sources.tables import landed_since, read_table, table_path
+from tablesmith.sources.versioned import last_note, manifest, read_rows, replace_rows, versions
 
 ATTRIBUTES = ["Income", "Marital_Status", "Kidhome", "Teenhome", "Country"]
 
@@ -106,12 +107,93 @@ def customer_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return customers(spark, folder).select("User_ID", *ATTRIBUTES)
 
 
+# The stored state of a customer: latest event and delete, and latest known value of each attribute.
+_STATE = ("User_ID long, _last struct<changed_ts: timestamp_ntz, update_id: long, op: string>, "
+          "_last_delete struct<changed_ts: timestamp_ntz, update_id: long>, "
+          + ", ".join(f"_v_{a} struct<changed_ts: timestamp_ntz, update_id: long, v: {t}>" for a, t in
+                      zip(ATTRIBUTES, ("double", "string", "long", "long", "string"), strict=True)))
+
+
+def starting_updates(base: DataFrame) -> DataFrame:
+    """The starting customers as upserts from before every real update."""
+    return base.select(
+        F.lit(-1).cast("long").alias("update_id"), "User_ID", F.lit("upsert").alias("op"),
+        F.lit(START_OF_TIME).cast("timestamp_ntz").alias("changed_ts"), *ATTRIBUTES)
+
+
+def merge_updates(updates: DataFrame, table: str, note: object = None) -> int:
+    """Merge more of the change feed into the customer table at ``table``, as one committed version.
+
+    Only customers of these updates are read and written. Each value is stored with the time that it is
+    from, so updates may come in any order and more than once. Returns the version's number.
+    """
+    summary = stage_table(update_summary(updates), "update-summary")
+    stored = read_rows(updates.sparkSession, table, _STATE, only=summary.select("User_ID"))
+    columns = [c for c in summary.columns if c != "User_ID"]
+    stored = stored.withColumnsRenamed({c: f"_old{c}" for c in columns})
+    merged = summary.join(stored, "User_ID", "left").select("User_ID", *[F.greatest(c, f"_old{c}").alias(c) for c in columns])
+    return replace_rows(merged, table, ["User_ID"], note=note)
+
+
+def stored_customers(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
+    """The customers of a version of the table that :func:`merge_updates` keeps."""
+    def value(a: str) -> Column:
+        v = F.col(f"_v_{a}")
+        return F.when(_after(v, F.col("_last_delete")), v.getField("v")).alias(a)
+
+    present = read_rows(spark, table, _STATE, version).where(F.col("_last.op") == "upsert")
+    return present.select("User_ID", *map(value, ATTRIBUTES), F.nullif(F.col("_last.update_id"), F.lit(-1)).alias("last_update_id"))
+
+
 def apply_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the whole change feed into the customer attributes and write the customer table."""
-    out = apply_updates(customer_attributes(spark, folder), read_table(spark, folder, "profile_updates"))
-    path = output_path(spark, folder, "warehouse", "customer_current")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Merge what is new in the change feed into the customer table, which starts from the extract."""
+    table = output_path(spark, folder, "warehouse", "customer_current")
+    if not versions(spark, table):
+        merge_updates(starting_updates(customer_attributes(spark, folder)), table)
+    updates, mark = landed_since(spark, table_path(folder, "profile_updates"), last_note(spark, table))
+    merge_updates(updates, table, mark)
+    return stored_customers(spark, table)
+
+
+# --- committed versions ---------------------------------------------------------------------------
+
+def commit_months(base: DataFrame, updates: DataFrame, table: str) -> None:
+    """One version of the customer table before all updates, and one after each month that has some.
+
+    Months that are already committed are left out, so a run that was stopped goes on where it was.
+    """
+    spark = base.sparkSession
+    if not versions(spark, table):
+        merge_updates(starting_updates(base), table)
+    done = last_note(spark, table)
+    month = month_start("changed_ts")
+    months = [r[0] for r in updates.select(month.alias("month")).distinct().orderBy("month").collect()]
+    for m in months:
+        if done is None or m.isoformat() > done:
+            merge_updates(updates.where(month == F.lit(m)), table, m.isoformat())
+
+
+def version_changes(spark: SparkSession, table: str) -> DataFrame:
+    """Per version of the customer table: its month, its customers, and how many came, went or changed."""
+    def state(version: int, name: str) -> DataFrame:
+        return stored_customers(spark, table, version).select("User_ID", F.struct(*ATTRIBUTES).alias(name))
+
+    out = None
+    for v in versions(spark, table):
+        both = state(v, "now").join(state(v - 1, "old") if v else state(0, "old").where(F.lit(False)), "User_ID", "full_outer")
+        now, old = F.col("now").isNotNull(), F.col("old").isNotNull()
+        counts = both.agg(F.count_if(now).alias("n_customers"), F.count_if(now & ~old).alias("n_added"), F.count_if(old & ~now).alias("n_removed"),
+                          F.count_if(now & old & (F.col("now") != F.col("old"))).alias("n_changed"))
+        row = counts.select(F.lit(v).alias("version"), F.lit(manifest(spark, table, v)["note"]).cast("date").alias("month"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def versioned_customer_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit the customer table once per month of the change feed and report what each version changed."""
+    table = output_path(spark, folder, "warehouse", "customer_versions")
+    commit_months(customer_attributes(spark, folder), read_table(spark, folder, "profile_updates"), table)
+    return version_changes(spark, table)
 
 
 # --- history --------------------------------------------------------------------------------------
@@ -199,9 +281,26 @@ def attribute_history(base: DataFrame, updates: DataFrame, bucket_seconds: int =
     return quiet.select(*changed.columns).unionByName(changed)
 
 
+HISTORY = ("User_ID long, version int, Income double, Marital_Status string, Kidhome long, Teenhome long, Country string, "
+           "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
+
+
+def update_history(base: DataFrame, updates: DataFrame, changed: DataFrame, table: str, note: object = None) -> int:
+    """Commit anew the histories of the customers in ``changed``; those of all others stay as they are.
+
+    ``updates`` is the whole change feed: a late update may fall between versions that exist already.
+    """
+    changed = changed.select("User_ID").distinct()
+    history = attribute_history(*[df.join(changed, "User_ID", "left_semi") for df in (base, updates)])
+    return replace_rows(history, table, ["User_ID"], note=note)
+
+
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the attribute history table: one row per customer version."""
-    out = attribute_history(customer_attributes(spark, folder), read_table(spark, folder, "profile_updates"))
-    path = output_path(spark, folder, "warehouse", "customer_history")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Bring the attribute history table up to date with the change feed: one row per customer version."""
+    table = output_path(spark, folder, "warehouse", "customer_history")
+    base, mark = customer_attributes(spark, folder), last_note(spark, table)
+    updates = read_table(spark, folder, "profile_updates")
+    new, newest = landed_since(spark, table_path(folder, "profile_updates"), mark)
+    changed = new.select("User_ID") if versions(spark, table) else new.select("User_ID").unionByName(base.select("User_ID"))
+    update_history(base, updates, changed, table, newest)
+    return read_rows(spark, table, HISTORY)

@@ -55,12 +55,12 @@ def csv_sink(df: DataFrame, path: str, options: Mapping[str, str] | None = None)
     df.write.mode("overwrite").options(**opts).csv(path)
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
+def csv_header(spark: SparkSession, path: str | list[str]) -> list[str]:
     """Column names from the header line of the CSV table at ``path`` (reads one line)."""
     return spark.read.options(header="true", quote='"', escape='"').csv(path).columns
 
 
-def reload_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+def reload_csv(spark: SparkSession, path: str | list[str], schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read a table written by :func:`csv_sink` back with its declared types.
 
     Headers must equal the schema's names exactly (case-sensitive, in order); every file's header

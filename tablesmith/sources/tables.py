@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LANDED_TABLES = (
@@ -57,3 +58,15 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, what: str)
     """
     require_columns(spark.read.parquet(path).columns, schema.fieldNames(), what)
     return spark.read.schema(schema).parquet(path)
+
+
+def landed_since(spark: SparkSession, path: str, mark: int | None) -> tuple[DataFrame, int | None]:
+    """Rows of the files that landed since ``mark``, and the mark of the newest file.
+
+    A mark is a file's modification time in microseconds. Files as old as the mark come again, because
+    others may have landed in the same moment; callers must be able to take a row twice.
+    """
+    rows = spark.read.parquet(path)
+    landed = F.unix_micros("_metadata.file_modification_time")
+    newest = rows.agg(F.max(landed)).first()[0]
+    return (rows if mark is None else rows.where(landed >= mark)), mark if newest is None else newest

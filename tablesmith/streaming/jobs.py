@@ -4,8 +4,8 @@ Every job reads a stream (any micro-batch size), keeps its progress and state in
 folder, and writes its table so that a stop and restart neither loses nor repeats rows:
 
 * append tables use the file sink, which commits each batch exactly once through its log;
-* keyed tables (hourly sales, customer spend, campaign counts, sessions, customers) are updated in
-  place: a batch rewrites only the hash buckets that hold keys it changed;
+* keyed tables (hourly sales, customer spend, campaign counts, sessions, customers) get each batch's rows
+  as one committed version, written beside the rows they replace;
 * the late-event diversion writes each batch into its own ``batch_id`` partition with dynamic
   partition overwrite, so a replay replaces that batch's files instead of adding to them.
 
@@ -26,7 +26,7 @@ from tablesmith.functions.columns import micros_between, seconds_between_floor
 from tablesmith.plans import visits as visit_plans
 from tablesmith.plans.profiles import merged_customers, update_summary
 from tablesmith.session import stage_table
-from tablesmith.streaming.keyed_tables import read_rows, replace_rows
+from tablesmith.sources.versioned import read_rows, replace_rows
 
 LATE_AFTER_SECONDS = 3600
 
@@ -51,8 +51,8 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _update(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    return lambda batch, batch_id: replace_rows(batch, path, keys, batch_id)
+def _update(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], int]:
+    return lambda batch, batch_id: replace_rows(batch, path, keys, restart=batch_id == 0)
 
 
 def land_purchase_events(events: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -107,10 +107,9 @@ def visit_sessions(visits: DataFrame, table: str, seen_table: str, checkpoint: s
     def write(batch: DataFrame, batch_id: int) -> None:
         known = visit_plans.unique_visits(batch.where(F.col("User_ID").isNotNull())).select(
             "User_ID", "visit_id", "visit_ts", "source_channel").persist()
-        replace_rows(known, seen_table, ["User_ID", "visit_id"], batch_id, bucket_by=["User_ID"])
-        seen = read_rows(known.sparkSession, seen_table, known.schema)
-        visitors = known.select("User_ID").distinct()
-        replace_rows(visit_plans.visit_sessions(seen.join(visitors, "User_ID", "left_semi")), table, ["User_ID"], batch_id)
+        replace_rows(known, seen_table, ["User_ID", "visit_id"], restart=batch_id == 0)
+        seen = read_rows(known.sparkSession, seen_table, known.schema, only=known.select("User_ID").distinct())
+        replace_rows(visit_plans.visit_sessions(seen), table, ["User_ID"], restart=batch_id == 0)
         known.unpersist()
 
     return _start(visits.writeStream.foreachBatch(write), checkpoint, available_now)
@@ -137,6 +136,6 @@ def profile_upserts(updates: DataFrame, base: DataFrame, table: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merged = merged_customers(base, batch, "right" if batch_id else "full_outer")
-        replace_rows(merged, table, ["User_ID"], batch_id, live="present")
+        replace_rows(merged, table, ["User_ID"], restart=batch_id == 0, live="present")
 
     return _start(summary.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)

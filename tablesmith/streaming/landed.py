@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesmith.plans.profiles import customer_attributes
 from tablesmith.session import scratch_path
 from tablesmith.sources.tables import STREAM_SCHEMAS, table_path
+from tablesmith.sources.versioned import read_rows
 from tablesmith.streaming import jobs
-from tablesmith.streaming.keyed_tables import read_rows
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows
 from tablesmith.plans import profiles, sales, visits
 from tablesmith.sources.tables import STREAM_SCHEMAS, read_table
+from tablesmith.sources.versioned import read_rows
 from tablesmith.streaming import jobs, landed
-from tablesmith.streaming.keyed_tables import read_rows, replace_rows
 
 CASES = {
     "ingest": ("purchase_events", sales.DEDUPE_PURCHASE_EVENTS_SQL,
@@ -71,14 +71,3 @@ def test_landed_tables_are_streamed_as_they_are(spark, sf001, query):
     sql = landed.STREAM_HOURLY_SALES_SQL if query is landed.stream_hourly_sales else visits.SESSIONIZE_WEB_VISITS_SQL
     assert_same_rows(query(spark, sf001), sql, sf001)
 
-
-def test_only_changed_buckets_are_rewritten(spark, tmp_path):
-    path = str(tmp_path / "table")
-    replace_rows(spark.range(1000).withColumn("v", F.lit(0)), path, ["id"], 0)
-    before = {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()}
-    changed = spark.createDataFrame([(1, 5, True), (2, None, False)], "id long, v int, here boolean")
-    replace_rows(changed, path, ["id"], 1, live="here")
-    after = {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()}
-    assert len(before - after) <= 2
-    rows = {r["id"]: r["v"] for r in read_rows(spark, path, "id long, v int").collect()}
-    assert len(rows) == 999 and rows[1] == 5 and 2 not in rows
