@@ -51,6 +51,8 @@ CASES = {
     "response_latency_percentiles": (campaigns.response_latency_percentiles, campaigns.RESPONSE_LATENCY_PERCENTILES_SQL),
     "campaign_conversion_funnel": (campaigns.campaign_conversion_funnel, campaigns.CAMPAIGN_CONVERSION_FUNNEL_SQL),
     "last_touch_attribution": (campaigns.last_touch_attribution, campaigns.LAST_TOUCH_ATTRIBUTION_SQL),
+    "late_visit_attribution_audit": (campaigns.late_visit_attribution_audit, campaigns.LATE_VISIT_ATTRIBUTION_AUDIT_SQL),
+    "campaign_spend_lift": (campaigns.campaign_spend_lift, campaigns.CAMPAIGN_SPEND_LIFT_SQL),
     "campaign_contact_fact": (campaigns.campaign_contact_fact, campaigns.CAMPAIGN_CONTACT_FACT_SQL),
     "complaint_categories": (complaints.complaint_categories, complaints.COMPLAINT_CATEGORIES_SQL),
     "complaint_resolution_times": (complaints.complaint_resolution_times, complaints.COMPLAINT_RESOLUTION_TIMES_SQL),
