@@ -153,25 +153,43 @@ def income_imputation(spark: SparkSession, folder: str) -> DataFrame:
 FORECAST_SCHEMA = "category string, forecast_date date, forecast_net_amount double"
 
 
+# Months at the end of a series that decide which forecast it gets.
+BACKTEST_MONTHS = 6
+
+
+def _designs(day: pd.DatetimeIndex, start: pd.Timestamp) -> list[np.ndarray]:
+    """Inputs of the possible forecasts, simplest first: flat, by weekday, and by weekday with a trend."""
+    flat = np.ones((len(day), 1))
+    weekday = np.column_stack([flat, *[(day.weekday == d).astype(float) for d in range(1, 7)]])
+    return [flat, weekday, np.column_stack([weekday, (day - start).days.to_numpy(dtype=float)])]
+
+
+def _project(known: pd.Series, until: pd.DatetimeIndex) -> list[np.ndarray]:
+    start = known.index[0]
+    pairs = zip(_designs(known.index, start), _designs(until, start), strict=True)
+    return [later @ np.linalg.lstsq(x, known.to_numpy(dtype=float), rcond=None)[0] for x, later in pairs]
+
+
 def _fit_and_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least-squares trend plus weekday effects on one category's daily series, projected forward."""
-    pdf = pdf.sort_values("day")
-    days = pd.to_datetime(pdf["day"])
-    start = days.min()
-    t = (days - start).dt.days.to_numpy(dtype=float)
-
-    def design(tt: np.ndarray, weekday: np.ndarray) -> np.ndarray:
-        cols = [np.ones_like(tt), tt]
-        cols += [(weekday == d).astype(float) for d in range(1, 7)]
-        return np.column_stack(cols)
-
-    x = design(t, days.dt.weekday.to_numpy())
-    coef, *_ = np.linalg.lstsq(x, pdf["net"].to_numpy(dtype=float), rcond=None)
-    last = days.max()
+    """Forecast one category's daily series for the month after it.
+
+    Each of the last months is forecast from what was known before it. A forecast beyond the flat mean is
+    used only if it came closer than every simpler one in all of them.
+    """
+    series = pd.Series(pdf["net"].to_numpy(), index=pd.DatetimeIndex(pdf["day"])).sort_index()
+    last = series.index[-1]
+    errors = []
+    for months in range(1, BACKTEST_MONTHS + 1):
+        cut = last - pd.DateOffset(months=months)
+        known, truth = series[series.index <= cut], series[(series.index > cut) & (series.index <= cut + pd.DateOffset(months=1))]
+        if len(known) >= 28:
+            errors.append([np.abs(p - truth.to_numpy()).mean() for p in _project(known, truth.index)])
+    best = 0
+    for i in range(1, 3):
+        if errors and all(e[i] < min(e[:i]) for e in errors):
+            best = i
     horizon = pd.date_range(last + pd.Timedelta(days=1), last + pd.DateOffset(months=1), freq="D")
-    tf = (horizon - start).days.to_numpy(dtype=float)
-    pred = design(tf, horizon.weekday.to_numpy()) @ coef
-    return pd.DataFrame({"category": pdf["category"].iloc[0], "forecast_date": horizon.date, "forecast_net_amount": pred})
+    return pd.DataFrame({"category": pdf["category"].iloc[0], "forecast_date": horizon.date, "forecast_net_amount": _project(series, horizon)[best]})
 
 
 def daily_net_revenue(e: DataFrame) -> DataFrame:

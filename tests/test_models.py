@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tablesmith.plans import models
+from conftest import data_root
+from tablesmith.plans import buyers, models
 from tablesmith.plans.customers import customers
 from tablesmith.plans.sales import events
+from tablesmith.plans.visits import visits
 
 
 def test_income_imputation_beats_median_on_held_out_incomes(spark, sf01):
@@ -27,8 +32,9 @@ def test_income_imputation_beats_median_on_held_out_incomes(spark, sf01):
     assert err < baseline
 
 
-def test_forecast_beats_flat_mean_on_last_month(spark, sf01):
-    daily = models.daily_net_revenue(events(spark, sf01))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_is_never_worse_than_the_flat_mean(spark, scale):
+    daily = models.daily_net_revenue(events(spark, os.path.join(data_root(), scale))).cache()
     last = daily.agg(F.max("day")).first()[0]
     cut = last - dt.timedelta(days=30)
     train = daily.where(F.col("day") <= F.lit(cut))
@@ -39,7 +45,32 @@ def test_forecast_beats_flat_mean_on_last_month(spark, sf01):
     assert len(scored) >= 0.9 * len(held)
     model_err = np.mean([a for a, _ in scored])
     flat_err = np.mean([b for _, b in scored])
-    assert model_err <= flat_err * 1.05
+    assert model_err <= flat_err * (1 + 1e-9)
+
+
+def test_forecast_follows_clear_weekdays():
+    days = pd.date_range("2015-01-01", "2015-06-30")
+    out = models._fit_and_forecast(pd.DataFrame({"category": "x", "day": days, "net": 100.0 + 50 * (days.weekday == 5) + 0.1 * np.arange(len(days))}))
+    saturday = np.array([d.weekday() == 5 for d in out["forecast_date"]])
+    assert len(out) == 31 - 1 and out["forecast_net_amount"][saturday].min() > out["forecast_net_amount"][~saturday].max() + 40
+
+
+def test_next_month_buyers(spark, sf01, tmp_path):
+    bought, seen = events(spark, sf01, "purchase"), visits(spark, sf01)
+    scores = {r["User_ID"]: r["score"] for r in buyers.score_buyers(bought, seen, buyers.AS_OF, str(tmp_path / "model")).collect()}
+    landed = F.col("ingest_ts") < F.lit(buyers.AS_OF).cast("timestamp_ntz")
+    assert scores.keys() == {r[0] for r in bought.where(landed).select("User_ID").distinct().collect()}
+    june = {r[0] for r in bought.where(F.trunc("event_ts", "month") == F.lit(buyers.AS_OF)).select("User_ID").distinct().collect()}
+    rank = pd.Series(scores).rank()
+    hit = rank.index.isin(june)
+    auc = (rank[hit].sum() - hit.sum() * (hit.sum() + 1) / 2) / (hit.sum() * (~hit).sum())
+    assert auc >= 0.75 and all(0 <= s <= 1 for s in scores.values())
+    again = buyers.score_buyers(bought.where(landed), seen.where(landed), buyers.AS_OF, str(tmp_path / "again")).collect()
+    assert {r["User_ID"]: r["score"] for r in again} == scores
+
+
+def test_cut_offs_cross_the_year():
+    assert buyers.cut_offs("2015-02-01", 3) == ["2015-02-01", "2015-01-01", "2014-12-01", "2014-11-01"]
 
 
 def test_segments_are_nearest_centres(spark, sf001):
