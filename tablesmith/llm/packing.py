@@ -13,14 +13,17 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.common import chunks_by_bytes, record_batch
+from tablesmith.llm.common import record_batch
 from tablesmith.session import stage_table
 from tablesmith.sources.tables import read_table
 
@@ -30,9 +33,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Open windows of a partition, and partitions whose leftovers are merged together.
 OPEN_WINDOWS = 256
 MERGED_PARTITIONS = 16
-_CACHED_CHUNKS = 1_000_000
+_CACHED_CHUNKS = 800_000
 _ENCODED_AT_ONCE = 20_000
-_CHARACTERS_AT_ONCE = 2_000_000
+# Punctuation between two words, or between a word and white space.
+_PUNCTUATION = r"([\pL\pN])([.,;:!?]+)([\s\pL\pN]|$)"
+_BYTES_AT_ONCE = 4_000_000
 _PIECE = "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.list_(pa.int32())), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
@@ -42,10 +47,31 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class ChunkEncoder(dict):
-    """Encodes texts by their space-separated chunks, each distinct chunk once.
+class Column32:
+    """Integers that are added in slices, in an array that doubles when it is full."""
 
-    Right for tokenizers that drop white space and never join tokens across it.
+    def __init__(self):
+        self.room, self.size = np.empty(1024, np.int32), 0
+
+    def add(self, more: np.ndarray) -> None:
+        end = self.size + len(more)
+        if end > len(self.room):
+            self.room = np.concatenate([self.room[: self.size], np.empty(max(end, 2 * self.size) - self.size, np.int32)])
+        self.room[self.size : end] = more
+        self.size = end
+
+
+@cache
+def _encoder(path: str) -> ChunkEncoder:
+    """One encoder for each Python worker, so that tasks share what it has learned."""
+    return ChunkEncoder(path)
+
+
+class ChunkEncoder:
+    """Encodes texts by their words and punctuation marks, each distinct one once.
+
+    Right for tokenizers that drop white space and never join it, or a word and the punctuation behind
+    it, into one token.
     """
 
     def __init__(self, path: str):
@@ -56,47 +82,43 @@ class ChunkEncoder(dict):
         self.reset()
 
     def reset(self) -> None:
-        self.clear()
-        self.new: list[str] = []
-        self.ids, self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def __missing__(self, chunk: str) -> int:
-        self[chunk] = at = len(self)
-        self.new.append(chunk)
-        return at
-
-    def _learn(self) -> None:
-        encoded = []
-        for at in range(0, len(self.new), _ENCODED_AT_ONCE):
-            encoded += [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(self.new[at : at + _ENCODED_AT_ONCE], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.concatenate(encoded)
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.ids, self.lengths, self.new = np.concatenate([self.ids, flat]), np.concatenate([self.lengths, lengths]), []
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after another, and the number of ids of each text."""
-        if len(self) > _CACHED_CHUNKS:
+        self.known: dict[str, int] = {}
+        self.ids, self.starts, self.lengths = Column32(), Column32(), Column32()
+
+    def _learn(self, chunks: list[str]) -> None:
+        for at in range(0, len(chunks), _ENCODED_AT_ONCE):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(chunks[at : at + _ENCODED_AT_ONCE], add_special_tokens=False)]
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            self.starts.add(self.ids.size + np.cumsum(lengths) - lengths)
+            self.lengths.add(lengths)
+            self.ids.add(np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (none of them null), one after another, and the number of ids of each text."""
+        if len(self.known) > _CACHED_CHUNKS:
             self.reset()
-        split = [t.split(" ") for t in texts]
-        which = np.fromiter((self[c] for chunks in split for c in chunks), np.int64)
-        if self.new:
-            self._learn()
-        lengths = self.lengths[which]
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), _PUNCTUATION, r"\1 \2 \3")
+        split = pc.split_pattern(spaced, " ")
+        chunks = split.flatten().dictionary_encode()
+        distinct, known = chunks.dictionary.to_pylist(), self.known
+        new = [c for c in distinct if c not in known]
+        known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+        self._learn(new)
+        which = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[chunks.indices.to_numpy()]
+        lengths = self.lengths.room[which].astype(np.int64)
         ends = np.cumsum(lengths)
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[which] - ends + lengths, lengths)]
-        ends = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
+        ids = self.ids.room[np.arange(ends[-1]) + np.repeat(self.starts.room[which] - ends + lengths, lengths)]
+        ends = np.concatenate([[0], ends])[np.cumsum(np.append(0, pc.list_value_length(split).to_numpy()))]
         return ids, np.diff(ends)
 
 
-_ENCODERS: dict[str, ChunkEncoder] = {}
-
-
-def _encoder(path: str) -> ChunkEncoder:
-    """One encoder for each Python worker, so that tasks share what it has learned."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = ChunkEncoder(path)
-    return _ENCODERS[path]
+def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows of about ``most`` bytes each (one long row is a range of its own)."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most, "right")))
+        yield start, end
+        start = end
 
 
 class Windows:
@@ -183,8 +205,8 @@ def pack_documents(
         partition = TaskContext.get().partitionId()
         next_id = partition << 32
         for batch in batches:
-            docs, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for a, b in chunks_by_bytes(texts, _CHARACTERS_AT_ONCE):
+            docs, texts = batch.column("doc_id").to_pylist(), batch.column("text")
+            for a, b in _slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
                 ids, counts = encoder.encode(texts[a:b])
                 done, ends = [], np.cumsum(counts)
                 for doc, end, n in zip(docs[a:b], ends.tolist(), counts.tolist(), strict=True):

@@ -52,19 +52,21 @@ def fit(texts: list[str], positive: np.ndarray, prior: float) -> tuple[dict[str,
     Only words whose frequency clearly differs between the two groups become features, so that a few
     examples with thousands of words cannot be learned by heart.
     """
-    sets = [text_words(t) for t in texts]
-    counts: dict[str, list[int]] = {}
-    for words, toxic in zip(sets, positive.tolist(), strict=True):
-        for w in words:
-            counts.setdefault(w, [0, 0])[toxic] += 1
+    # Words become numbers text by text, so that only distinct words are held as text.
+    numbers: dict[str, int] = {}
+    sets = [np.array([numbers.setdefault(w, len(numbers)) for w in text_words(t)], np.int32) for t in texts]
     n = np.maximum(1, [(~positive).sum(), positive.sum()])
-    seen = np.array(list(counts.values()), dtype=float).reshape(-1, 2)
+    seen = np.zeros((len(numbers), 2))
+    for words, toxic in zip(sets, positive.astype(int), strict=True):
+        seen[words, toxic] += 1
     pooled = (seen.sum(axis=1) + 1) / (n.sum() + 2)
     deviation = np.abs(seen[:, 1] / n[1] - seen[:, 0] / n[0]) / np.sqrt(pooled * (1 - pooled) * (1 / n).sum())
-    vocabulary = {w: i for i, w in enumerate(sorted(w for w, d in zip(counts, deviation, strict=True) if d >= _LEAST_DEVIATION))}
-    rows = [[vocabulary[w] for w in words if w in vocabulary] for words in sets]
+    vocabulary = {w: i for i, w in enumerate(sorted(w for w, d in zip(numbers, deviation, strict=True) if d >= _LEAST_DEVIATION))}
+    feature = np.full(len(numbers), -1)
+    feature[[numbers[w] for w in vocabulary]] = np.arange(len(vocabulary))
+    rows = [(found := feature[words])[found >= 0] for words in sets]
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column = np.fromiter((c for r in rows for c in r), np.int64, len(row))
+    column = np.concatenate([np.empty(0, np.int64), *rows]).astype(np.int64)
     share = np.where(positive, 1 / max(1, positive.sum()), 0), np.where(positive, 0, 1 / max(1, (~positive).sum()))
     weights, bias = np.zeros(len(vocabulary)), math.log(prior / (1 - prior))
     first, second = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
@@ -89,7 +91,7 @@ def train(documents: DataFrame, labels: DataFrame, held_out_of: int = HELD_OUT_O
     """Classifiers from labelled rows outside the held-out fold (crc32 of the id, remainder 0).
 
     Each draws ``POSITIVES`` confirmed toxic rows and ``UNLABELLED`` rows whose label it doesn't read;
-    the class prior is the toxic share of all training labels. Rows without id or text are left out.
+    the class prior is the toxic share of all training labels, kept below 1 by one more harmless row. Rows without id or text are left out.
     Returns an empty list when there is no toxic row to learn from.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & (crc_remainder("doc_id", held_out_of) != 0))
@@ -97,7 +99,7 @@ def train(documents: DataFrame, labels: DataFrame, held_out_of: int = HELD_OUT_O
     totals = known.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     if not totals["toxic"]:
         return []
-    prior = min(0.9, totals["toxic"] / totals["n"])
+    prior = totals["toxic"] / (totals["n"] + 1)
     draws = []
     for bag in range(CLASSIFIERS):
         order = F.xxhash64("doc_id", F.lit(bag)), "doc_id"
