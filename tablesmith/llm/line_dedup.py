@@ -109,15 +109,17 @@ def remove_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     not the text lose the lines found for either. Columns named n_lines and n_removed are replaced.
     """
     rows = df.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    cuts = repeated_runs(rows, least_words).groupBy("doc").agg(F.collect_set(F.struct("first", "end")).alias("_cuts"))
-    joined = df.drop("n_lines", "n_removed").join(cuts.withColumnRenamed("doc", "_doc"), F.col(doc_id) == F.col("_doc"), "left").drop("_doc")
+    # Longer than every column's name, so that no name clashes.
+    own = "_" * (1 + max(map(len, df.columns)))
+    doc, cuts, kept = f"{own}doc", f"{own}cuts", f"{own}kept"
+    found = repeated_runs(rows, least_words).groupBy(F.col("doc").alias(doc)).agg(F.collect_set(F.struct("first", "end")).alias(cuts))
+    joined = df.drop("n_lines", "n_removed").join(found, F.col(doc_id) == F.col(doc), "left").drop(doc)
     lines = F.split(F.col(text), "\n", -1)
-    cut = lambda at: F.exists("_cuts", lambda x: (at >= x["first"]) & (at < x["end"]))
-    kept = F.when(F.col("_cuts").isNull(), lines).otherwise(F.filter(lines, lambda _, at: ~cut(at)))
-    out = joined.withColumn("_kept", kept).withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-    out = out.withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(F.col("n_lines")))
-    out = out.withColumn("n_removed", F.when(F.col(text).isNull(), 0).otherwise(F.col("n_lines") - F.size("_kept")))
-    return out.withColumn(text, F.array_join("_kept", "\n")).drop("_kept", "_cuts")
+    cut = lambda at: F.exists(cuts, lambda x: (at >= x["first"]) & (at < x["end"]))
+    out = joined.withColumn(kept, F.when(F.col(cuts).isNull(), lines).otherwise(F.filter(lines, lambda _, at: ~cut(at))))
+    out = out.withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(F.coalesce(F.size(lines), F.lit(0))))
+    out = out.withColumn("n_removed", F.when(F.col(text).isNull(), 0).otherwise(F.col("n_lines") - F.size(kept)))
+    return out.withColumn(text, F.array_join(kept, "\n")).drop(kept, cuts)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,9 @@ def test_later_line_runs_go(spark):
     rows = [(1, "x\n" + run + "\ny", 0), (2, run, 0), (3, "z\n" + run, 0), (4, "a b c d e", 0), (5, None, 0), (6, "", 0)]
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert got == {1: rows[0][1], 2: "", 3: "z", 4: "a b c d e", 5: None, 6: ""}
+    clashing = spark.createDataFrame([(*r, 7, 8) for r in rows], "_doc long, text string, _cuts int, _kept int, n_lines int")
+    out = line_dedup.remove_repeated_lines(clashing, "_doc").collect()
+    assert {r["_doc"]: r["text"] for r in out} == got and all((r["_cuts"], r["_kept"]) == (0, 7) for r in out)
 
 
 def test_near_duplicates_equal_all_pairs(docs):
@@ -122,6 +125,13 @@ def test_language_model_base_counts(docs):
     assert {r["train_tokens"] for r in rows} == {sum(r["n_tokens"] for r in rows if not r["held_out"])}
 
 
+def test_a_long_unseen_word_costs_all_its_letters(spark):
+    rows = [(i, "the word " * 20 + str(i), 1) for i in range(40)] + [(i, "the " + "qzxj" * 250 * (i % 2 + 1), 1) for i in range(100, 140)]
+    held_out = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows[:40] + rows[45:47], DOCS), held_out_of=1).collect()}
+    short, long = sorted((held_out[r[0]] for r in rows[45:47]), reverse=True)
+    assert short < -500 and long < 1.8 * short
+
+
 def test_every_spelling_context_keeps_its_own_counts():
     rng = random.Random(7)
     spelled = list({"".join(rng.choices("abcdefghijklmnop", k=9)).encode() for _ in range(60_000)})
