@@ -10,12 +10,13 @@ a single task, and it is broadcast under that bound.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.functions.draws import DEFAULT_SEED, draw
+from tablesmith.functions.draws import DEFAULT_SEED
 from tablesmith.operators.joins import broadcast_if_bounded
 from tablesmith.session import materialize
 
@@ -80,47 +81,51 @@ def dense_keys(df: DataFrame, key: str, name: str) -> DataFrame:
     return global_row_number(distinct, [F.col(key).asc()], name)
 
 
-DEFAULT_PERMUTATION_BITS = 12
+# Rounds of mixing; tests show no trace of the input's order from 16 rounds on, at any number of rows.
+PERMUTATION_ROUNDS = 24
+# Numbers up to 2**40 times a factor below 2**22 stay within a bigint.
+MAX_PERMUTED = 1 << 40
 
 
-def permutation_keys(
-    df: DataFrame,
-    ordinal: str,
-    salts: Sequence[str],
-    seed: int = DEFAULT_SEED,
-    bits: int = DEFAULT_PERMUTATION_BITS,
-) -> DataFrame:
-    """Add one column per salt holding an independent uniform permutation of 1..N.
+def permutation_rounds(salt: str, seed: int = DEFAULT_SEED) -> list[tuple[int, int, int]]:
+    """What each round of a permutation turns, multiplies and adds; see :func:`permuted`."""
+    digests = [hashlib.md5(f"{seed}|{salt}|{r}".encode()).digest() for r in range(PERMUTATION_ROUNDS)]
+    number = int.from_bytes
+    return [(number(d[:5], "big"), number(d[5:8], "big") % (1 << 22) | 1, number(d[8:13], "big")) for d in digests]
 
-    Row r gets the rank of ``(draw(salt, r), r)`` among all rows. The top ``bits`` bits of the draw
-    split the rows into 2**bits hash buckets that are already in draw order, so ranks are bucket
-    offsets plus ``row_number()`` inside each bucket: no single task sees more than one bucket's
-    rows, and only the bucket-count table (at most ``len(salts) * 2**bits`` rows) is broadcast.
-    ``ordinal`` must be unique and non-null. The result depends on neither partitioning nor ``bits``.
+
+def permuted(ordinal: Column | str, first: int, last: int, salt: str, seed: int = DEFAULT_SEED) -> Column:
+    """The place of ``ordinal`` in a random permutation of ``first..last``, as a plain expression.
+
+    Every round turns the numbers by some steps in a circle, then shuffles those below the largest power
+    of two that fits: times an odd factor, plus a constant, upper bits folded into the lower ones. Each step
+    maps the range onto itself, so no two rows meet and no row needs to know another: there is no sort and
+    no shuffle. ``salt`` names the generated column; different salts permute independently.
+    """
+    n = last - first + 1
+    if n > MAX_PERMUTED:
+        raise ValueError(f"can't permute more than {MAX_PERMUTED} numbers")
+    bits = max(1, n).bit_length() - 1
+    below, half = 1 << bits, (bits + 1) // 2
+    rounds = F.array(*[F.struct(*[F.lit(v).cast("long").alias(k) for k, v in zip(("turn", "times", "plus"), r, strict=True)])
+                       for r in permutation_rounds(salt, seed)])
+
+    def step(x: Column, r: Column) -> Column:
+        turned = (x + r["turn"]) % F.lit(max(1, n))
+        mixed = (turned * r["times"] + r["plus"]).bitwiseAND(F.lit(below - 1).cast("long"))
+        return F.when(turned < below, mixed.bitwiseXOR(F.shiftright(mixed, half))).otherwise(turned)
+
+    start = (F.col(ordinal) if isinstance(ordinal, str) else ordinal).cast("long") - first
+    return F.aggregate(rounds, start, step) + first
+
+
+def permutation_keys(df: DataFrame, ordinal: str, salts: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add one column per salt holding an independent random permutation of the ordinals.
+
+    ``ordinal`` must number the rows without gaps or repeats, from any start. Its range is looked up first;
+    the columns themselves are expressions, so they need no exchange and don't depend on partitioning.
     """
     if not salts:
         return df
-    if not 0 <= bits <= 20:
-        raise ValueError("bits must lie in 0..20")
-    n_buckets = 1 << bits
-
-    def numbered(keys: DataFrame, salt_col: Column) -> DataFrame:
-        keys = keys.withColumn("_draw", draw(ordinal, salt_col, seed))
-        keys = keys.withColumn("_bucket", F.shiftright("_draw", 60 - bits) if bits else F.lit(0).cast("long"))
-        counts = keys.groupBy("_salt", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-        offsets = _running_offsets(counts, ["_bucket"], "_n", group_cols=["_salt"])
-        keys = keys.join(broadcast_if_bounded(offsets, len(salts) * n_buckets), ["_salt", "_bucket"])
-        w = Window.partitionBy("_salt", "_bucket").orderBy("_draw", ordinal)
-        return keys.withColumn("_perm", F.col("_offset") + F.row_number().over(w)).drop("_draw", "_bucket", "_offset")
-
-    if len(salts) == 1:
-        salt = salts[0]
-        out = numbered(df.withColumn("_salt", F.lit(salt)), F.col("_salt"))
-        return out.withColumnRenamed("_perm", salt).drop("_salt")
-
-    keys = df.select(ordinal).withColumn("_salt", F.explode(F.array(*[F.lit(s) for s in salts])))
-    ranked = numbered(keys, F.col("_salt"))
-    wide = ranked.groupBy(ordinal).agg(
-        *[F.max(F.when(F.col("_salt") == s, F.col("_perm"))).alias(s) for s in salts]
-    )
-    return df.join(wide, ordinal)
+    first, last = df.agg(F.min(ordinal), F.max(ordinal)).first()
+    return df.withColumns({s: permuted(ordinal, first or 1, last or 0, s, seed) for s in salts})

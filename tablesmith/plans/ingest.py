@@ -11,7 +11,7 @@ from tablesmith.functions.draws import DEFAULT_SEED
 from tablesmith.functions.udfs import apply_rows, apply_values
 from tablesmith.operators.numbering import global_row_number
 from tablesmith.plans.marketing import ORDINAL, enrich, export_tables, read_extract, write_tables
-from tablesmith.plans.marketing_schema import PERMUTATION_KEYS, RAW_COLUMNS, RAW_FIELDS, WIDE_TABLE, table_schema
+from tablesmith.plans.marketing_schema import RAW_COLUMNS, RAW_FIELDS, WIDE_TABLE, table_schema
 from tablesmith.session import output_path
 from tablesmith.sources.csv import reload_csv
 from tablesmith.sources.extract_lines import parse_extract_lines
@@ -69,7 +69,6 @@ def append_extract_files(spark: SparkSession, lines: DataFrame, out_dir: str, se
     rows = ingest_extract_lines(spark, lines, f"{out_dir}/{batch}")
     ordered = global_row_number(rows, [F.col("file_name"), F.col("line_no")], ORDINAL).withColumn(ORDINAL, F.col(ORDINAL) + before)
     enriched = enrich(ordered.select(*RAW_COLUMNS, ORDINAL), seed)
-    enriched = enriched.withColumns({k: F.col(k) + before for k in PERMUTATION_KEYS})
     write_tables(spark, enriched, f"{out_dir}/{batch}")
     counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows")).unionByName(names)
     counts = counts.groupBy("file_name").agg(F.sum("n_rows").alias("n_rows"))

@@ -62,9 +62,8 @@ def enrich(
     seed: int = DEFAULT_SEED,
     keys: list[str] | None = None,
     ordinal: str = ORDINAL,
-    bits: int = 12,
 ) -> DataFrame:
-    """Add the generated columns and types to ``raw`` (28 columns plus a unique ordinal).
+    """Add the generated columns and types to ``raw`` (28 columns plus an ordinal without gaps).
 
     ``keys`` selects which permutation keys to build (all five by default); the other generated
     columns are plain expressions that Catalyst drops when a projection does not use them.
@@ -86,7 +85,7 @@ def enrich(
     }
     generated.update({flag: cast_flag(flag) for flag in FLAG_COLUMNS})
     out = raw.withColumns(generated).withColumnRenamed("Complain", "Complain_Times")
-    return permutation_keys(out, ordinal, keys, seed, bits)
+    return permutation_keys(out, ordinal, keys, seed)
 
 
 def build_table(spark: SparkSession, folder: str, table: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tablesmith.operators.numbering import permutation_rounds
+
 # The 28 input columns of the customer extract, in the extract's order, with their types.
 RAW_FIELDS: list[tuple[str, DataType]] = [
     ("User_ID", LongType()),
@@ -140,6 +142,15 @@ def _draw_sql(salt: str, seed: int = 42) -> str:
     return f"CAST(('0x' || substr(md5(concat_ws('|', '{seed}', '{salt}', CAST(_ordinal AS VARCHAR))), 1, 15)) AS BIGINT)"
 
 
+def _permuted_sql(salt: str) -> str:
+    """The ordinal's place in the permutation of 1..N that ``salt`` names, N being the rows of the extract."""
+    rounds = ", ".join(f"[{turn}, {times}, {plus}]" for turn, times, plus in permutation_rounds(salt))
+    turned = "((s[1] + r[1]) % _n)"
+    mixed = f"(({turned} * r[2] + r[3]) & (_below - 1))"
+    step = f"[CASE WHEN {turned} < _below THEN xor({mixed}, {mixed} >> _half) ELSE {turned} END]"
+    return f"list_reduce([{rounds}], lambda s, r: {step}, [_ordinal - 1])[1] + 1"
+
+
 _ENROLL_SQL = """coalesce(
       CAST(try_strptime(trim(Date_Enroll), '%Y-%m-%d') AS DATE),
       CASE WHEN regexp_matches(trim(Date_Enroll), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$') THEN
@@ -149,12 +160,12 @@ _ENROLL_SQL = """coalesce(
 
 def _wide_sql() -> str:
     flags = ",\n    ".join(f"coalesce({f} <> 0, true) AS {f}" for f in FLAG_COLUMNS)
-    perms = ",\n    ".join(
-        f"row_number() OVER (ORDER BY {_draw_sql(k)}, _ordinal) AS {k}" for k in PERMUTATION_KEYS)
+    perms = ",\n    ".join(f"{_permuted_sql(k)} AS {k}" for k in PERMUTATION_KEYS)
     code = (f"(CASE WHEN Complain = 0 THEN 'N' ELSE ['A', 'P', 'S'][CAST({_draw_sql('Complain_Code')} % 3 AS INTEGER) + 1] END)"
             " || printf('%04d', _ordinal)")
     return f"""
-WITH r AS (SELECT *, row_number() OVER () AS _ordinal FROM marketing_raw),
+WITH n AS (SELECT count(*) AS _n, CAST(floor(log2(greatest(1, count(*)))) AS BIGINT) AS _bits FROM marketing_raw),
+r AS (SELECT m.*, row_number() OVER () AS _ordinal, _n, CAST(1 AS BIGINT) << _bits AS _below, (_bits + 1) // 2 AS _half FROM marketing_raw m, n),
 g AS (
   SELECT * EXCLUDE (Date_Enroll, Complain, AcceptedCmp1, AcceptedCmp2, AcceptedCmp3, AcceptedCmp4, AcceptedCmp5, Response),
     {_ENROLL_SQL} AS Date_Enroll,

@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-import hashlib
-
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablesmith.operators.numbering import dense_keys, file_ordinal, global_row_number, permutation_keys
-
-
-def _draw(seed, salt, key):
-    return int(hashlib.md5(f"{seed}|{salt}|{key}".encode()).hexdigest()[:15], 16)
+from tablesmith.operators.numbering import dense_keys, file_ordinal, global_row_number, permutation_keys, permuted
 
 
-@pytest.mark.parametrize("n", [0, 1, 2240, 10001])
-def test_permutation_is_exactly_one_to_n(spark, n):
-    df = spark.range(n).select((F.col("id") * 7 + 3).alias("k"))
-    out = permutation_keys(df, "k", ["Purchase_ID", "Response_ID"], bits=4)
-    rows = out.collect()
-    assert len(rows) == n
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 2240, 4095, 4096, 10001])
+@pytest.mark.parametrize("first", [1, 501])
+def test_permutation_is_exactly_the_ordinals(spark, n, first):
+    df = spark.range(first, first + n).withColumnRenamed("id", "k")
+    rows = permutation_keys(df, "k", ["Purchase_ID", "Response_ID"]).collect()
     for key in ["Purchase_ID", "Response_ID"]:
-        assert sorted(r[key] for r in rows) == list(range(1, n + 1))
+        assert sorted(r[key] for r in rows) == list(range(first, first + n))
     if n > 10:
         assert [r["Purchase_ID"] for r in rows] != [r["Response_ID"] for r in rows]
 
 
-def test_permutation_equals_rank_of_draw_and_ignores_partitioning(spark):
-    keys = list(range(1, 3001))
-    expected = {k: i + 1 for i, k in enumerate(sorted(keys, key=lambda k: (_draw(42, "Purchase_ID", k), k)))}
-    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
-    for parts, bits in [(1, 0), (7, 5), (3, 12)]:
-        got = dict(permutation_keys(df.repartition(parts), "k", ["Purchase_ID"], bits=bits)
-                   .select("k", "Purchase_ID").collect())
-        assert got == expected
+def test_permutation_needs_no_exchange_and_ignores_partitioning(spark):
+    df = spark.range(1, 3001).withColumnRenamed("id", "k")
+    salts = ["Purchase_ID", "Consumption_ID", "Response_ID", "Deal_Storage_ID", "Survey_Approach_ID"]
+    out = permutation_keys(df, "k", salts)
+    assert "Exchange" not in out._jdf.queryExecution().toString()
+    runs = [sorted(tuple(r) for r in permutation_keys(df.repartition(p), "k", salts).collect()) for p in (1, 7)]
+    assert runs[0] == runs[1] == sorted(tuple(r) for r in out.collect())
+
+
+def test_permutations_look_random(spark):
+    # Just below a power of two the fewest numbers are mixed in each round.
+    n, seeds = 4095, range(60)
+    df = spark.range(1, n + 1).select(*[permuted("id", 1, n, "a", s).alias(f"a{s}") for s in seeds], permuted("id", 1, n, "b", 0).alias("b"))
+    places = np.array(df.collect()).T
+    lines = np.arange(n)
+    # Correlations of random permutations have a standard deviation of 1 / sqrt(n - 1).
+    order = [np.corrcoef(p, lines)[0, 1] * np.sqrt(n - 1) for p in places]
+    neighbours = [np.corrcoef(p[1:], p[:-1])[0, 1] * np.sqrt(n - 1) for p in places]
+    pairs = [np.corrcoef(a, b)[0, 1] * np.sqrt(n - 1) for a, b in zip(places, places[1:])]
+    for found in (order, neighbours, pairs):
+        assert np.std(found) < 1.4 and np.abs(found).max() < 5
+    assert 0.5 < np.mean([(p == lines + 1).sum() for p in places]) < 1.6  # one fixed point on average
 
 
 def test_global_row_number_orders_and_has_no_gaps(spark):
