@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tablesmith.operators.joins import broadcast_if_bounded
 from tablesmith.operators.numbering import global_row_number
 
+# Most rows of one group that a join sends to the same task.
+PIECE_ROWS = 500_000
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``cols`` (at least one) treating null keys as equal; keeps one copy of the key columns."""
@@ -33,17 +36,19 @@ def group_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[st
     """Add ``_pos`` (1-based position inside the group by ``order``) and ``_gsize`` (group size).
 
     Numbering runs over a global sort on (group, order), so a large group is spread over many
-    range partitions; group starts and sizes come from a partial-then-final aggregate.
+    range partitions. Group starts and sizes are looked up per piece of a group, so that where the lookup
+    table is too large to broadcast, a join still deals a large group out to many tasks.
     """
     numbered = global_row_number(df, [*[F.col(c).asc_nulls_first() for c in group_cols], *order], "_grn")
     if not group_cols:
         return numbered.withColumnRenamed("_grn", "_pos").withColumn("_gsize", F.lit(numbered.count()))
-    stats = numbered.groupBy(*group_cols).agg(F.min("_grn").alias("_gstart"), F.count(F.lit(1)).alias("_gsize"))
-    # The per-group table is broadcast when its size is within the limit, so the sorted rows are not
-    # shuffled again by group (which would put a large group back into one task).
+    numbered = numbered.withColumn("_piece", F.floor(F.col("_grn") / PIECE_ROWS))
+    pieces = numbered.groupBy(*group_cols, "_piece").agg(F.min("_grn").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*group_cols)
+    stats = pieces.select(*group_cols, "_piece", F.min("_first").over(group).alias("_gstart"), F.sum("_n").over(group).alias("_gsize"))
     stats = broadcast_if_bounded(stats, stats.count())
-    out = null_safe_join(numbered, stats, list(group_cols))
-    return out.withColumn("_pos", F.col("_grn") - F.col("_gstart") + 1).drop("_grn", "_gstart")
+    out = null_safe_join(numbered, stats, [*group_cols, "_piece"])
+    return out.withColumn("_pos", F.col("_grn") - F.col("_gstart") + 1).drop("_grn", "_gstart", "_piece")
 
 
 def exact_percentiles(

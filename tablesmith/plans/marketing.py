@@ -18,8 +18,10 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from tablesmith.functions.columns import CHANNELS, cast_flag, classify_prefix, format_code, parse_date
 from tablesmith.functions.draws import DEFAULT_SEED, random_choice, random_date
-from tablesmith.operators.numbering import file_ordinal, line_ordinal, permutation_keys
+from tablesmith.operators.joins import join_lookup
+from tablesmith.operators.numbering import dense_keys, file_ordinal, line_ordinal, permutation_keys
 from tablesmith.operators.profile import head_rows, profile_columns
+from tablesmith.operators.ranking import null_safe_join
 from tablesmith.plans.marketing_schema import (
     CLICK_DATE_RANGE,
     COMPLAINT_LABELS,
@@ -267,3 +269,46 @@ ENTITY_REJOIN_CHECK_SQL = """
 SELECT count(*) AS wide_rows, count(*) AS rejoined_rows, CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS extra_rows
 FROM marketing_raw
 """
+
+
+ROW_KEYS = ["extract_row", "customer_key"]
+
+
+def export_keyed_tables(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int = DEFAULT_SEED) -> None:
+    """Write the seven entity tables with each row's number in the extract and its customer's surrogate key.
+
+    The two columns come first. Rows without a ``User_ID`` have no customer key.
+    """
+    keys = dense_keys(raw, "User_ID", "customer_key")
+    keyed = join_lookup(enrich(raw, seed).withColumnRenamed(ORDINAL, "extract_row"), keys, "User_ID")
+    wide = stage_table(keyed.select(*ROW_KEYS, *WIDE_COLUMNS), "keyed-wide-table")
+    for name, columns in ENTITY_TABLES.items():
+        csv_sink(wide.select(*ROW_KEYS, *columns), f"{out_dir}/{name}")
+
+
+def rejoin_keyed_tables(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Put the wide rows together again from the seven written tables, by row number and customer key alone."""
+    row_keys = StructType([StructField(k, LongType()) for k in ROW_KEYS])
+    out = None
+    for name in ENTITY_TABLES:
+        table = reload_csv(spark, f"{out_dir}/{name}", StructType([*row_keys.fields, *table_schema(name).fields]), multi_line=True)
+        if out is None:
+            out = table
+        else:
+            out = null_safe_join(out, table.select(*ROW_KEYS, *[c for c in table.columns if c not in out.columns]), ROW_KEYS)
+    return out.select(*ROW_KEYS, *WIDE_COLUMNS)
+
+
+def customer_key_in_entity_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write entity tables whose rows can be told apart and rejoined exactly, and return them rejoined."""
+    out_dir = output_path(spark, folder, "keyed_warehouse")
+    export_keyed_tables(spark, read_extract(spark, table_path(folder, "marketing_raw")), out_dir)
+    return rejoin_keyed_tables(spark, out_dir)
+
+
+CUSTOMER_KEY_IN_ENTITY_TABLES_SQL = f"""
+WITH w AS ({WIDE_TABLE_SQL}),
+k AS (SELECT User_ID, row_number() OVER (ORDER BY User_ID) AS customer_key
+      FROM (SELECT DISTINCT User_ID FROM marketing_raw WHERE User_ID IS NOT NULL))
+SELECT CAST(substr(Complain_Code, 2) AS BIGINT) AS extract_row, customer_key, w.* FROM w LEFT JOIN k USING (User_ID)
+"""

@@ -15,6 +15,7 @@ CASES = {
     "reload_profile": (marketing.reload_profile, marketing_schema.RELOAD_PROFILE_SQL),
     "entity_rejoin_check": (marketing.entity_rejoin_check, marketing.ENTITY_REJOIN_CHECK_SQL),
     "written_table_previews": (marketing.written_table_previews, marketing.WRITTEN_TABLE_PREVIEWS_SQL),
+    "customer_key_in_entity_tables": (marketing.customer_key_in_entity_tables, marketing.CUSTOMER_KEY_IN_ENTITY_TABLES_SQL),
     "dedupe_marketing_raw": (customers.dedupe_marketing_raw, customers.DEDUPE_MARKETING_RAW_SQL),
     "validate_marketing_raw": (customers.validate_marketing_raw, customers.VALIDATE_MARKETING_RAW_SQL),
     "conflicting_customer_records": (customers.conflicting_customer_records, customers.CONFLICTING_CUSTOMER_RECORDS_SQL),

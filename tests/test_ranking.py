@@ -8,6 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablesmith.operators import ranking
 from tablesmith.operators.ordered import sessionize
 from tablesmith.operators.ranking import exact_medians, exact_percentiles, tile_of_position, top_k_per_group
 
@@ -38,6 +39,24 @@ def test_exact_percentiles_and_median(spark):
         assert abs(med[g] - m) < 1e-9
 
 
+def test_positions_with_more_groups_than_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "broadcast_if_bounded", lambda small, rows: small)
+    monkeypatch.setattr(ranking, "PIECE_ROWS", 100)
+    rows = [*_rows(), (None, 1, 2.0), (None, 2, 1.0)]
+    out = ranking.group_positions(spark.createDataFrame(rows, "g string, id bigint, v double"), ["g"], [F.col("v"), F.col("id")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {(r["g"], r["id"]): (r["_pos"], r["_gsize"]) for r in out.collect()}
+        join = next(line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "SortMergeJoin" in line)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "_piece" in join
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r[2], r[1]) for r in rows if r[0] == g)
+        assert [found[g, i] for _, i in ordered] == [(n + 1, len(ordered)) for n in range(len(ordered))]
+
+
 def test_top_k_per_group_is_exact(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, id bigint, v double")
