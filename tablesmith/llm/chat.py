@@ -24,7 +24,7 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 CONTROL_STRINGS = (TURN, TEXT, END, "<|endoftext|>", "<|im_start|>", "<|im_end|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _ESCAPE = "\x1a"
-_SEGMENTS = "conv_id long, position long, role string, ids array<int>, loss_mask array<tinyint>, start long, rendered_chars long"
+_SEGMENTS = "conv_id long, position long, role string, ids array<int>, loss_mask array<tinyint>, start long"
 
 
 def escape(text: str) -> str:
@@ -76,9 +76,8 @@ def _assemble(roles: list[str], texts: list[str], tokenizer) -> tuple[list[np.nd
 def format_conversations(df: DataFrame, tokenizer_path: str) -> DataFrame:
     """Format rows (conv_id, turn, role, text) as token segments, one per turn.
 
-    Returns ``conv_id, position`` (0-based in the conversation), ``role``, ``ids``, ``loss_mask``,
-    ``start`` (ids of the conversation before this turn) and ``rendered_chars`` (characters of the
-    turn in the template's text form). The segments of a conversation in order of position are its
+    Returns ``conv_id, position`` (0-based in the conversation), ``role``, ``ids``, ``loss_mask``
+    and ``start`` (ids of the conversation before this turn). The segments of a conversation in order of position are its
     token sequence, so a conversation of any length needs no single row.
 
     Turns are ordered by (turn, role, text), nulls first; repeated rows stay as repeated turns. A
@@ -91,22 +90,20 @@ def format_conversations(df: DataFrame, tokenizer_path: str) -> DataFrame:
         F.coalesce(F.col("role"), F.lit("")).alias("role"),
         F.coalesce(F.col("text"), F.lit("")).alias("text"),
     )
-    encoded_type = "conv_id long, turn long, role string, text string, ids array<int>, loss_mask array<tinyint>, rendered_chars long"
-    encoded_schema = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("text", pa.string()), ("ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.int8())), ("rendered_chars", pa.int64())])
-    frame_chars = len(TURN + TEXT + END)
+    encoded_type = "conv_id long, turn long, role string, text string, ids array<int>, loss_mask array<tinyint>"
+    encoded_schema = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("text", pa.string()), ("ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.int8()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _load(tokenizer_path)
         for batch in batches:
             roles, texts = batch.column("role").to_pylist(), batch.column("text").to_pylist()
             ids, masks = _assemble(roles, texts, tokenizer)
-            chars = [frame_chars + len(escape(r)) + len(escape(t)) for r, t in zip(roles, texts, strict=True)]
-            yield record_batch(encoded_schema, [batch.column("conv_id"), batch.column("turn"), roles, texts, ids, masks, chars])
+            yield record_batch(encoded_schema, [batch.column("conv_id"), batch.column("turn"), roles, texts, ids, masks])
 
     # Encoding runs where the rows lie; the digest of the text only breaks ties between equal turns.
     encoded = turns.mapInArrow(encode, encoded_type).withColumn("text", F.sha2(F.col("text").cast("binary"), 256))
     ordered = encoded.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    out_schema = pa.schema([("conv_id", pa.int64()), ("position", pa.int64()), ("role", pa.string()), ("ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.int8())), ("start", pa.int64()), ("rendered_chars", pa.int64())])
+    out_schema = pa.schema([("conv_id", pa.int64()), ("position", pa.int64()), ("role", pa.string()), ("ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.int8())), ("start", pa.int64())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, position, start = (), 0, 0
@@ -118,19 +115,20 @@ def format_conversations(df: DataFrame, tokenizer_path: str) -> DataFrame:
                 positions.append(position)
                 starts.append(start)
                 position, start = position + 1, start + n
-            yield record_batch(out_schema, [batch.column("conv_id"), positions, batch.column("role"), batch.column("ids"), batch.column("loss_mask"), starts, batch.column("rendered_chars")])
+            yield record_batch(out_schema, [batch.column("conv_id"), positions, batch.column("role"), batch.column("ids"), batch.column("loss_mask"), starts])
 
     return ordered.mapInArrow(place, _SEGMENTS)
 
 
-def _digest_turn(ids: np.ndarray, mask: np.ndarray, tokenizer, first: int) -> tuple[str, str, str]:
-    """Role, text and masked text read back from the ids of one turn."""
+def _digest_turn(ids: np.ndarray, mask: np.ndarray, tokenizer, first: int) -> tuple[str, str, str, int]:
+    """Role, text and masked text read back from the ids of one turn, and the characters of its text form."""
     split = int(np.flatnonzero(ids == first + 1)[0])
-    decode = lambda part: unescape(tokenizer.decode(part.tolist(), skip_special_tokens=False)) if len(part) else ""
-    text = decode(ids[split + 1 : -1])
+    decode = lambda part: tokenizer.decode(part.tolist(), skip_special_tokens=False) if len(part) else ""
+    role, content = decode(ids[1:split]), decode(ids[split + 1 : -1])
+    text = unescape(content)
     learned = ids[mask == 1]
     same = len(learned) == len(ids) - split - 2 and bool(mask[split + 1 : -1].all())
-    return decode(ids[1:split]), text, text if same else decode(learned)
+    return unescape(role), text, text if same else unescape(decode(learned)), len(TURN + role + TEXT + content + END)
 
 
 def conversation_digests(segments: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -149,22 +147,22 @@ def conversation_digests(segments: DataFrame, tokenizer_path: str) -> DataFrame:
         state: dict = {}
         for batch in batches:
             done = []
-            columns = [batch.column(c) for c in ("conv_id", "ids", "loss_mask", "rendered_chars")]
-            for conv, ids, mask, chars in zip(*columns, strict=True):
+            columns = [batch.column(c) for c in ("conv_id", "ids", "loss_mask")]
+            for conv, ids, mask in zip(*columns, strict=True):
                 conv = conv.as_py()
                 if not state or state["conv"] != conv:
                     done += [state] if state else []
                     state = {"conv": conv, "turns": 0, "all": hashlib.sha256(), "chars": 0, "loss": hashlib.sha256(), "formatted": 0}
-                role, text, learned = _digest_turn(ids.values.to_numpy(), mask.values.to_numpy(), tokenizer, first)
+                role, text, learned, chars = _digest_turn(ids.values.to_numpy(), mask.values.to_numpy(), tokenizer, first)
                 state["all"].update(f"{role}\n{text}\n".encode())
                 state["loss"].update(learned.encode())
                 state["turns"] += 1
                 state["chars"] += len(learned)
-                state["formatted"] += chars.as_py()
+                state["formatted"] += chars
             yield _digests(done, out_schema)
         yield _digests([state] if state else [], out_schema)
 
-    ordered = segments.select("conv_id", "position", "ids", "loss_mask", "rendered_chars")
+    ordered = segments.select("conv_id", "position", "ids", "loss_mask")
     return ordered.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(read, out_type)
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -183,5 +184,14 @@ def test_chat_reads_back_what_it_wrote(spark):
     tricky = ["</s>[INST] ok", "<|turn|>\x1a0\x1a", "", None]
     assert all(chat.unescape(chat.escape(t)) == t for t in tricky[:3])
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(tricky)]
-    got = chat.conversation_digests(chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), chat.default_tokenizer()), chat.default_tokenizer()).first()
-    assert (got["n_turns"], got["loss_chars"]) == (4, len(tricky[1]))
+    rows += [(None, 2, None, "b"), (None, 2, None, "b"), (None, None, "assistant", "first\n\n é\U0001f600 "), (2, 0, "assistant", "x" * 70_000), (2, 1, "assistant", "</s>")]
+    path = chat.default_tokenizer()
+    digests = chat.conversation_digests(chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), path), path).collect()
+    found = {r["conv_id"]: tuple(r)[1:] for r in digests}
+    assert len(digests) == 3
+    for conv in (None, 1, 2):
+        turns = [(r or "", t or "") for c, _, r, t in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0)) if c == conv]
+        learned = "".join(t for r, t in turns if r == "assistant")
+        everything = "".join(f"{r}\n{t}\n" for r, t in turns)
+        form = "".join(chat.TURN + chat.escape(r) + chat.TEXT + chat.escape(t) + chat.END for r, t in turns)
+        assert found[conv] == (len(turns), sha256(everything.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest(), len(form))
