@@ -26,14 +26,12 @@ from tablesmith.sources.tables import read_table
 HALF = 16
 DIMENSIONS, LATENT, REST = 8192, 32, 160
 LEAST_COSINE = 0.33
-# Documents that the latent dimensions are fitted on; word frequencies come from all documents.
-FITTED_DOCUMENTS = 20_000
-_FITTING_TASKS = 64
 # Share of an item's words found in order, and of those in its last fifth.
 LEAST_COMMON, LEAST_ANSWER = 0.6, 0.3
 # Benchmark items that are searched for in one pass over the documents.
 ITEMS_AT_ONCE = 5_000
 _BYTES_AT_ONCE = 250_000
+_SLICES = 8
 _CLEAN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -42,14 +40,28 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.decode("utf-8", "replace").lower().encode().translate(_CLEAN).split()
 
 
-def _halves(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed words of all texts, where each half passage starts, and the text it belongs to."""
+def _halves(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of each half passage, filled up with ``DIMENSIONS``, and the text it belongs to."""
     hashed = pd.util.hash_array(np.array([w for ws in words for w in ws], dtype=object), categorize=False) % np.uint64(DIMENSIONS)
     counts = np.array([len(ws) for ws in words])
     n_halves = -(-counts // HALF)
     owner = np.repeat(np.arange(len(words)), n_halves)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(n_halves) - n_halves, n_halves)
-    return hashed.astype(np.int64), np.repeat(np.cumsum(counts) - counts, n_halves) + within * HALF, owner
+    places = within[:, None] * HALF + np.arange(HALF)
+    at = np.minimum(np.repeat(np.cumsum(counts) - counts, n_halves)[:, None] + places, len(hashed) - 1)
+    return np.where(places < np.repeat(counts, n_halves)[:, None], hashed.astype(np.int64)[at], DIMENSIONS), owner
+
+
+def _sums(vectors: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """The sum of the words' vectors for each half passage; the last vector is that of no word."""
+    total = vectors[halves[:, 0]]
+    for i in range(1, HALF):
+        total += vectors[halves[:, i]]
+    return total
+
+
+def _with_no_word(vectors: np.ndarray) -> np.ndarray:
+    return np.vstack([vectors, np.zeros_like(vectors[:1])])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[bytes]]]]:
@@ -64,65 +76,60 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list
 def _total(rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, list[list[bytes]]], None]) -> np.ndarray:
     """The sum over all documents of what ``add`` puts into an array of fixed ``shape``.
 
-    Every task sends one array; arrays are added in two steps, so that no task gets all of them.
+    Every task sends one array in slices; these are added in two steps, so that no task gets all of them.
     """
-    schema = pa.schema([("part", pa.int32()), ("data", pa.binary())])
+    kind, schema = "part int, slice int, data binary", pa.schema([("part", pa.int32()), ("slice", pa.int32()), ("data", pa.binary())])
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for _, words in _pieces(batches):
             add(total, words)
         if total.any():
-            yield record_batch(schema, [[TaskContext.get().partitionId() % 32], [total.astype(np.float32).tobytes()]])
+            slices = [part.tobytes() for part in np.array_split(total.astype(np.float32).ravel(), _SLICES)]
+            yield record_batch(schema, [[TaskContext.get().partitionId() % 32] * _SLICES, range(_SLICES), slices])
 
     def merge(table: pa.Table) -> pa.Table:
-        total = np.zeros(int(np.prod(shape)))
-        for data in table.column("data"):
-            total += np.frombuffer(data.as_buffer(), np.float32)
-        return pa.Table.from_batches([record_batch(schema, [[0], [total.astype(np.float32).tobytes()]])])
+        total = sum(np.frombuffer(data.as_buffer(), np.float32).astype(float) for data in table.column("data"))
+        return pa.Table.from_batches([record_batch(schema, [[0], [table.column("slice")[0].as_py()], [total.astype(np.float32).tobytes()]])])
 
-    sums = rows.mapInArrow(local, "part int, data binary").groupBy("part").applyInArrow(merge, "part int, data binary")
-    whole = sums.groupBy("part").applyInArrow(merge, "part int, data binary").first()
-    return np.frombuffer(whole["data"], np.float32).astype(float).reshape(shape) if whole else np.zeros(shape)
+    sums = rows.mapInArrow(local, kind).groupBy("part", "slice").applyInArrow(merge, kind)
+    whole = sorted(sums.groupBy("slice").applyInArrow(merge, kind).collect(), key=lambda r: r["slice"])
+    return np.frombuffer(b"".join(r["data"] for r in whole), np.float32).astype(float).reshape(shape) if whole else np.zeros(shape)
 
 
 def latent_space(rows: DataFrame, seed: int = 3) -> np.ndarray:
-    """Projection of hashed words (one row each): latent dimensions of passages, then the rest.
+    """Projection of hashed words (one row each, the last for no word): latent dimensions of passages, then the rest.
 
-    Words are weighed by their frequency in all documents. The latent dimensions are fitted on about
-    ``FITTED_DOCUMENTS`` of them, drawn by a hash of the id.
+    Both the words' weights, by their frequency, and the latent dimensions are fitted on all documents.
     """
 
     def count(total: np.ndarray, words: list[list[bytes]]) -> None:
-        hashed, starts, _ = _halves(words)
-        half = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashed))))
-        total[:-1] += np.bincount(np.unique(half * DIMENSIONS + hashed) % DIMENSIONS, minlength=DIMENSIONS)
-        total[-1] += len(starts)
+        halves = np.sort(_halves(words)[0], axis=1)
+        first = np.diff(halves, axis=1, prepend=-1) > 0
+        total[:-1] += np.bincount(halves[first], minlength=DIMENSIONS + 1)[:-1]
+        total[-1] += len(halves)
 
     frequency = _total(rows, (DIMENSIONS + 1,), count)
     weight = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 0.01
     random = np.random.default_rng(seed)
-    probe = (random.standard_normal((DIMENSIONS, LATENT)) * weight[:, None]).astype(np.float32)
+    probe = _with_no_word((random.standard_normal((DIMENSIONS, LATENT)) * weight[:, None]).astype(np.float32))
 
     def spread(total: np.ndarray, words: list[list[bytes]]) -> None:
-        hashed, starts, _ = _halves(words)
-        half = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashed))))
-        image = np.add.reduceat(probe[hashed], starts, axis=0)[half] * weight[hashed, None]
+        halves, _ = _halves(words)
+        image = _sums(probe, halves)
         for k in range(LATENT):
-            total[:, k] += np.bincount(hashed, image[:, k], DIMENSIONS)
+            total[:, k] += np.bincount(halves.ravel(), np.repeat(image[:, k], HALF), DIMENSIONS + 1)[:-1]
 
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, rows.count()))) < FITTED_DOCUMENTS
-    fitted = rows.where(share).repartition(_FITTING_TASKS)
-    basis = np.linalg.qr(_total(fitted, (DIMENSIONS, LATENT), spread))[0]
+    basis = np.linalg.qr(_total(rows, (DIMENSIONS, LATENT), spread) * weight[:, None])[0]
     rest = random.choice([-1.0, 1.0], (DIMENSIONS, REST)) / np.sqrt(REST)
     rest -= basis @ (basis.T @ rest)
-    return (np.hstack([basis, rest]) * weight[:, None]).astype(np.float32)
+    return _with_no_word((np.hstack([basis, rest]) * weight[:, None]).astype(np.float32))
 
 
 def _passages(words: list[list[bytes]], space: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors of passages, the text each belongs to and its first word there."""
-    hashed, starts, owner = _halves(words)
-    halves = np.add.reduceat(space[hashed], starts, axis=0)
+    places, owner = _halves(words)
+    halves = _sums(space, places)
     first = np.arange(len(owner)) - np.searchsorted(owner, owner)
     vectors = halves.copy()
     joined = np.flatnonzero(owner[1:] == owner[:-1])

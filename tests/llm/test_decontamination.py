@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from tablesmith.llm import decontamination
 
 
@@ -30,3 +33,11 @@ def test_planted_items_are_found(spark):
     assert sum((i, i % 100) in found for i in reworded) >= 0.9 * len(reworded) > 200
     assert sum(d >= 1300 for d, _ in found) <= 5
     assert decontamination.find_benchmark_passages(df.limit(0), benchmark).count() == 0
+
+
+def test_latent_space_is_fitted_on_all_documents(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", i), F.lit(90)).cast("string")))
+    texts = spark.range(0, 60_000, 1, 4).select("id", F.concat_ws(" ", words).alias("text"))
+    one, other = (decontamination.latent_space(texts.select((F.col("id") + shift).alias("doc_id"), "text")) for shift in (0, 1_000_000))
+    # Which ids the documents have is no part of the model.
+    assert np.allclose(one, other, atol=1e-3)
