@@ -188,6 +188,13 @@ SELECT coalesce(ch, 'direct') AS channel, count(*) AS n_purchases, sum(amount) A
 _LARGEST_BLOCK = 40
 
 
+def touches_near(purchases: DataFrame, touches: DataFrame, window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame:
+    """Visits on the days that the attribution windows of their customer's purchases cover."""
+    bought = F.to_date("event_ts")
+    days = purchases.select("User_ID", F.explode(F.sequence(F.date_sub(bought, window_days), bought)).alias("_day")).distinct()
+    return touches.withColumn("_day", F.to_date("visit_ts")).join(days, ["User_ID", "_day"], "left_semi").drop("_day")
+
+
 def touch_when_landed(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """Per ``event_id`` the latest visit up to the purchase among those that had landed when it landed.
 
@@ -195,7 +202,8 @@ def touch_when_landed(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     limits at once. The time before a purchase is cut into blocks whose lengths are powers of two
     microseconds, one for each binary digit of its time. Inside a block only the landing time is left to
     compare, and that is an ordered scan. A purchase asks for about twenty blocks, so the work grows in
-    proportion to the rows, also for one customer with a large share of them.
+    proportion to the rows, also for one customer with a large share of them. Only visits near a purchase
+    are put into blocks.
     """
     sizes = F.sequence(F.lit(0), F.lit(_LARGEST_BLOCK))
     end = epoch_micros("event_ts") + 1
@@ -206,7 +214,7 @@ def touch_when_landed(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     blocks = F.when(block % 2 == 1, F.array(block - 1)).otherwise(F.array().cast("array<bigint>"))
     blocks = F.when(F.col("size") == _LARGEST_BLOCK, F.concat(blocks, F.array(before))).otherwise(blocks)
     asked = asked.select("User_ID", "event_id", "ingest_ts", "size", F.explode(blocks).alias("block"))
-    held = touches.withColumn("size", F.explode(sizes)).withColumn("_t", epoch_micros("visit_ts")).withColumn("block", F.expr("shiftright(_t, size)"))
+    held = touches_near(purchases, touches).withColumn("size", F.explode(sizes)).withColumn("_t", epoch_micros("visit_ts")).withColumn("block", F.expr("shiftright(_t, size)"))
     held = held.where((F.col("block") % 2 == 0) | (F.col("size") == _LARGEST_BLOCK))
     key = ["User_ID", "size", "block"]
     held = held.join(asked.select(key).distinct(), key, "left_semi")

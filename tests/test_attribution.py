@@ -30,3 +30,9 @@ def test_latest_landed_visit_equals_a_plain_search(spark):
         else:
             assert found[event] is None or found[event]["visit_ts"] < at - dt.timedelta(days=7)
     assert waits > 20
+
+
+def test_only_visits_near_purchases_are_searched(spark):
+    visits = spark.sql("SELECT id % 2 AS User_ID, id AS visit_id, TIMESTAMP_NTZ'2015-01-01 12:00:00' + make_dt_interval(CAST(id AS INT)) AS visit_ts FROM range(60)")
+    purchases = spark.sql("SELECT 0L AS User_ID, 1L AS event_id, TIMESTAMP_NTZ'2015-01-31 12:00:00' AS event_ts")
+    assert sorted(r["visit_id"] for r in campaigns.touches_near(purchases, visits).collect()) == [24, 26, 28, 30]
