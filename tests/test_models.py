@@ -12,7 +12,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from tablesmith.plans import buyers, models
 from tablesmith.plans.customers import customers
 from tablesmith.plans.sales import events
@@ -33,8 +32,8 @@ def test_income_imputation_beats_median_on_held_out_incomes(spark, sf01):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_forecast_is_never_worse_than_the_flat_mean(spark, scale):
-    daily = models.daily_net_revenue(events(spark, os.path.join(data_root(), scale))).cache()
+def test_forecast_is_never_worse_than_the_flat_mean(spark, sf01, scale):
+    daily = models.daily_net_revenue(events(spark, os.path.join(os.path.dirname(sf01), scale))).cache()
     last = daily.agg(F.max("day")).first()[0]
     cut = last - dt.timedelta(days=30)
     train = daily.where(F.col("day") <= F.lit(cut))
