@@ -33,11 +33,13 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Open windows of a partition, and partitions whose leftovers are merged together.
 OPEN_WINDOWS = 256
 MERGED_PARTITIONS = 16
-_CACHED_CHUNKS = 800_000
-_ENCODED_AT_ONCE = 20_000
+_CACHED_CHUNKS = 400_000
+# Chunks that the tokenizer gets as one text, and texts that it gets at once.
+_JOINED_CHUNKS, _ENCODED_AT_ONCE = 100, 100
+_BETWEEN = "\x7f"
 # Punctuation between two words, or between a word and white space.
-_PUNCTUATION = r"([\pL\pN])([.,;:!?]+)([\s\pL\pN]|$)"
-_BYTES_AT_ONCE = 4_000_000
+_PUNCTUATION = r"([\pL\pN])([.,;:!?&$%#*=+/()-]+)([\s\pL\pN]|$)"
+_BYTES_AT_ONCE = 2_000_000
 _PIECE = "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.list_(pa.int32())), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
@@ -79,32 +81,73 @@ class ChunkEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.between = self._ids([_BETWEEN])[0]
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.marks_ends = bool(suffix)
         self.reset()
 
     def reset(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.starts, self.lengths = Column32(), Column32(), Column32()
+        self.ids, self.starts, self.lengths, self.uses = Column32(), Column32(), Column32(), Column32()
+
+    def forget(self) -> None:
+        """Make room: keep the chunks that came again since they were learned, unless these are too many as well."""
+        known, ids, starts, lengths, uses = self.known, self.ids.room, self.starts.room, self.lengths.room, self.uses.room[: self.uses.size]
+        self.reset()
+        kept = np.flatnonzero(uses > 1)
+        if len(kept) > _CACHED_CHUNKS // 2:
+            return
+        again = (uses > 1).tolist()
+        self.known = dict(zip((c for c, n in known.items() if again[n]), range(len(kept)), strict=True))
+        sizes = lengths[kept].astype(np.int64)
+        ends = np.cumsum(sizes)
+        self.starts.add(ends - sizes)
+        self.lengths.add(sizes)
+        self.uses.add(np.ones(len(kept), np.int32))
+        self.ids.add(ids[np.arange(sizes.sum()) + np.repeat(starts[kept] - ends + sizes, sizes)])
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, chunks: list[str]) -> None:
-        for at in range(0, len(chunks), _ENCODED_AT_ONCE):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(chunks[at : at + _ENCODED_AT_ONCE], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.starts.add(self.ids.size + np.cumsum(lengths) - lengths)
-            self.lengths.add(lengths)
-            self.ids.add(np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum()))
+        """Encode new chunks. Many are joined to one text, as a call for each would take most of the time."""
+        groups = [chunks[at : at + _JOINED_CHUNKS] for at in range(0, len(chunks), _JOINED_CHUNKS)]
+        # Words of letters alone end where an id says so; other chunks need a separator.
+        plain = [self.marks_ends and all(map(str.isalpha, g)) for g in groups]
+        texts = [" ".join(g) if p else f" {_BETWEEN} ".join([*g, ""]) for g, p in zip(groups, plain, strict=True)]
+        for at in range(0, len(groups), _ENCODED_AT_ONCE):
+            part = slice(at, at + _ENCODED_AT_ONCE)
+            for group, is_plain, ids in zip(groups[part], plain[part], self._ids(texts[part]), strict=True):
+                joined = np.array(ids, np.int32)
+                ends = np.flatnonzero(self.ends_word[joined] if is_plain else joined == self.between[0])
+                if len(ends) == len(group) and (is_plain or len(self.between) == 1):
+                    lengths = np.diff(ends, prepend=-1) - (not is_plain)
+                    joined = joined if is_plain else np.delete(joined, ends)
+                else:  # a chunk holds the separator itself, or several words
+                    single = self._ids(group)
+                    lengths = np.array([len(x) for x in single])
+                    joined = np.fromiter(chain.from_iterable(single), np.int32, lengths.sum())
+                self.starts.add(self.ids.size + np.cumsum(lengths) - lengths)
+                self.lengths.add(lengths)
+                self.ids.add(joined)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (none of them null), one after another, and the number of ids of each text."""
         if len(self.known) > _CACHED_CHUNKS:
-            self.reset()
+            self.forget()
         spaced = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), _PUNCTUATION, r"\1 \2 \3")
         split = pc.split_pattern(spaced, " ")
         chunks = split.flatten().dictionary_encode()
-        distinct, known = chunks.dictionary.to_pylist(), self.known
-        new = [c for c in distinct if c not in known]
+        distinct, known = chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known
+        new = sorted((c for c in distinct if c not in known), key=str.isalpha)
         known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
         self._learn(new)
-        which = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[chunks.indices.to_numpy()]
+        self.uses.add(np.zeros(len(new), np.int32))
+        numbers = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))
+        self.uses.room[numbers] += 1
+        which = numbers[chunks.indices.to_numpy()]
         lengths = self.lengths.room[which].astype(np.int64)
         ends = np.cumsum(lengths)
         ids = self.ids.room[np.arange(ends[-1]) + np.repeat(self.starts.room[which] - ends + lengths, lengths)]

@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
@@ -178,6 +179,21 @@ def test_packing_keeps_every_id_once(docs):
         assert at <= 64
 
 
+@needs_tokenizers
+def test_new_words_reach_the_tokenizer_together(monkeypatch):
+    encoder, seen = packing.ChunkEncoder(packing.default_tokenizer()), []
+    encode = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: seen.extend(texts) or encode(texts))
+    rng = random.Random(6)
+    # Made-up strings with marks, control characters and the separator itself.
+    odd = ["don't a&'s x&&& (y) a.b.c 12,5", "e\u0301 \u0301a \x7f b\x7fc", "<|endoftext|> a<|endoftext|>b", "", " \t\n ", "a-b=c+d/e*f #g $h %i"]
+    texts = [*odd, *(words(rng, 400) for _ in range(20)), " ".join(str(i) + "w" for i in range(5000))]
+    ids, counts = encoder.encode(pa.array(texts))
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == [i for e in expected for i in e] and counts.tolist() == [len(e) for e in expected]
+    assert len(seen) < 400
+
+
 @needs_tokenizers
 def test_chat_reads_back_what_it_wrote(spark):
     # Made-up turns that imitate control strings.
