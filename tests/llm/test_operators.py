@@ -194,6 +194,21 @@ def test_new_words_reach_the_tokenizer_together(monkeypatch):
     assert len(seen) < 400
 
 
+@needs_tokenizers
+def test_a_full_store_of_words_keeps_those_that_come_again(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_CHUNKS", 500)
+    encoder, often = packing.ChunkEncoder(packing.default_tokenizer()), "the same words, again"
+    for n in range(30):
+        text = often + "".join(f" {n}new{i}" for i in range(90))
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 600 and {"the", "same", "words", ",", "again"} <= set(encoder.known)
+    learned: list[str] = []
+    monkeypatch.setattr(encoder, "_learn", learned.extend)
+    encoder.encode(pa.array([often]))
+    assert not learned
+
+
 @needs_tokenizers
 def test_chat_reads_back_what_it_wrote(spark):
     # Made-up turns that imitate control strings.
