@@ -152,6 +152,9 @@ class ChunkEncoder:
         ends = np.cumsum(lengths)
         ids = self.ids.room[np.arange(ends[-1]) + np.repeat(self.starts.room[which] - ends + lengths, lengths)]
         ends = np.concatenate([[0], ends])[np.cumsum(np.append(0, pc.list_value_length(split).to_numpy()))]
+        # Arrow keeps freed memory for itself, in every Python worker, beside what earlier jobs left there.
+        del spaced, split, chunks
+        pa.default_memory_pool().release_unused()
         return ids, np.diff(ends)
 
 

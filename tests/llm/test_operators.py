@@ -209,6 +209,21 @@ def test_a_full_store_of_words_keeps_those_that_come_again(monkeypatch):
     assert not learned
 
 
+@needs_tokenizers
+def test_encoding_gives_memory_back():
+    def held():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    encoder, rng = packing.ChunkEncoder(packing.default_tokenizer()), random.Random(8)
+    texts = pa.array([words(rng, 1000) for _ in range(400)])
+    for _ in range(3):
+        encoder.encode(texts)
+    before = held()
+    pa.default_memory_pool().release_unused()
+    assert before - held() < 10_000_000
+
+
 @needs_tokenizers
 def test_chat_reads_back_what_it_wrote(spark):
     # Made-up turns that imitate control strings.
