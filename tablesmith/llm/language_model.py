@@ -1,15 +1,18 @@
 """A language model of the corpus by logistic context mixing, and the score of every text under it.
 
-Words are spelled bit by bit. Contexts of several lengths each predict the next bit from counts of the
-bytes that followed them in all training texts; the predictions are mixed in the logistic domain with weights that the bit's
-place and the longest known context select, and that keep learning while words go by. Words the
-training texts hold are also known as a whole. A text's most frequent word tells its kind (language, mostly), so
-a word's probability is a mixture of its frequency in texts of that kind, its frequency in all texts,
-and its spelling. The kind itself costs a fixed share of the text's probability. Texts also repeat their own
-words, so the words read so far predict the next one too, to the degree that has worked in that text.
-
-Texts are handled in blocks of bounded size. A block asks for the corpus counts of its own words and
-contexts only, so no task holds the vocabulary or all contexts of the corpus.
+Every word is coded as a series of yes-or-no decisions, and each decision is predicted by several contexts
+at once. The predictions are mixed in the logistic domain, with weights that depend on how much the closest
+context has seen, and the mixed prediction is refined by how often such predictions came true.
+
+The first decisions lead to the word's class (a part of its hash); the contexts are the class of the word before,
+the kind of the text, and both. The next lead to the word within its class, or to "a new word"; the contexts are the
+kind of the text and all texts. A text's most frequent word tells its kind (language, mostly), which costs
+a fixed share of the text's probability. New words are spelled bit by bit, by contexts of several lengths.
+Texts also repeat their own words, so the words read so far predict the next one too, to the degree that
+has worked in that text.
+
+Texts are handled in blocks of bounded size. Each distinct word is coded once, in a job over the table of
+words. A block asks for its own words and spelling contexts only, so no task holds the vocabulary or all contexts of the corpus.
 """
 
 from __future__ import annotations
@@ -33,13 +36,18 @@ ORDERS = (1, 2, 3, 4, 6)
 BLOCK_BYTES = 24_000_000
 # Spelling is learned from words that a block holds at most this often.
 _RARE = 2
-_BYTES_AT_ONCE = 40_000
+_BYTES_AT_ONCE, _BYTES_COUNTED_AT_ONCE = 40_000, 400_000
 _KEYS_IN_ROW = 50_000
 _RATE = 0.02
 # Kinds of texts, told apart by their most frequent word.
 KINDS = 16
 # How much the words read so far count in a long text; each text weighs these shares by their success.
 OWN_SHARES = (0.0, 0.05, 0.2, 0.5)
+# Classes of words, by the first bits of their hash.
+_CLASS_BITS = 8
+_CLASSES = 1 << _CLASS_BITS
+# Gates of the decisions (how often the closest context was seen, in powers of two), and steps of refinement.
+_GATES, _STEPS = 24, 33
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _END = b" "  # cannot be a word, so it stands for the end of a text
 
@@ -62,56 +70,161 @@ def log(x: np.ndarray) -> np.ndarray:
         return np.log(x)
 
 
-def text_log10(tokens: np.ndarray, log_p: np.ndarray) -> float:
-    """Log probability of a text: ``tokens`` numbers its words in order, ``log_p`` has each word's own."""
+def word_classes(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - _CLASS_BITS)).astype(np.int64)
+
+
+def mix_decisions(ones: np.ndarray, zeros: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probabilities of yes and no for many decisions.
+
+    ``ones`` and ``zeros`` say how often each context (first axis) saw either answer. The answers that the first, closest
+    context saw are what the weights are learned from, each with itself taken out of all counts.
+    """
+    def stretched(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
+        return np.log((yes + 0.4) / (no + 0.4))
+
+    def gates(seen: np.ndarray) -> np.ndarray:
+        return np.minimum(np.frexp(np.maximum(seen, 0))[1], _GATES - 1)
+
+    def mixed(x: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return np.clip((weights[gate].T * x).sum(axis=0), -20, 20)
+
+    def steps(z: np.ndarray) -> np.ndarray:
+        return np.rint((z + 20) * (_STEPS - 1) / 40).astype(np.int64)
+
+    n, seen = len(ones), ones[0] + zeros[0]
+    yes, no = np.flatnonzero(ones[0]), np.flatnonzero(zeros[0])
+    x = np.concatenate([stretched(ones[:, yes] - 1, zeros[:, yes]), stretched(ones[:, no], zeros[:, no] - 1)], axis=1)
+    answer = np.repeat([1.0, 0.0], [len(yes), len(no)])
+    times = np.concatenate([ones[0, yes], zeros[0, no]])
+    gate = gates(np.concatenate([seen[yes], seen[no]]) - 1)
+    weights = np.full((_GATES, n), 1 / n)
+    for _ in range(5):  # Newton's method, held near the even weights where little was seen
+        p = 1 / (1 + np.exp(-mixed(x, gate)))
+        slope = np.stack([np.bincount(gate, times * (answer - p) * x[i], _GATES) for i in range(n)], axis=1) - (weights - 1 / n)
+        bend = np.array([[np.bincount(gate, times * p * (1 - p) * x[i] * x[j], _GATES) for j in range(n)] for i in range(n)])
+        weights = np.clip(weights + np.linalg.solve(bend.transpose(2, 0, 1) + np.eye(n), slope[:, :, None])[:, :, 0], -1, 2)
+    # What came of predictions like this one; a prediction stands for itself where few were made.
+    z = mixed(x, gate)
+    at, size = gate * _STEPS + steps(z), _GATES * _STEPS
+    tried, true, said = (np.bincount(at, times * k, size) for k in (1.0, answer, 1 / (1 + np.exp(-z))))
+    z, gate = mixed(stretched(ones, zeros), gates(seen)), gates(seen)
+    p = 1 / (1 + np.exp(-z))
+    at = gate * _STEPS + steps(z)
+    odds = ((true + 1) / (said + 1))[at], ((tried - true + 1) / (tried - said + 1))[at]
+    p = p * odds[0] / (p * odds[0] + (1 - p) * odds[1])
+    return np.log(p), np.log1p(-p)
+
+
+def code_leaves(counts: list[np.ndarray], used: int) -> np.ndarray:
+    """Log probabilities of the leaves of a balanced tree of decisions.
+
+    Each context has an array of counts whose last axis is the leaves, a power of two, of which the first ``used``
+    stand for something; the first context has the full shape, which the others are broadcast to.
+    """
+    shape = counts[0].shape
+    log_p, levels = np.zeros((*shape[:-1], 1)), shape[-1].bit_length() - 1
+    sums = [[c.reshape(*c.shape[:-1], 2 << level, -1).sum(axis=-1) for c in counts] for level in range(levels)]
+    if not levels:
+        return log_p
+    whole = [[np.broadcast_to(c, (*shape[:-1], c.shape[-1])) for c in level] for level in sums]
+    ones, zeros = (np.stack([np.concatenate([level[i][..., side::2].ravel() for level in whole]) for i in range(len(counts))]).astype(float) for side in (1, 0))
+    yes, no = mix_decisions(ones, zeros)
+    at = 0
+    for level in range(levels):
+        part, form, width = slice(at, at + log_p.size), log_p.shape, shape[-1] >> level
+        at = part.stop
+        open_to_both = np.arange(1 << level) * width + width // 2 < used
+        log_p = np.stack([log_p + no[part].reshape(form) * open_to_both, log_p + yes[part].reshape(form)], axis=-1).reshape(*shape[:-1], 2 << level)
+    return log_p
+
+
+def code_classes(followed: np.ndarray) -> np.ndarray:
+    """Log probability of each class of words (last axis), by the kind of text and the class of the word before."""
+    return code_leaves([followed, followed.sum(axis=0, keepdims=True), followed.sum(axis=1, keepdims=True)], _CLASSES)
+
+
+def code_words(counts: np.ndarray) -> np.ndarray:
+    """Log probability of each word of a class in each kind of text, from its counts there (kinds x words).
+
+    Words without any count share the place of new words, which is as likely as words seen only once.
+    """
+    total = counts.sum(axis=0)
+    # Words of like frequency stand together, and new ones behind the rarest.
+    known = np.argsort(-total, kind="stable")[: np.count_nonzero(total)]
+    leaves = np.zeros((len(counts), 1 << len(known).bit_length()))
+    leaves[:, : len(known)] = counts[:, known]
+    leaves[:, len(known)] = counts[:, total == 1].sum(axis=1)
+    place = np.full(len(total), len(known))
+    place[known] = np.arange(len(known))
+    return code_leaves([leaves, leaves.sum(axis=0, keepdims=True)], len(known) + 1)[:, place]
+
+
+def text_log10(tokens: np.ndarray, log_p: np.ndarray, before: np.ndarray | float = 0.0) -> float:
+    """Log probability of a text: ``tokens`` numbers its words in order, ``log_p`` has each word's own.
+
+    ``before`` adds to each token what the word before it tells.
+    """
     at = np.arange(len(tokens))
     order = np.argsort(tokens, kind="stable")
     first = np.searchsorted(tokens[order], tokens[order])
-    before = np.empty(len(tokens), np.int64)
-    before[order] = at - first
+    repeats = np.empty(len(tokens), np.int64)
+    repeats[order] = at - first
     # Logarithms are added as such: a very long word's probability is no double.
-    log_own, weight = log(before / np.maximum(1, at)), at / (at + 50)
-    log_p = log_p[tokens] * np.log(10)
+    log_own, weight = log(repeats / np.maximum(1, at)), at / (at + 50)
+    log_p = (log_p[tokens] + before) * np.log(10)
     totals = np.array([np.logaddexp(log(1 - share * weight) + log_p, log(share * weight) + log_own).sum() for share in OWN_SHARES]) / np.log(10)
     return float(totals.max() + np.log10((10.0 ** (totals - totals.max())).mean()))
 
 
-def _successors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the spelled words: a key for every order, and the word.
+def _keys(words: list[bytes]) -> Iterator[np.ndarray]:
+    """For every order, a key for each byte of the spelled words.
 
     The lowest 8 bits of a key are the byte, the others a hash of the order and the bytes before.
     """
     flat = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.uint64)
     sizes = np.array([len(w) + 1 for w in words])
     place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    keys = np.empty((len(ORDERS), len(flat)), np.int64)
     context, k = np.zeros(len(flat), np.uint64), 0
-    for i, order in enumerate(ORDERS):
+    for order in ORDERS:
         while k < order:
             k += 1
             before = np.append(np.zeros(min(k, len(flat)), np.uint64), flat[:-k])
             context = context * np.uint64(257) + np.where(place >= k, before + np.uint64(1), np.uint64(0))
         h = (context + np.uint64(order << 50)) * _FACTOR
-        keys[i] = (((h ^ (h >> np.uint64(29))) * _FACTOR & ~np.uint64(255)) | flat).view(np.int64)
-    return keys, np.repeat(np.arange(len(words)), sizes)
+        yield (((h ^ (h >> np.uint64(29))) * _FACTOR & ~np.uint64(255)) | flat).view(np.int64)
+
+
+def _successors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all orders (see ``_keys``), and the word that each byte belongs to."""
+    return np.stack(list(_keys(words))), np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
 
 
-def _slices(words: list[bytes]) -> Iterator[slice]:
+def _slices(words: list[bytes], most: int = _BYTES_AT_ONCE) -> Iterator[slice]:
     ends = np.cumsum([len(w) + 1 for w in words])
     start = 0
     while start < len(words):
-        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + _BYTES_AT_ONCE)))
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most)))
         yield slice(start, end)
         start = end
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
+
+
 def count_successors(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of the spelled words (see ``_successors``) and how often each occurs."""
+    """Distinct keys of the spelled words (see ``_keys``) and how often each occurs."""
     if not words:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    keys, word = _successors(words)
-    found = [np.unique(k, return_inverse=True) for k in keys]
-    return np.concatenate([k for k, _ in found]), np.concatenate([np.bincount(at, counts[word]) for _, at in found]).astype(np.int64)
+    found: list[list] = [[] for _ in ORDERS]
+    for part in _slices(words, _BYTES_COUNTED_AT_ONCE):  # the keys of all words take much memory
+        times = np.repeat(counts[part], [len(w) + 1 for w in words[part]])
+        for own, keys in zip(found, _keys(words[part]), strict=True):
+            own.append(_summed(keys, times))
+    merged = [_summed(*map(np.concatenate, zip(*own, strict=True))) for own in found]
+    return np.concatenate([k for k, _ in merged]), np.concatenate([n for _, n in merged])
 
 
 class Mixer:
@@ -169,18 +282,28 @@ def score_texts(df: DataFrame, doc_id: str = "doc_id", text: str = "text", held_
     n_blocks = 1 + text_bytes(rows, "text") // BLOCK_BYTES
     rows = rows.withColumn("held_out", crc_remainder("doc_id", held_out_of) == 0)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    of_kind = [f"kind{k}" for k in range(KINDS)]  # how often a word occurs in texts of each kind
-    word_schema = pa.schema([("block", pa.int64()), ("word", pa.int64()), *[(k, pa.int64()) for k in of_kind], *[(k, pa.list_(pa.int64())) for k in ("keys", "counts", "contexts")]])
+    of_kind = [f"kind{k}" for k in range(KINDS)]  # how often a word occurs in training texts of each kind; null if in no text
+    lists = ("keys", "counts", "contexts", "pairs", "times")
+    word_schema = pa.schema([("block", pa.int64()), ("word", pa.int64()), *[(k, pa.int64()) for k in of_kind], *[(k, pa.list_(pa.int64())) for k in lists]])
 
     def collect(table: pa.Table) -> pa.Table:
-        counts: list[Counter] = [Counter() for _ in range(KINDS)]
-        for held_out, words in zip(table.column("held_out").to_pylist(), map(lower_words, utf8(table.column("text").combine_chunks())), strict=True):
-            own = counts[text_kind(words)]
-            words.append(_END)
-            own.update(dict.fromkeys(words, 0) if held_out else words)
-        words = list(dict.fromkeys(w for own in counts for w in own))
-        per_kind = [np.array([own.get(w, 0) for w in words], np.int64) for own in counts]
-        total = sum(per_kind)
+        number = {_END: 0}
+        texts: list[list[np.ndarray]] = [[] for _ in range(2 * KINDS)]
+        for held_out, ws in zip(table.column("held_out").to_pylist(), map(lower_words, utf8(table.column("text").combine_chunks())), strict=True):
+            texts[2 * text_kind(ws) + held_out].append(np.array([number.setdefault(w, len(number)) for w in (*ws, _END)], np.int32))
+        words, hashes = list(number), word_hashes(list(number))
+        classes, per_kind, pairs = word_classes(hashes), [], []
+        for kind in range(KINDS):
+            training, others = (np.concatenate([np.empty(0, np.int32), *texts[2 * kind + i]]) for i in (0, 1))
+            n = np.bincount(training, minlength=len(words))
+            per_kind.append(pa.array(n, mask=(n == 0) & (np.bincount(others, minlength=len(words)) == 0)))
+            # The end of one text stands before the next.
+            own = classes[training]
+            pairs.append(np.bincount(np.append(classes[:1], own)[:-1] * _CLASSES + own, minlength=_CLASSES**2))
+        total = sum(n.fill_null(0).to_numpy() for n in per_kind)
+        pairs = np.concatenate(pairs)
+        seen = np.flatnonzero(pairs)
+        del texts, number, training, others, own
         # New words are spelled like rare ones, so frequent words do not count here.
         rare = [i for i in np.flatnonzero((total > 0) & (total <= _RARE)) if words[i] != _END]
         keys, n = count_successors([words[i] for i in rare], total[rare])
@@ -188,32 +311,38 @@ def score_texts(df: DataFrame, doc_id: str = "doc_id", text: str = "text", held_
         spelled = [words[i] for i in np.flatnonzero(total <= 1) if words[i] != _END]
         contexts = np.unique(count_successors(spelled, np.ones(len(spelled)))[0] >> 8)
         block, none = table.column("block")[0].as_py(), [None]
-        batches = [record_batch(word_schema, [np.full(len(words), block), word_hashes(words), *per_kind, *[none * len(words)] * 3])]
-        for a in range(0, max(len(keys), len(contexts)), _KEYS_IN_ROW):
+        batches = [record_batch(word_schema, [np.full(len(words), block), hashes, *per_kind, *[none * len(words)] * len(lists)])]
+        for a in range(0, max(len(keys), len(contexts), len(seen)), _KEYS_IN_ROW):
             part = slice(a, a + _KEYS_IN_ROW)
-            batches.append(record_batch(word_schema, [[block], none, *[none] * KINDS, [keys[part]], [n[part]], [contexts[part]]]))
+            batches.append(record_batch(word_schema, [[block], none, *[none] * KINDS, [keys[part]], [n[part]], [contexts[part]], [seen[part]], [pairs[seen[part]]]]))
         return pa.Table.from_batches(batches)
 
-    columns = "block long, word long, " + ", ".join(f"{k} long" for k in of_kind) + ", keys array<long>, counts array<long>, contexts array<long>"
+    columns = "block long, word long, " + ", ".join(f"{k} long" for k in of_kind) + "".join(f", {k} array<long>" for k in lists)
     found = stage_table(rows.groupBy("block").applyInArrow(collect, columns), "block-words")
     asked = found.where("word is not null")
-    totals = stage_table(asked.groupBy("word").agg(*[F.sum(k).alias(k) for k in of_kind]), "words")
-    total = sum((F.col(k) for k in of_kind), F.lit(0))
-    sums = totals.agg(
-        F.sum(total).alias("tokens"), F.sum((total > 0).cast("long")).alias("words"), F.sum((total == 1).cast("long")).alias("once"),
-        F.array(*[F.sum(k) for k in of_kind]).alias("in_kind"), F.array(*[F.sum((F.col(k) > 0).cast("long")) for k in of_kind]).alias("words_in_kind"),
-    ).first()
-    tokens, distinct, once = (sums[c] or 0 for c in ("tokens", "words", "once"))
+    followed_by = found.select(F.inline(F.arrays_zip("pairs", "times"))).groupBy("pairs").agg(F.sum("times").alias("times")).toArrow()
+    in_classes = np.zeros(KINDS * _CLASSES**2)
+    in_classes[followed_by.column("pairs").to_numpy()] = followed_by.column("times").to_numpy()
+    class_log10 = (code_classes(in_classes.reshape(KINDS, _CLASSES, _CLASSES)) / np.log(10)).astype(np.float32)
+    coded_schema = pa.schema([("word", pa.int64()), ("n", pa.int64()), *[(k, pa.float32()) for k in of_kind]])
+
+    def code(table: pa.Table) -> pa.Table:
+        table = table.sort_by("word")
+        counts = np.stack([table.column(k).fill_null(0).to_numpy() for k in of_kind])
+        log_p = [pa.array(p, pa.float32(), mask=table.column(k).is_null().to_numpy()) for k, p in zip(of_kind, (code_words(counts) / np.log(10)).astype(np.float32), strict=True)]
+        return pa.Table.from_batches([record_batch(coded_schema, [table.column("word").combine_chunks(), counts.sum(axis=0), *log_p])])
+
+    totals = asked.groupBy("word").agg(*[F.sum(k).alias(k) for k in of_kind])
+    by_class = totals.groupBy(F.shiftrightunsigned("word", 64 - _CLASS_BITS).alias("class"))
+    totals = stage_table(by_class.applyInArrow(code, "word long, n long, " + ", ".join(f"{k} float" for k in of_kind)), "words")
+    sums = totals.agg(F.sum("n").alias("tokens"), F.sum((F.col("n") > 0).cast("long")).alias("words")).first()
+    tokens, distinct = (sums[c] or 0 for c in ("tokens", "words"))
 
     # What followed each context in all blocks; a block gets that of its own contexts.
     followed = found.select(F.inline(F.arrays_zip("keys", "counts"))).groupBy("keys").agg(F.sum("counts").alias("counts"))
     own_contexts = found.select("block", F.explode("contexts").alias("context"))
     spelling = own_contexts.join(followed.withColumn("context", F.shiftright("keys", 8)), "context")
     spelling = spelling.groupBy("block", F.pmod("context", F.lit(64)).alias("part")).agg(F.collect_list("keys").alias("keys"), F.collect_list("counts").alias("counts")).drop("part")
-    escape = (once + 1) / (tokens + 2)
-    # A kind's own frequencies count for more, the more tokens it has for each distinct word.
-    in_kind, words_in_kind = (np.array([n or 0 for n in sums[c]]) for c in ("in_kind", "words_in_kind"))
-    own_weight = in_kind / np.maximum(1, in_kind + words_in_kind)
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -230,27 +359,31 @@ def score_texts(df: DataFrame, doc_id: str = "doc_id", text: str = "text", held_
         keys = answers.column("word").to_numpy()
         order = np.argsort(keys)
         at = order[np.searchsorted(keys[order], hashes)]
-        frequency = {kind: answers.column(of_kind[kind]).to_numpy()[at] / max(1, in_kind[kind]) for kind in set(kinds)}
-        c = sum(answers.column(k).to_numpy() for k in of_kind)[at]
+        c, classes = answers.column("n").to_numpy()[at], word_classes(hashes)
         # Words that occur once stand for new ones, which alone need spelling.
         seen_once = [words[i] for i in np.flatnonzero(c == 1) if words[i] != _END]
         new = np.flatnonzero(c == 0)
         mixer = Mixer([*seen_once, *(words[i] for i in new)], followed, times)
         mixer.learn(seen_once)
-        p = (1 - escape) * c / max(1, tokens)
-        spelled = np.log10(escape) + mixer.log10([words[i] for i in new])
-        model = {kind: log(own_weight[kind] * f + (1 - own_weight[kind]) * p) / np.log(10) for kind, f in frequency.items()}
-        for kind, log_p in model.items():
-            log_p[new] = np.log10(1 - own_weight[kind]) + spelled
+        spelled = np.zeros(len(words))
+        # The class is known by now, and each class has about the same share of all spellings.
+        spelled[new] = mixer.log10([words[i] for i in new]) + np.log10(_CLASSES)
+        model = {kind: answers.column(of_kind[kind]).to_numpy()[at] + spelled for kind in set(kinds)}
+        end = classes[number[_END]] if docs else 0
         base = np.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1)))
-        scores = [text_log10(d, model[kind]) - float(np.log10(KINDS)) for kind, d in zip(kinds, docs, strict=True)]
+        scores = []
+        for kind, d in zip(kinds, docs, strict=True):
+            own = classes[d]
+            scores.append(text_log10(d, model[kind], class_log10[kind, np.append(end, own[:-1]), own]) - float(np.log10(KINDS)))
         return pa.Table.from_batches([record_batch(schema, [
             texts.column("doc_id").combine_chunks(), texts.column("held_out").combine_chunks(), [len(d) for d in docs], [int((c[d] > 0).sum()) for d in docs],
             np.full(len(docs), tokens), [float(base[d].sum()) for d in docs], scores,
             [-s * np.log2(10) / max(1, len(t)) for s, t in zip(scores, raw, strict=True)],
         ])])
 
-    answers = asked.select("block", "word").join(totals, "word").unionByName(spelling, allowMissingColumns=True)
+    # A block gets a word's probability only for the kinds of text that hold it there.
+    own_kinds = [F.when(F.col(f"a.{k}").isNotNull(), F.col(f"t.{k}")).alias(k) for k in of_kind]
+    answers = asked.alias("a").join(totals.alias("t"), "word").select("block", "word", "n", *own_kinds).unionByName(spelling, allowMissingColumns=True)
     kind = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, kind)
 

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +128,24 @@ def test_language_model_base_counts(docs):
     assert {r["train_tokens"] for r in rows} == {sum(r["n_tokens"] for r in rows if not r["held_out"])}
 
 
+def test_the_word_before_tells_about_known_words(spark):
+    ring, rng = [f"w{i}" for i in range(60)], random.Random(9)
+    texts = {i: [ring[(i * 7 + k) % 60] for k in range(30)] for i in range(400)}
+    straight, mixed = [i for i in texts if crc32(str(i).encode()) % 10 == 0][:2]
+    texts[mixed] = rng.sample(texts[straight], 30)
+    rows = language_model.score_texts(spark.createDataFrame([(i, " ".join(t), 1) for i, t in texts.items()], DOCS)).collect()
+    score = {r["doc_id"]: r["score"] for r in rows}
+    assert score[straight] > score[mixed] + 15
+
+
+def test_codes_of_words_are_probabilities():
+    rng = np.random.default_rng(4)
+    counts = rng.poisson(0.6, (3, 50))
+    p, known = np.exp(language_model.code_words(counts)), counts.sum(axis=0) > 0
+    assert not known.all() and np.allclose(p[:, known].sum(axis=1) + p[:, ~known][:, 0], 1)
+    assert np.allclose(np.exp(language_model.code_classes(rng.poisson(0.3, (2, 256, 256)))).sum(axis=2), 1)
+
+
 def test_a_long_unseen_word_costs_all_its_letters(spark):
     rows = [(i, "the word " * 20 + str(i), 1) for i in range(40)] + [(i, "the " + "qzxj" * 250 * (i % 2 + 1), 1) for i in range(100, 140)]
     held_out = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows[:40] + rows[45:47], DOCS), held_out_of=1).collect()}
