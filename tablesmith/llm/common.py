@@ -48,8 +48,3 @@ def crc_remainder(id_column: str, modulus: int) -> Column:
 def block_count(rows: int, rows_per_block: int) -> int:
     """Number of blocks that keeps each at about ``rows_per_block`` rows."""
     return max(1, -(-rows // rows_per_block))
-
-
-def text_bytes(df: DataFrame, text: str) -> int:
-    """Total UTF-8 bytes of a text column."""
-    return df.select(F.sum(F.octet_length(F.col(text))).alias("n")).first()["n"] or 0

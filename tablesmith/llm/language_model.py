@@ -11,8 +11,10 @@ a fixed share of the text's probability. New words are spelled bit by bit, by co
 Texts also repeat their own words, so the words read so far predict the next one too, to the degree that
 has worked in that text.
 
-Texts are handled in blocks of bounded size. Each distinct word is coded once, in a job over the table of
-words. A block asks for its own words and spelling contexts only, so no task holds the vocabulary or all contexts of the corpus.
+Texts are handled in blocks of bounded size, as they lie in the table. A block numbers its words and asks each class for
+their probabilities, so no task holds the vocabulary. Each distinct word is coded once, with the other words of its class.
+The bytes of rare words are dealt out by the two bytes before them: what followed longer contexts is then complete in
+one task, which spells the same places of the new words.
 """
 
 from __future__ import annotations
@@ -24,20 +26,23 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.common import crc_remainder, lower_words, record_batch, text_bytes, utf8
+from tablesmith.llm.common import crc_remainder, lower_words, utf8
 from tablesmith.session import stage_table
 from tablesmith.sources.tables import read_table
 
 HELD_OUT_OF = 10
 ORDERS = (1, 2, 3, 4, 6)
-BLOCK_BYTES = 24_000_000
-# Spelling is learned from words that a block holds at most this often.
+BLOCK_BYTES = 32_000_000
+# Spelling is learned from words that occur at most this often.
 _RARE = 2
-_BYTES_AT_ONCE, _BYTES_COUNTED_AT_ONCE = 40_000, 400_000
-_KEYS_IN_ROW = 50_000
+_PLACES_AT_ONCE, _TEXTS_AT_ONCE = 20_000, 500
+_STEPS_AT_LEAST = 20  # of learning, however few words there are
+# Bytes of rare words are dealt out to so many groups, each with its own weights.
+_SPELLERS = 256
 _RATE = 0.02
 # Kinds of texts, told apart by their most frequent word.
 KINDS = 16
@@ -48,7 +53,6 @@ _CLASS_BITS = 8
 _CLASSES = 1 << _CLASS_BITS
 # Gates of the decisions (how often the closest context was seen, in powers of two), and steps of refinement.
 _GATES, _STEPS = 24, 33
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _END = b" "  # cannot be a word, so it stands for the end of a text
 
 
@@ -177,97 +181,226 @@ def text_log10(tokens: np.ndarray, log_p: np.ndarray, before: np.ndarray | float
     return float(totals.max() + np.log10((10.0 ** (totals - totals.max())).mean()))
 
 
-def _keys(words: list[bytes]) -> Iterator[np.ndarray]:
-    """For every order, a key for each byte of the spelled words.
+def byte_places(words: list[bytes] | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the spelled words (a space ends each) with the 6 before it, as one number, and the word it belongs to.
 
-    The lowest 8 bits of a key are the byte, the others a hash of the order and the bytes before.
+    Such numbers may also be given instead of words; each then stands for itself.
     """
-    flat = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.uint64)
-    sizes = np.array([len(w) + 1 for w in words])
+    if isinstance(words, np.ndarray):
+        return words, np.arange(len(words))
+    flat = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.int64)
+    sizes = np.array([len(w) + 1 for w in words], np.int64)
     place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    context, k = np.zeros(len(flat), np.uint64), 0
-    for order in ORDERS:
-        while k < order:
-            k += 1
-            before = np.append(np.zeros(min(k, len(flat)), np.uint64), flat[:-k])
-            context = context * np.uint64(257) + np.where(place >= k, before + np.uint64(1), np.uint64(0))
-        h = (context + np.uint64(order << 50)) * _FACTOR
-        yield (((h ^ (h >> np.uint64(29))) * _FACTOR & ~np.uint64(255)) | flat).view(np.int64)
+    places = flat.copy()
+    for k in range(1, max(ORDERS) + 1):
+        places[k:] |= np.where(place[k:] >= k, flat[:-k], 0) << (8 * k)
+    return places, np.repeat(np.arange(len(words)), sizes)
 
 
-def _successors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all orders (see ``_keys``), and the word that each byte belongs to."""
-    return np.stack(list(_keys(words))), np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
+def _keys(places: np.ndarray) -> Iterator[np.ndarray]:
+    """For every order, a key of each place: the number of the order, the bytes before, and in the lowest 8 bits the byte."""
+    for i, order in enumerate(ORDERS):
+        yield places & ((1 << 8 * (order + 1)) - 1) | i << 56
 
 
-def _slices(words: list[bytes], most: int = _BYTES_AT_ONCE) -> Iterator[slice]:
-    ends = np.cumsum([len(w) + 1 for w in words])
-    start = 0
-    while start < len(words):
-        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most)))
-        yield slice(start, end)
-        start = end
+def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, and the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], *(np.add.reduceat(n[order], first) if len(first) else n[:0] for n in counts)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, at = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
-
-
-def count_successors(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of the spelled words (see ``_keys``) and how often each occurs."""
-    if not words:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    found: list[list] = [[] for _ in ORDERS]
-    for part in _slices(words, _BYTES_COUNTED_AT_ONCE):  # the keys of all words take much memory
-        times = np.repeat(counts[part], [len(w) + 1 for w in words[part]])
-        for own, keys in zip(found, _keys(words[part]), strict=True):
-            own.append(_summed(keys, times))
-    merged = [_summed(*map(np.concatenate, zip(*own, strict=True))) for own in found]
-    return np.concatenate([k for k, _ in merged]), np.concatenate([n for _, n in merged])
+def count_successors(words: list[bytes] | np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of the spelled words (see ``_keys``) in order, and how often each occurs."""
+    places, word = byte_places(words)
+    found = [_summed(keys, counts[word].astype(np.int64)) for keys in _keys(places)]
+    return np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found])
 
 
 class Mixer:
     """Mixes the predictions of all contexts; weights are learned from training words as they pass."""
 
-    def __init__(self, words: list[bytes], keys: np.ndarray, counts: np.ndarray):
-        """``words`` are all that will be asked for; ``keys`` and ``counts`` hold what followed their contexts."""
-        order = np.argsort(keys)
-        keys, running = keys[order], np.append(0, np.cumsum(counts[order]))
-        self.keys = np.unique(np.concatenate([np.empty(0, np.int64), *(np.unique(_successors(words[part])[0]) for part in _slices(words))]))
+    def __init__(self, words: list[bytes] | np.ndarray, keys: np.ndarray, counts: np.ndarray):
+        """``words`` will be spelled; ``keys`` and ``counts`` hold what followed the contexts of all words."""
+        asked = np.unique(np.concatenate([*_keys(byte_places(words)[0])]))
+        self.keys, counts = _summed(np.append(keys, asked), np.append(counts, np.zeros(len(asked), np.int64)))
         # How often the bytes that share the first 0 to 8 bits with a key's byte followed its context.
-        rest = [(256 >> depth) - 1 for depth in range(9)]
-        shared = [running[np.searchsorted(keys, self.keys | r, "right")] - running[np.searchsorted(keys, self.keys & ~r)] for r in rest]
-        same = np.stack(shared[1:], axis=1).astype(np.float32)
-        other = np.stack(shared[:-1], axis=1).astype(np.float32) - same
-        # Stretched predictions of each bit, as counted and with the current word taken out: training
-        # words must not predict themselves.
-        self.counted = np.log((same + 0.05) / (other + 0.05))
-        self.left_out = np.log((np.maximum(0, same - 1) + 0.05) / (other + 0.05))
+        self.shared = np.empty((len(self.keys), 9), np.float32)
+        for depth in range(9):
+            part = self.keys >> (8 - depth)
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+            if len(first):
+                self.shared[:, depth] = np.repeat(np.add.reduceat(counts, first), np.diff(np.append(first, len(part))))
+        self.asked = asked
+        self.counted = self._stretched(np.searchsorted(self.keys, asked), 0)
         self.weights = np.full((8 * (len(ORDERS) + 1), len(ORDERS)), 1.5 / len(ORDERS))
 
-    def _predict(self, words: list[bytes], predictions: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Stretched predictions, gates, probabilities of the actual bits and the words they belong to."""
-        keys, word = _successors(words)
-        stretched = predictions[np.searchsorted(self.keys, keys)].reshape(len(ORDERS), -1)
-        gate = np.count_nonzero(stretched, axis=0) * 8 + np.tile(np.arange(8), len(word))
-        mixed = sum(self.weights[:, i].take(gate) * stretched[i] for i in range(len(ORDERS)))
-        return stretched, gate, 1 / (1 + np.exp(-np.clip(mixed, -20, 20))), np.repeat(word, 8)
+    def _stretched(self, at: np.ndarray, taken_out: int) -> np.ndarray:
+        """Stretched predictions of each bit; ``taken_out`` is what the word itself has added to the counts."""
+        shared = self.shared[at]
+        same = shared[..., 1:]
+        return np.log((np.maximum(0, same - taken_out) + np.float32(0.05)) / (shared[..., :-1] - same + np.float32(0.05)))
 
-    def learn(self, words: list[bytes]) -> None:
-        for part in _slices(words):
-            stretched, gate, p, _ = self._predict(words[part], self.left_out)
-            n = np.maximum(1, np.bincount(gate, minlength=len(self.weights)))
-            for i in range(len(ORDERS)):
-                self.weights[:, i] += _RATE * np.bincount(gate, (1 - p) * stretched[i], len(self.weights)) / n
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
+    def _mix(self, stretched: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Predictions by order and bit, their gates, and the probabilities of the actual bits."""
+        stretched = stretched.reshape(len(ORDERS), -1)
+        gate = np.count_nonzero(stretched, axis=0) * 8 + np.tile(np.arange(8), stretched.shape[1] // 8)
+        mixed = sum(self.weights[:, i].take(gate) * stretched[i] for i in range(len(ORDERS)))
+        return stretched, gate, 1 / (1 + np.exp(-np.clip(mixed, -20, 20)))
+
+    def learn(self, places: np.ndarray, times: np.ndarray) -> None:
+        """Learn from places of training words, which must not predict themselves."""
+        parts = min(len(places), max(_STEPS_AT_LEAST, -(-len(places) // _PLACES_AT_ONCE)))
+        for i in range(parts):
+            at = np.stack([np.searchsorted(self.keys, keys) for keys in _keys(places[i::parts])])
+            stretched, gate, p = self._mix(self._stretched(at, 1))
+            n = np.repeat(times[i::parts], 8)
+            passed = np.maximum(1, np.bincount(gate, n, len(self.weights)))
+            for k in range(len(ORDERS)):
+                self.weights[:, k] += _RATE * np.bincount(gate, n * (1 - p) * stretched[k], len(self.weights)) / passed
+
+    def log10(self, words: list[bytes] | np.ndarray) -> np.ndarray:
         """Log probability of each word's spelling."""
-        out = [np.empty(0)]
-        for part in _slices(words):
-            _, _, p, word = self._predict(words[part], self.counted)
-            out.append(np.bincount(word, np.log10(p), part.stop - part.start))
-        return np.concatenate(out)
+        places, word = byte_places(words)
+        out = np.zeros(len(words))
+        for a in range(0, len(places), _PLACES_AT_ONCE):
+            part = slice(a, a + _PLACES_AT_ONCE)
+            at = np.stack([np.searchsorted(self.asked, keys) for keys in _keys(places[part])])
+            out += np.bincount(np.repeat(word[part], 8), np.log10(self._mix(self.counted[at])[2]), len(words))
+        return out
+
+
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of numbers as one binary value each."""
+    ends = np.append(0, np.cumsum(sizes)) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x or b"" for x in table.column(column).to_pylist()), kind)
+
+
+def _rows(schema: pa.Schema, n: int, **columns: object) -> pa.RecordBatch:
+    """``n`` rows; columns that are not given are null."""
+    arrays = [columns.get(f.name) for f in schema]
+    return pa.RecordBatch.from_arrays([pa.nulls(n, f.type) if c is None else c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(arrays, schema, strict=True)], schema=schema)
+
+
+_BLOCKS = pa.schema([
+    ("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("size", pa.int64()), ("kind", pa.int32()), ("tokens", pa.binary()),
+    ("class", pa.int32()), ("words", pa.binary()), ("kinds", pa.binary()), ("times", pa.binary()), ("pairs", pa.binary()),
+])
+
+
+class Block:
+    """Texts whose words are numbered together; a word has a number for each kind of text that holds it."""
+
+    def __init__(self) -> None:
+        self.size = 0
+        self.docs: list[tuple] = []
+        self.tokens: list[np.ndarray] = []
+        self.numbers: dict[int, dict[bytes, int]] = {}
+
+    def add(self, doc_id: int | None, held_out: bool, text: bytes) -> None:
+        words = lower_words(text)
+        kind = text_kind(words)
+        number = self.numbers.setdefault(kind, {_END: 0})
+        self.tokens.append(np.array([number.setdefault(w, len(number)) for w in (*words, _END)], np.int32))
+        self.docs.append((doc_id, held_out, len(text), kind))
+        self.size += len(text)
+
+    def rows(self, block: int) -> Iterator[pa.RecordBatch]:
+        """A row for each text, for each class of words, and for each kind of text (which classes follow each other there)."""
+        words = [w for number in self.numbers.values() for w in number]
+        kinds = np.repeat(np.array([*self.numbers], np.uint8), [len(number) for number in self.numbers.values()])
+        start = dict(zip(self.numbers, np.cumsum([0, *map(len, self.numbers.values())]), strict=False))
+        classes = word_classes(word_hashes(words))
+        order = np.argsort(classes, kind="stable")  # numbers go up with the class, as the answers will
+        place = np.empty(len(words), np.int32)
+        place[order] = np.arange(len(words))
+        classes, kinds = classes[order], kinds[order]
+        doc_id, held_out, size, kind = zip(*self.docs, strict=True)
+        tokens = [place[t + start[k]] for t, k in zip(self.tokens, kind, strict=True)]
+        for a in range(0, len(tokens), _TEXTS_AT_ONCE):
+            part = slice(a, a + _TEXTS_AT_ONCE)
+            yield _rows(_BLOCKS, len(tokens[part]), block=[block] * len(tokens[part]), doc_id=doc_id[part], held_out=held_out[part], size=size[part], kind=kind[part],
+                        tokens=_packed(np.concatenate(tokens[part]), np.array([len(t) for t in tokens[part]])))
+        training = np.concatenate([np.empty(0, np.int32), *(t for t, held in zip(tokens, held_out, strict=True) if not held)])
+        times = np.bincount(training, minlength=len(words)).astype(np.int32)
+        sizes = np.bincount(classes, minlength=_CLASSES)
+        ends = np.cumsum(sizes)
+        spelled = [b"\n".join([words[i] for i in order[end - n : end]]) for n, end in zip(sizes, ends, strict=True)]
+        yield _rows(_BLOCKS, _CLASSES, block=[block] * _CLASSES, words=spelled, kinds=_packed(kinds, sizes), times=_packed(times, sizes), **{"class": np.arange(_CLASSES)}).filter(pa.array(sizes > 0))
+        # The end of one text stands before the next.
+        own = classes[training]
+        before = np.append(classes[place[0]], own)[:-1]
+        pairs = np.bincount((kinds[training] * np.int64(_CLASSES) + before) * _CLASSES + own, minlength=KINDS * _CLASSES**2)
+        seen = np.flatnonzero(pairs)
+        sizes = np.bincount(seen // _CLASSES**2, minlength=KINDS)
+        yield _rows(_BLOCKS, KINDS, block=[block] * KINDS, kind=np.arange(KINDS), pairs=_packed((seen % _CLASSES**2).astype(np.int32), sizes), times=_packed(pairs[seen].astype(np.int32), sizes)).filter(pa.array(sizes > 0))
+
+
+def number_words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of about ``block_bytes`` of text, with their words numbered (see ``Block``)."""
+    made, block = TaskContext.get().partitionId() << 32, Block()
+    for batch in batches:
+        for a in range(0, len(batch), _TEXTS_AT_ONCE):
+            part = batch.slice(a, _TEXTS_AT_ONCE)
+            for row in zip(part.column("doc_id").to_pylist(), part.column("held_out").to_pylist(), utf8(part.column("text")), strict=True):
+                block.add(*row)
+                if block.size >= block_bytes:
+                    yield from block.rows(made)
+                    made, block = made + 1, Block()
+    if block.docs:
+        yield from block.rows(made)
+
+
+def class_words(table: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of one class and their counts in training texts (kinds x words); then, for all that the
+    blocks ask for, the number of the word and the kind."""
+    asked = [w for words in table.column("words").to_pylist() for w in words.split(b"\n")]
+    distinct = sorted(set(asked))
+    number = {distinct[i]: n for n, i in enumerate(np.argsort(word_hashes(distinct), kind="stable"))}
+    at = np.array([number[w] for w in asked], np.int64)
+    kinds = _unpacked(table, "kinds", np.uint8)
+    counts = np.bincount(kinds * np.int64(len(number)) + at, _unpacked(table, "times", np.int32), KINDS * len(number))
+    return list(number), counts.reshape(KINDS, -1), at, kinds
+
+
+_RARE_WORDS = pa.schema([
+    ("class", pa.int32()), ("speller", pa.int32()), ("seen", pa.binary()), ("times", pa.binary()), ("once", pa.binary()), ("new", pa.binary()), ("word", pa.binary()),
+    ("tokens", pa.int64()), ("words", pa.int64()),
+])
+
+
+def rare_words(table: pa.Table) -> pa.Table:
+    """The places (see ``byte_places``) of one class's rare and new words for each speller, and a row of totals."""
+    words, counts, _, _ = class_words(table)
+    total = counts.sum(axis=0).astype(np.int64)
+    rare, new = [i for i in np.flatnonzero((total > 0) & (total <= _RARE)) if words[i] != _END], np.flatnonzero(total == 0)
+
+    def dealt(places: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+        speller = ((places >> 8 & 0xFFFF) * 40503 & 0xFFFF) * _SPELLERS >> 16
+        order, sizes = np.argsort(speller, kind="stable"), np.bincount(speller, minlength=_SPELLERS)
+        return [_packed(v[order], sizes) for v in (places, *values)]
+
+    places, word = byte_places([words[i] for i in rare])
+    places, times, once = _summed(places, total[rare][word], (total[rare][word] == 1).astype(np.int64))
+    asked, word = byte_places([words[i] for i in new])
+    columns = dict(zip(("seen", "times", "once", "new", "word"), dealt(places, times.astype(np.int32), once.astype(np.int32)) + dealt(asked, new[word].astype(np.int32)), strict=True))
+    own = table.column("class")[0].as_py()
+    # One byte before is no whole group's context, so its counts go to all.
+    pairs, n = _summed(places & 0xFFFF, times)
+    return pa.Table.from_batches([
+        _rows(_RARE_WORDS, _SPELLERS, speller=np.arange(_SPELLERS), **columns, **{"class": [own] * _SPELLERS}),
+        _rows(_RARE_WORDS, 1, tokens=[total.sum()], words=[np.count_nonzero(total)], seen=[pairs.tobytes()], times=[n.tobytes()]),
+    ])
+
+
+def _spark_columns(schema: pa.Schema) -> str:
+    names = {pa.int64(): "long", pa.int32(): "int", pa.bool_(): "boolean", pa.binary(): "binary", pa.float64(): "double"}
+    return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
 
 def score_texts(df: DataFrame, doc_id: str = "doc_id", text: str = "text", held_out_of: int = HELD_OUT_OF) -> DataFrame:
@@ -279,113 +412,71 @@ def score_texts(df: DataFrame, doc_id: str = "doc_id", text: str = "text", held_
     rows and null ids are scored like others; other columns are ignored. An empty table gives no rows.
     """
     rows = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    n_blocks = 1 + text_bytes(rows, "text") // BLOCK_BYTES
     rows = rows.withColumn("held_out", crc_remainder("doc_id", held_out_of) == 0)
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    of_kind = [f"kind{k}" for k in range(KINDS)]  # how often a word occurs in training texts of each kind; null if in no text
-    lists = ("keys", "counts", "contexts", "pairs", "times")
-    word_schema = pa.schema([("block", pa.int64()), ("word", pa.int64()), *[(k, pa.int64()) for k in of_kind], *[(k, pa.list_(pa.int64())) for k in lists]])
-
-    def collect(table: pa.Table) -> pa.Table:
-        number = {_END: 0}
-        texts: list[list[np.ndarray]] = [[] for _ in range(2 * KINDS)]
-        for held_out, ws in zip(table.column("held_out").to_pylist(), map(lower_words, utf8(table.column("text").combine_chunks())), strict=True):
-            texts[2 * text_kind(ws) + held_out].append(np.array([number.setdefault(w, len(number)) for w in (*ws, _END)], np.int32))
-        words, hashes = list(number), word_hashes(list(number))
-        classes, per_kind, pairs = word_classes(hashes), [], []
-        for kind in range(KINDS):
-            training, others = (np.concatenate([np.empty(0, np.int32), *texts[2 * kind + i]]) for i in (0, 1))
-            n = np.bincount(training, minlength=len(words))
-            per_kind.append(pa.array(n, mask=(n == 0) & (np.bincount(others, minlength=len(words)) == 0)))
-            # The end of one text stands before the next.
-            own = classes[training]
-            pairs.append(np.bincount(np.append(classes[:1], own)[:-1] * _CLASSES + own, minlength=_CLASSES**2))
-        total = sum(n.fill_null(0).to_numpy() for n in per_kind)
-        pairs = np.concatenate(pairs)
-        seen = np.flatnonzero(pairs)
-        del texts, number, training, others, own
-        # New words are spelled like rare ones, so frequent words do not count here.
-        rare = [i for i in np.flatnonzero((total > 0) & (total <= _RARE)) if words[i] != _END]
-        keys, n = count_successors([words[i] for i in rare], total[rare])
-        # Only words that occur at most once in the corpus will be spelled here.
-        spelled = [words[i] for i in np.flatnonzero(total <= 1) if words[i] != _END]
-        contexts = np.unique(count_successors(spelled, np.ones(len(spelled)))[0] >> 8)
-        block, none = table.column("block")[0].as_py(), [None]
-        batches = [record_batch(word_schema, [np.full(len(words), block), hashes, *per_kind, *[none * len(words)] * len(lists)])]
-        for a in range(0, max(len(keys), len(contexts), len(seen)), _KEYS_IN_ROW):
-            part = slice(a, a + _KEYS_IN_ROW)
-            batches.append(record_batch(word_schema, [[block], none, *[none] * KINDS, [keys[part]], [n[part]], [contexts[part]], [seen[part]], [pairs[seen[part]]]]))
-        return pa.Table.from_batches(batches)
-
-    columns = "block long, word long, " + ", ".join(f"{k} long" for k in of_kind) + "".join(f", {k} array<long>" for k in lists)
-    found = stage_table(rows.groupBy("block").applyInArrow(collect, columns), "block-words")
-    asked = found.where("word is not null")
-    followed_by = found.select(F.inline(F.arrays_zip("pairs", "times"))).groupBy("pairs").agg(F.sum("times").alias("times")).toArrow()
-    in_classes = np.zeros(KINDS * _CLASSES**2)
-    in_classes[followed_by.column("pairs").to_numpy()] = followed_by.column("times").to_numpy()
-    class_log10 = (code_classes(in_classes.reshape(KINDS, _CLASSES, _CLASSES)) / np.log(10)).astype(np.float32)
-    coded_schema = pa.schema([("word", pa.int64()), ("n", pa.int64()), *[(k, pa.float32()) for k in of_kind]])
-
-    def code(table: pa.Table) -> pa.Table:
-        table = table.sort_by("word")
-        counts = np.stack([table.column(k).fill_null(0).to_numpy() for k in of_kind])
-        log_p = [pa.array(p, pa.float32(), mask=table.column(k).is_null().to_numpy()) for k, p in zip(of_kind, (code_words(counts) / np.log(10)).astype(np.float32), strict=True)]
-        return pa.Table.from_batches([record_batch(coded_schema, [table.column("word").combine_chunks(), counts.sum(axis=0), *log_p])])
-
-    totals = asked.groupBy("word").agg(*[F.sum(k).alias(k) for k in of_kind])
-    by_class = totals.groupBy(F.shiftrightunsigned("word", 64 - _CLASS_BITS).alias("class"))
-    totals = stage_table(by_class.applyInArrow(code, "word long, n long, " + ", ".join(f"{k} float" for k in of_kind)), "words")
-    sums = totals.agg(F.sum("n").alias("tokens"), F.sum((F.col("n") > 0).cast("long")).alias("words")).first()
-    tokens, distinct = (sums[c] or 0 for c in ("tokens", "words"))
-
-    # What followed each context in all blocks; a block gets that of its own contexts.
-    followed = found.select(F.inline(F.arrays_zip("keys", "counts"))).groupBy("keys").agg(F.sum("counts").alias("counts"))
-    own_contexts = found.select("block", F.explode("contexts").alias("context"))
-    spelling = own_contexts.join(followed.withColumn("context", F.shiftright("keys", 8)), "context")
-    spelling = spelling.groupBy("block", F.pmod("context", F.lit(64)).alias("part")).agg(F.collect_list("keys").alias("keys"), F.collect_list("counts").alias("counts")).drop("part")
+    block_bytes = BLOCK_BYTES
+    found = stage_table(rows.mapInArrow(lambda batches: number_words(batches, block_bytes), _spark_columns(_BLOCKS)), "numbered-texts")
+    texts = found.where("tokens is not null").select("block", "doc_id", "held_out", "size", "kind", "tokens")
+    asked = found.where("class is not null").select("block", "class", "words", "kinds", "times")
+
+    def add(table: pa.Table) -> pa.Table:
+        times = np.bincount(_unpacked(table, "pairs", np.int32), _unpacked(table, "times", np.int32), _CLASSES**2)
+        return pa.table({"kind": table.column("kind")[:1], "times": pa.array([times.tobytes()])})
+
+    in_classes = np.zeros((KINDS, _CLASSES, _CLASSES))
+    for row in found.where("pairs is not null").select("kind", "pairs", "times").groupBy("kind").applyInArrow(add, "kind int, times binary").collect():
+        in_classes[row["kind"]] = np.frombuffer(row["times"]).reshape(_CLASSES, _CLASSES)
+    class_log10 = (code_classes(in_classes) / np.log(10)).astype(np.float32)
+
+    rare = stage_table(asked.groupBy("class").applyInArrow(rare_words, _spark_columns(_RARE_WORDS)), "rare-words")
+    totals = rare.where("speller is null").select("tokens", "words", "seen", "times").toArrow()
+    tokens, distinct = (sum(totals.column(c).to_pylist()) for c in ("tokens", "words"))
+    after_one = _summed(_unpacked(totals, "seen", np.int64), _unpacked(totals, "times", np.int64))
+
+    def spell(table: pa.Table) -> pa.Table:
+        table = table.sort_by("class")  # weights depend on the order of what is learned
+        new, seen = _unpacked(table, "new", np.int64), _unpacked(table, "seen", np.int64)
+        log_p = np.empty(0)
+        if len(new):
+            keys, counts = count_successors(seen, _unpacked(table, "times", np.int32))
+            longer = keys >> 56 > 0
+            mixer = Mixer(new, np.append(after_one[0], keys[longer]), np.append(after_one[1], counts[longer]))
+            mixer.learn(seen, _unpacked(table, "once", np.int32))
+            log_p = mixer.log10(new)
+        sizes = np.array([len(x) // 8 for x in table.column("new").to_pylist()])
+        return pa.table({"class": table.column("class"), "speller": table.column("speller"), "word": table.column("word"), "log_p": _packed(log_p, sizes)}).filter(pa.array(sizes > 0))
+
+    spelled = rare.where("speller is not null").groupBy("speller").applyInArrow(spell, "class int, speller int, word binary, log_p binary")
+
+    def code(table: pa.Table, spelled: pa.Table) -> pa.Table:
+        spelled = spelled.sort_by("speller")
+        words, counts, at, kinds = class_words(table)
+        total = counts.sum(axis=0).astype(np.int64)
+        # The class is known by now, and each class has about the same share of all spellings.
+        new = np.bincount(_unpacked(spelled, "word", np.int32), _unpacked(spelled, "log_p", np.float64), len(words)) + (total == 0) * np.log10(_CLASSES)
+        log_p = code_words(counts)[kinds, at] / np.log(10) + new[at]
+        sizes = np.array([len(x) for x in table.column("kinds").to_pylist()])
+        return pa.table({"block": table.column("block"), "class": table.column("class"), "log_p": _packed(log_p.astype(np.float32), sizes), "n": _packed(total[at], sizes)})
+
+    answers = asked.groupBy("class").cogroup(spelled.groupBy("class")).applyInArrow(code, "block long, class int, log_p binary, n binary")
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        raw = utf8(texts.column("text").combine_chunks())
-        number: dict[bytes, int] = {}
-        kinds, docs = [], []
-        for text in raw:
-            ws = lower_words(text)
-            kinds.append(text_kind(ws))
-            docs.append(np.array([number.setdefault(w, len(number)) for w in (*ws, _END)], np.int32))
-        words, hashes = list(number), word_hashes(list(number))
-        followed, times = (answers.column(k).combine_chunks().flatten().to_numpy() for k in ("keys", "counts"))
-        answers = answers.filter(answers.column("word").is_valid())
-        keys = answers.column("word").to_numpy()
-        order = np.argsort(keys)
-        at = order[np.searchsorted(keys[order], hashes)]
-        c, classes = answers.column("n").to_numpy()[at], word_classes(hashes)
-        # Words that occur once stand for new ones, which alone need spelling.
-        seen_once = [words[i] for i in np.flatnonzero(c == 1) if words[i] != _END]
-        new = np.flatnonzero(c == 0)
-        mixer = Mixer([*seen_once, *(words[i] for i in new)], followed, times)
-        mixer.learn(seen_once)
-        spelled = np.zeros(len(words))
-        # The class is known by now, and each class has about the same share of all spellings.
-        spelled[new] = mixer.log10([words[i] for i in new]) + np.log10(_CLASSES)
-        model = {kind: answers.column(of_kind[kind]).to_numpy()[at] + spelled for kind in set(kinds)}
-        end = classes[number[_END]] if docs else 0
-        base = np.log10((c + 0.1) / (tokens + 0.1 * (distinct + 1)))
+        answers = answers.sort_by("class")
+        log_p, n = _unpacked(answers, "log_p", np.float32), _unpacked(answers, "n", np.int64)
+        classes = np.repeat(answers.column("class").to_numpy(), [len(x) // 8 for x in answers.column("n").to_pylist()])
+        base = np.log10((n + 0.1) / (tokens + 0.1 * (distinct + 1)))
+        docs = [np.frombuffer(t, np.int32) for t in texts.column("tokens").to_pylist()]
         scores = []
-        for kind, d in zip(kinds, docs, strict=True):
-            own = classes[d]
-            scores.append(text_log10(d, model[kind], class_log10[kind, np.append(end, own[:-1]), own]) - float(np.log10(KINDS)))
-        return pa.Table.from_batches([record_batch(schema, [
-            texts.column("doc_id").combine_chunks(), texts.column("held_out").combine_chunks(), [len(d) for d in docs], [int((c[d] > 0).sum()) for d in docs],
-            np.full(len(docs), tokens), [float(base[d].sum()) for d in docs], scores,
-            [-s * np.log2(10) / max(1, len(t)) for s, t in zip(scores, raw, strict=True)],
-        ])])
-
-    # A block gets a word's probability only for the kinds of text that hold it there.
-    own_kinds = [F.when(F.col(f"a.{k}").isNotNull(), F.col(f"t.{k}")).alias(k) for k in of_kind]
-    answers = asked.alias("a").join(totals.alias("t"), "word").select("block", "word", "n", *own_kinds).unionByName(spelling, allowMissingColumns=True)
-    kind = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, kind)
+        for kind, d in zip(texts.column("kind").to_pylist(), docs, strict=True):
+            own = classes[d]  # the end of a text stands before its first word
+            scores.append(text_log10(d, log_p, class_log10[kind, np.roll(own, 1), own]) - float(np.log10(KINDS)))
+        return pa.Table.from_batches([_rows(
+            schema, len(docs), doc_id=texts.column("doc_id").combine_chunks(), held_out=texts.column("held_out").combine_chunks(), n_tokens=[len(d) for d in docs],
+            n_known=[np.count_nonzero(n[d]) for d in docs], train_tokens=np.full(len(docs), tokens), base_score=[base[d].sum() for d in docs], score=scores,
+            bits_per_byte=[-s * np.log2(10) / max(1, size) for s, size in zip(scores, texts.column("size").to_pylist(), strict=True)],
+        )])
+
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _spark_columns(schema))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

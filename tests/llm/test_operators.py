@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from zlib import crc32
@@ -138,6 +139,32 @@ def test_the_word_before_tells_about_known_words(spark):
     assert score[straight] > score[mixed] + 15
 
 
+def test_equal_texts_score_the_same_in_every_block(spark, monkeypatch):
+    rng = random.Random(12)
+    made_up = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(3000)]
+    texts = [" ".join(rng.choices(made_up, k=40)) for _ in range(300)]
+    held_out = [i for i in range(1000, 2000) if crc32(str(i).encode()) % 10 == 0][:40]
+    rows = [(i, t, 1) for i, t in enumerate(texts)] + [(i, "abcabca hgfedcba " + texts[0], 1) for i in held_out]
+    whole = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()}
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 10_000)
+    parts = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark.createDataFrame(rows[::-1], DOCS).repartition(3)).collect()}
+    assert np.ptp([parts[i] for i in held_out]) < 1e-6
+    assert whole.keys() == parts.keys() and all(np.isclose(parts[i], whole[i], rtol=1e-6) for i in whole)
+
+
+def test_numbering_a_block_takes_memory_near_its_size():
+    rng = random.Random(13)
+    texts = [" ".join(str(int(rng.paretovariate(0.8))) for _ in range(1000)).encode() for _ in range(400)]
+    tracemalloc.start()
+    block = language_model.Block()
+    for i, text in enumerate(texts):
+        block.add(i, False, text)
+    rows = sum(len(batch) for batch in block.rows(0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > len(texts) and peak < 40_000_000 + 8 * block.size
+
+
 def test_codes_of_words_are_probabilities():
     rng = np.random.default_rng(4)
     counts = rng.poisson(0.6, (3, 50))
